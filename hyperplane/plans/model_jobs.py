@@ -22,6 +22,8 @@ from hyperplane.plans.descent import gradient_pass, prepare
 from hyperplane.session import table_path, work_path
 from hyperplane.sources import models as M
 from hyperplane.sources import pets, points
+from hyperplane.sources.models import VALID_MODELS_CTES as _M
+from hyperplane.sources.pets import PET_ROWS_CTES as _P
 
 
 def _models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,3 +256,98 @@ def model_boundary_lines(spark: SparkSession, data_dir: str, points_per_line: in
         "model_id", "intercept", F.col("weights")[0].alias("w1"), F.col("weights")[1].alias("w2"))
     return boundary_lines(models, ["model_id"], bounds, points_per_line)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Single-model queries use the smallest valid linear model_id, as the jobs do by default.
+_Z = "(m.intercept + m.w1 * u.x1) + m.w2 * u.x2"
+_ZC = "(m.intercept + m.w1 * x1) + m.w2 * x2"
+
+MODEL_VERDICTS_SQL = """
+SELECT model_id, family, power,
+  CASE WHEN weights IS NULL THEN 'no_weights'
+       WHEN len(weights) <> CASE WHEN power IS NULL THEN 2 ELSE (power + 1) * (power + 2) // 2 - 1 END THEN 'bad_width'
+       WHEN NOT (coalesce(isfinite(intercept), false)
+                 AND list_bool_and(list_transform(weights, lambda w: coalesce(isfinite(w), false)))) THEN 'bad_value'
+       WHEN list_bool_and(list_transform(weights, lambda w: w = 0.0)) THEN 'zero_weights'
+       ELSE 'ok' END AS reason
+FROM models"""
+
+MODEL_ERROR_COUNTS_SQL = f"""WITH {_P}, {_M}
+SELECT m.model_id,
+  CAST(count(*) FILTER (WHERE (u.label = 1 AND {_Z} <= 0) OR (u.label = 0 AND {_Z} > 0)) AS BIGINT) AS errors,
+  CAST(count(u.id) AS BIGINT) AS n_rows
+FROM linear_models m CROSS JOIN pet_usable u GROUP BY m.model_id"""
+
+MODEL_LEADERBOARD_SQL = f"""WITH {_P}, {_M}, e AS (
+  SELECT m.model_id, any_value(m.family) AS family,
+    CAST(count(*) FILTER (WHERE (u.label = 1 AND {_Z} <= 0) OR (u.label = 0 AND {_Z} > 0)) AS BIGINT) AS errors
+  FROM linear_models m CROSS JOIN pet_usable u GROUP BY m.model_id)
+SELECT model_id, family, errors, row_number() OVER (ORDER BY errors, model_id) AS rank FROM e"""
+
+MODEL_LOG_LOSS_SQL = f"""WITH {_P}, {_M}
+SELECT m.model_id,
+  avg(greatest({_Z}, 0) + ln(1 + exp(-abs({_Z}))) - u.label * ({_Z})) AS loss,
+  CAST(count(*) AS BIGINT) AS n_rows
+FROM linear_models m CROSS JOIN pet_usable u GROUP BY m.model_id"""
+
+PREDICTION_ACCURACY_SQL = f"""WITH {_P}, {_M}
+SELECT 100.0 * count(*) FILTER (WHERE CAST(1.0 / (1.0 + exp(-({_Z}))) >= 0.5 AS INTEGER) = u.label) / count(*) AS accuracy,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM chosen_linear m CROSS JOIN pet_usable u"""
+
+ACCURACY_BY_CLINIC_SQL = f"""WITH {_P}, {_M}, s AS (
+  SELECT u.clinic_id, CAST(1.0 / (1.0 + exp(-({_Z}))) >= 0.5 AS INTEGER) = u.label AS hit
+  FROM chosen_linear m CROSS JOIN pet_usable u)
+SELECT s.clinic_id, any_value(c.clinic_name) AS clinic_name, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE hit) AS BIGINT) AS correct,
+       100.0 * count(*) FILTER (WHERE hit) / count(*) AS accuracy
+FROM s LEFT JOIN clinics c USING (clinic_id) GROUP BY s.clinic_id"""
+
+CONFUSION_COUNTS_SQL = f"""WITH {_P}, {_M}, s AS (
+  SELECT u.label, CAST(1.0 / (1.0 + exp(-({_Z}))) >= 0.5 AS INTEGER) AS prediction
+  FROM chosen_linear m CROSS JOIN pet_usable u), cells AS (
+  SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) t(label, prediction))
+SELECT c.label, c.prediction, CAST(count(s.label) AS BIGINT) AS rows
+FROM cells c LEFT JOIN s USING (label, prediction) GROUP BY c.label, c.prediction"""
+
+MISCLASSIFIED_ROWS_SQL = f"""WITH {_P}, {_M}
+SELECT u.id AS measure_id, u.clinic_id, u.label, {_Z} AS z
+FROM chosen_linear m CROSS JOIN pet_usable u
+WHERE (u.label = 1 AND {_Z} <= 0) OR (u.label = 0 AND {_Z} > 0)"""
+
+LINEAR_SCORES_SQL = f"""WITH {_P}, {_M}
+SELECT measure_id, {_ZC} AS z FROM chosen_linear m CROSS JOIN pet_coded WHERE finite"""
+
+SIGN_PREDICTIONS_SQL = f"""WITH {_P}, {_M}
+SELECT measure_id, CAST({_ZC} > 0 AS INTEGER) AS prediction FROM chosen_linear m CROSS JOIN pet_coded WHERE finite"""
+
+PROBABILITIES_SQL = f"""WITH {_P}, {_M}
+SELECT measure_id, 1.0 / (1.0 + exp(-({_ZC}))) AS probability FROM chosen_linear m CROSS JOIN pet_coded WHERE finite"""
+
+LOGISTIC_PREDICTIONS_SQL = f"""WITH {_P}, {_M}
+SELECT measure_id, CAST(1.0 / (1.0 + exp(-({_ZC}))) >= 0.5 AS INTEGER) AS prediction
+FROM chosen_linear m CROSS JOIN pet_coded WHERE finite"""
+
+UNLABELLED_PREDICTIONS_SQL = f"""WITH {_P}, {_M}
+SELECT measure_id, clinic_id, 1.0 / (1.0 + exp(-({_ZC}))) AS probability,
+       CASE WHEN 1.0 / (1.0 + exp(-({_ZC}))) >= 0.5 THEN 'dog' ELSE 'cat' END AS predicted_species
+FROM chosen_linear m CROSS JOIN pet_coded WHERE finite AND species IS NULL"""
+
+LOG_LOSS_GRADIENT_SQL = f"""WITH {_P}, {_M}, r AS (
+  SELECT 1.0 / (1.0 + exp(-({_Z}))) - u.label AS r, u.x1, u.x2 FROM chosen_linear m CROSS JOIN pet_usable u)
+SELECT 0 AS term, avg(r) AS gradient FROM r
+UNION ALL SELECT 1, avg(r * x1) FROM r
+UNION ALL SELECT 2, avg(r * x2) FROM r"""
+
+MODEL_BOUNDARY_LINES_SQL = f"""WITH {_P}, {_M}, b AS (
+  SELECT min(x1) - 1 AS lo1, max(x1) + 1 AS hi1, min(x2) - 1 AS lo2, max(x2) + 1 AS hi2 FROM pet_usable),
+g AS (
+  SELECT m.*, p.point,
+    CASE WHEN p.point = 49 THEN hi1 ELSE lo1 + p.point * ((hi1 - lo1) / 49) END AS g1,
+    CASE WHEN p.point = 49 THEN hi2 ELSE lo2 + p.point * ((hi2 - lo2) / 49) END AS g2
+  FROM linear_models m, b, range(50) p(point) WHERE m.w1 <> 0 OR m.w2 <> 0)
+SELECT model_id, CAST(point AS INTEGER) AS point,
+  CASE WHEN w2 <> 0 THEN g1 ELSE -intercept / w1 END AS x1,
+  CASE WHEN w2 <> 0 THEN -(w1 * g1 + intercept) / w2 ELSE g2 END AS x2
+FROM g"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hyperplane.operators import features as feat
 from hyperplane.session import table_path, work_path
 from hyperplane.sources import pets
+from hyperplane.sources.pets import PET_ROWS_CTES as _P
 from hyperplane.sources.synthetic import GaussianClass, gaussian_classes
 
 FEATURE_NAMES = ["whisker_length", "ear_flappiness_index"]
@@ -232,3 +233,58 @@ def upsert_pet_measurements(spark: SparkSession, data_dir: str, batches: int = 3
         merge_batch(spark, target, part)
     merge_batch(spark, target, parts[-1])
     return current_snapshot(spark, target)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+ASSEMBLED_PET_FEATURES_SQL = f"WITH {_P} SELECT id, [x1, x2] AS features, label FROM pet_usable"
+
+PET_FEATURES_WITH_INTERCEPT_SQL = f"WITH {_P} SELECT id, [1.0, x1, x2] AS features, label FROM pet_usable"
+
+STACKED_SPECIES_SQL = f"""WITH {_P}
+SELECT row_number() OVER (ORDER BY label DESC, id) - 1 AS id, [x1, x2] AS features, label, id AS source_id
+FROM pet_usable"""
+
+UNIT_RANGE_FEATURES_SQL = f"""WITH {_P}, b AS (
+  SELECT min(x1) lo1, max(x1) hi1, min(x2) lo2, max(x2) hi2 FROM pet_usable)
+SELECT id,
+  CASE WHEN hi1 = lo1 THEN 0.0 ELSE 2.0 * (x1 - lo1) / (hi1 - lo1) - 1.0 END AS s1,
+  CASE WHEN hi2 = lo2 THEN 0.0 ELSE 2.0 * (x2 - lo2) / (hi2 - lo2) - 1.0 END AS s2, label
+FROM pet_usable, b"""
+
+FEATURE_RANGES_SQL = f"""WITH {_P}
+SELECT 0 AS position, min(x1) AS lo, max(x1) AS hi FROM pet_usable
+UNION ALL SELECT 1, min(x2), max(x2) FROM pet_usable"""
+
+CURRENT_PET_TABLE_SQL = f"""WITH {_P}
+SELECT measure_id, clinic_id, measured_at, CASE WHEN species_code >= 0 THEN species_code END AS label, x1, x2
+FROM pet_coded WHERE finite AND (species_code IS NULL OR species_code >= 0)"""
+
+PET_QUARANTINE_SQL = f"""WITH {_P}
+SELECT measure_id, CASE WHEN NOT finite THEN 'bad_feature' ELSE 'unknown_species' END AS reason, species
+FROM pet_coded WHERE NOT finite OR species_code = -1"""
+
+CURRENT_RAW_PETS_SQL = f"""WITH {_P}
+SELECT measure_id, pet_id, clinic_id, species, whisker_length, ear_flappiness_index, measured_at, loaded_at, note
+FROM pet_current"""
+
+CLINIC_LABEL_COUNTS_SQL = f"""WITH {_P}, base AS (
+  SELECT clinic_id, CASE WHEN species_code IN (0, 1) THEN species_code END AS label, count(*) AS rows
+  FROM pet_coded GROUP BY ALL)
+SELECT b.clinic_id, c.clinic_name, b.label, 'label' AS level, b.rows
+FROM base b LEFT JOIN clinics c USING (clinic_id)
+UNION ALL
+SELECT b.clinic_id, any_value(c.clinic_name), NULL, 'clinic', sum(b.rows)
+FROM base b LEFT JOIN clinics c USING (clinic_id) GROUP BY b.clinic_id
+UNION ALL SELECT NULL, NULL, NULL, 'all', sum(rows) FROM base"""
+
+CLASS_FEATURE_MOMENTS_SQL = f"""WITH {_P}
+SELECT label, 'whisker_length' AS feature, count(*) AS rows, avg(x1) AS mean,
+       CASE WHEN count(*) > 1 THEN var_samp(x1) END AS variance FROM pet_usable GROUP BY label
+UNION ALL
+SELECT label, 'ear_flappiness_index', count(*), avg(x2),
+       CASE WHEN count(*) > 1 THEN var_samp(x2) END FROM pet_usable GROUP BY label"""
+
+CLINIC_FEATURE_PROFILE_SQL = f"""WITH {_P}
+SELECT u.clinic_id, u.label, any_value(c.clinic_name) AS clinic_name, count(*) AS rows,
+       avg(x1) AS mean_x1, avg(x2) AS mean_x2
+FROM pet_usable u LEFT JOIN clinics c USING (clinic_id) GROUP BY u.clinic_id, u.label"""

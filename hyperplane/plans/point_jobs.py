@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hyperplane.operators import features as feat
 from hyperplane.session import table_path, work_path
 from hyperplane.sources import points
+from hyperplane.sources.points import POINT_ROWS_CTES as _Q
 from hyperplane.sources.csv import read_labeled_csv, write_labeled_csv
 from hyperplane.sources.synthetic import add_boundary_noise
 
@@ -77,3 +78,35 @@ def export_labeled_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows = valid_point_rows(spark, data_dir)
     write_labeled_csv(rows, out, ["x1", "x2"])
     return read_labeled_csv(spark, out, n_features=2, header=True)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+VALID_POINT_ROWS_SQL = f"WITH {_Q} SELECT file_name, line_no, x1, x2, label FROM point_rows"
+
+CLIPPED_POINT_ROWS_SQL = f"""WITH {_Q}
+SELECT file_name, line_no, greatest(-0.9, least(0.999, x1)) AS x1,
+       greatest(-0.9, least(0.999, x2)) AS x2, label FROM point_rows"""
+
+POINT_LABEL_COUNTS_SQL = f"""WITH {_Q}
+SELECT label, count(*) AS rows FROM point_rows GROUP BY label
+UNION ALL SELECT NULL, count(*) FROM point_rows"""
+
+QUARANTINED_POINT_LINES_SQL = f"""WITH {_Q}
+SELECT file_name, line_no, reason, line FROM point_reasoned WHERE reason IS NOT NULL"""
+
+POINT_FILE_SUMMARY_SQL = f"""WITH {_Q}, copies AS (
+  SELECT file_name, line_no, count(*) AS n FROM point_lines GROUP BY ALL)
+SELECT r.file_name, max(c.n) AS copies, count(*) AS lines,
+       count(*) FILTER (WHERE reason IS NULL AND f3 = '1') AS positives,
+       count(*) FILTER (WHERE reason IS NULL AND f3 = '0') AS negatives,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+       bool_or(coalesce(reason = 'header', false)) AS has_header
+FROM point_reasoned r JOIN copies c USING (file_name, line_no) GROUP BY r.file_name"""
+
+POWER_2_TERMS_SQL = f"""WITH {_Q}
+SELECT file_name, line_no,
+  [1.0, x1, x2, pow(x1, 2) * pow(x2, 0), pow(x1, 1) * pow(x2, 1), pow(x1, 0) * pow(x2, 2)] AS features,
+  label FROM point_rows"""
+
+EXPORTED_CSV_ROWS_SQL = f"WITH {_Q} SELECT x1 AS feature1, x2 AS feature2, label FROM point_rows"

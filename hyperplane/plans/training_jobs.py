@@ -27,6 +27,7 @@ from hyperplane.plans.random_search import cross_validate, fit_random_linear
 from hyperplane.session import table_path, work_path
 from hyperplane.sources import models as M
 from hyperplane.sources import pets, points
+from hyperplane.sources.pets import PET_ROWS_CTES as _P
 
 MODEL_SCHEMA = ("model_id bigint, family string, power int, intercept double, "
                 "weights array<double>, created_at timestamp")
@@ -332,3 +333,22 @@ def per_file_polynomial_models(spark: SparkSession, data_dir: str, power: int =
     rows = [(k, t, float(last.theta[i, t]), float(last.accuracy[i]))
             for i, k in enumerate(keys) for t in range(len(exponents(power)))]
     return spark.createDataFrame(rows, "file_name string, term int, coefficient double, accuracy double")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Keyed uniform draws: first 13 hex digits of md5('seed:stream:id'), plus 0.5, over 2^52.
+def _uniform_sql(seed: int, stream: str, key: str) -> str:
+    return (f"((('0x' || substr(md5('{seed}:{stream}:' || CAST({key} AS VARCHAR)), 1, 13))::BIGINT + 0.5)"
+            f" / 4503599627370496.0)")
+
+
+HOLDOUT_SPLIT_SQL = f"""WITH {_P}, r AS (
+  SELECT id, label, row_number() OVER (ORDER BY {_uniform_sql(42, "holdout", "id")}, id) - 1 AS rank
+  FROM pet_usable)
+SELECT id, label, rank < ceil(0.2 * (SELECT count(*) FROM pet_usable)) AS is_test FROM r"""
+
+STRATIFIED_FOLDS_SQL = f"""WITH {_P}, r AS (
+  SELECT id, label,
+    row_number() OVER (PARTITION BY label ORDER BY {_uniform_sql(42, "folds", "id")}, id) - 1 AS rank
+  FROM pet_usable)
+SELECT id, label, CAST(rank % 5 AS INTEGER) AS fold FROM r"""

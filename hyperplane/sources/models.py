@@ -105,3 +105,25 @@ def first_valid_model_id(models: DataFrame, polynomial: bool = False, power: int
     if row["m"] is None:
         raise ValueError("no valid model in the table")
     return int(row["m"])
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB common table expressions selecting valid stored models (checked against the jobs).
+VALID_MODELS_CTES = """
+model_checked AS (
+  SELECT *,
+    CASE WHEN power IS NULL THEN 2 ELSE (power + 1) * (power + 2) // 2 - 1 END AS width,
+    weights IS NOT NULL
+      AND len(weights) = CASE WHEN power IS NULL THEN 2 ELSE (power + 1) * (power + 2) // 2 - 1 END
+      AND coalesce(isfinite(intercept), false)
+      AND list_bool_and(list_transform(weights, lambda w: coalesce(isfinite(w), false))) AS usable
+  FROM models
+), linear_models AS (
+  SELECT model_id, family, intercept, weights[1] AS w1, weights[2] AS w2
+  FROM model_checked WHERE power IS NULL AND usable
+), polynomial_models AS (
+  SELECT model_id, family, power, intercept, weights
+  FROM model_checked WHERE power IS NOT NULL AND usable
+), chosen_linear AS (
+  SELECT * FROM linear_models WHERE model_id = (SELECT min(model_id) FROM linear_models)
+)"""

@@ -150,3 +150,35 @@ def quarantine(raw: DataFrame) -> DataFrame:
         .filter(F.col("reason").isNotNull())
         .select("measure_id", "reason", "species")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB common table expressions defining the current and usable pet rows, used to
+# check the jobs against an independent engine.  DuckDB has no NFKC function;
+# the full-width forms U+FF01..U+FF5E (and U+3000) are mapped to ASCII, which
+# is what NFKC does to them.
+_FULL_WIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F)) + "　"
+_HALF_WIDTH = "".join(chr(c) for c in range(0x21, 0x7F)) + " "
+# White space characters as a DuckDB expression (some cannot appear raw in a literal).
+WHITESPACE_SQL = " || ".join(f"chr({ord(ch)})" for ch in map(chr, range(0x3001)) if ch.isspace())
+SPECIES_FOLD_SQL = (
+    f"lower(trim(translate(species, '{_FULL_WIDTH}', '{_HALF_WIDTH.replace(chr(39), chr(39) * 2)}'), "
+    f"{WHITESPACE_SQL}))"
+)
+PET_ROWS_CTES = f"""
+pet_current AS (
+  SELECT * FROM pet_measurements
+  QUALIFY row_number() OVER (PARTITION BY measure_id ORDER BY loaded_at DESC) = 1
+), pet_coded AS (
+  SELECT *, whisker_length AS x1, ear_flappiness_index AS x2,
+         CASE WHEN species IS NULL THEN NULL
+              WHEN {SPECIES_FOLD_SQL} = 'dog' THEN 1
+              WHEN {SPECIES_FOLD_SQL} = 'cat' THEN 0
+              ELSE -1 END AS species_code,
+         coalesce(isfinite(whisker_length), false)
+           AND coalesce(isfinite(ear_flappiness_index), false) AS finite
+  FROM pet_current
+), pet_usable AS (
+  SELECT measure_id AS id, clinic_id, species_code AS label, x1, x2
+  FROM pet_coded WHERE species_code IN (0, 1) AND finite
+)"""

@@ -113,3 +113,35 @@ def file_summary(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("code") > 0).alias("rejected"),
         F.bool_or(F.col("code") == header_code).alias("has_header"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB common table expressions parsing point lines the same way (checked against the jobs).
+_WS = " || ".join(f"chr({ord(ch)})" for ch in map(chr, range(0x3001)) if ch.isspace())
+POINT_ROWS_CTES = f"""
+point_distinct AS (
+  SELECT DISTINCT file_name, line_no, line FROM point_lines
+), point_fields AS (
+  SELECT *, trim(line, {_WS}) AS t, string_split(trim(line, {_WS}), ',') AS f
+  FROM point_distinct
+), point_parsed AS (
+  SELECT *, trim(f[1], {_WS}) AS f1, trim(f[2], {_WS}) AS f2, trim(f[3], {_WS}) AS f3
+  FROM point_fields
+), point_checked AS (
+  SELECT *,
+    CASE WHEN regexp_matches(f1, '{DECIMAL}') THEN TRY_CAST(f1 AS DOUBLE) END AS x1,
+    CASE WHEN regexp_matches(f2, '{DECIMAL}') THEN TRY_CAST(f2 AS DOUBLE) END AS x2
+  FROM point_parsed
+), point_reasoned AS (
+  SELECT *,
+    CASE WHEN lower(regexp_replace(t, '\\s', '', 'g')) = '{HEADER}' THEN 'header'
+         WHEN t = '' THEN 'empty'
+         WHEN len(f) <> 3 THEN 'field_count'
+         WHEN NOT (coalesce(isfinite(x1), false) AND coalesce(isfinite(x2), false)) THEN 'not_a_number'
+         WHEN f3 NOT IN ('0', '1') THEN 'bad_label'
+    END AS reason
+  FROM point_checked
+), point_rows AS (
+  SELECT file_name, line_no, x1, x2, CAST(f3 AS INTEGER) AS label
+  FROM point_reasoned WHERE reason IS NULL
+)"""
