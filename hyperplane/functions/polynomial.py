@@ -39,5 +39,10 @@ def terms_expr(x1: Column, x2: Column, power: int) -> Column:
 
 def terms_matrix(x1: np.ndarray, x2: np.ndarray, power: int) -> np.ndarray:
     """The same terms for a batch of rows, as an (n, terms) float64 matrix."""
-    cols = [np.power(x1, a) * np.power(x2, b) for a, b in exponents(power)]
-    return np.stack(cols, axis=1) if cols else np.ones((len(x1), 0))
+    steps = np.arange(power + 1, dtype=float)
+    p1 = np.power(x1[:, None], steps)
+    p2 = np.power(x2[:, None], steps)
+    exps = exponents(power)
+    a = np.array([e[0] for e in exps])
+    b = np.array([e[1] for e in exps])
+    return p1[:, a] * p2[:, b]

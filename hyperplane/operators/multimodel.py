@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_MODELS_PER_PASS = 250_000
-_MODEL_BLOCK = 256
+_MODEL_BLOCK = 512
 
 _OUT_SCHEMA = "model_index long, grp long, errors long, n_rows long"
 
@@ -37,19 +37,25 @@ def _counter(shared, grouped: bool):
             y = batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
             g = (batch.column(3).to_numpy(zero_copy_only=False).astype(np.int64)
                  if grouped else np.zeros(len(y), dtype=np.int64))
-            pos = (y == 1)[:, None]
-            neg = (y == 0)[:, None]
             for grp in np.unique(g):
                 sel = g == grp
-                a1, a2, p, q = x1[sel], x2[sel], pos[sel], neg[sel]
                 acc = totals.setdefault(int(grp), np.zeros(m, dtype=np.int64))
                 sizes[int(grp)] = sizes.get(int(grp), 0) + int(sel.sum())
-                for lo in range(0, m, _MODEL_BLOCK):
-                    hi = min(m, lo + _MODEL_BLOCK)
-                    z = intercepts[None, lo:hi] + a1[:, None] * weights[None, lo:hi, 0]
-                    z = z + a2[:, None] * weights[None, lo:hi, 1]
-                    wrong = (p & (z <= 0.0)) | (q & (z > 0.0))
-                    acc[lo:hi] += wrong.sum(axis=0)
+                for label, wrong_when_positive in ((1, False), (0, True)):
+                    rows = sel & (y == label)
+                    if not rows.any():
+                        continue
+                    a1, a2 = x1[rows], x2[rows]
+                    for lo in range(0, m, _MODEL_BLOCK):
+                        hi = min(m, lo + _MODEL_BLOCK)
+                        # z = (intercept + w1*x1) + w2*x2, summed in the same order as the SQL form
+                        z = np.multiply.outer(a1, weights[lo:hi, 0])
+                        z += intercepts[None, lo:hi]
+                        z += np.multiply.outer(a2, weights[lo:hi, 1])
+                        if wrong_when_positive:
+                            acc[lo:hi] += np.count_nonzero(z > 0.0, axis=0)
+                        else:
+                            acc[lo:hi] += np.count_nonzero(z <= 0.0, axis=0)
         for grp, acc in totals.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(m, dtype=np.int64)),
