@@ -61,21 +61,35 @@ def fit_many(rows: DataFrame, n_models: int, membership: str, group: str | None,
 
 
 def fit_grouped(rows: DataFrame, group_col: str, alpha: float = 0.01, iterations: int = 100,
-                power: int | None = None) -> tuple[list, DescentResult]:
+                power: int | None = None, max_groups: int = MAX_GROUPS_PER_PASS) -> tuple[list, DescentResult]:
     """One model per distinct non-null ``group_col`` value; returns (group values, result).
 
-    The number of groups is checked before the coefficient table is shipped
-    with each pass; beyond the limit, groups are trained in chunks.
+    The coefficient table travels with each pass, so the number of groups is
+    counted first; beyond ``max_groups`` the groups are trained in chunks, each
+    chunk its own series of passes over its own rows.  The returned history
+    stacks the chunks' models in group order.
     """
     keys = [r[0] for r in rows.select(group_col).filter(F.col(group_col).isNotNull())
             .distinct().orderBy(group_col).collect()]
-    if len(keys) > MAX_GROUPS_PER_PASS:
-        raise ValueError(f"{len(keys)} groups exceed {MAX_GROUPS_PER_PASS}; train in chunks")
     if not keys:
         raise ValueError("no groups to train")
-    index = F.create_map(*[x for i, k in enumerate(keys) for x in (F.lit(k), F.lit(i))])
-    indexed = rows.filter(F.col(group_col).isNotNull()).withColumn("_gi", index[F.col(group_col)])
-    return keys, fit_many(indexed, len(keys), "key", "_gi", alpha, iterations, power)
+    results = []
+    for lo in range(0, len(keys), max_groups):
+        chunk = keys[lo: lo + max_groups]
+        index = F.create_map(*[x for i, k in enumerate(chunk) for x in (F.lit(k), F.lit(i))])
+        selected = rows.filter(F.col(group_col).isin(chunk)) if len(chunk) < len(keys) else \
+            rows.filter(F.col(group_col).isNotNull())
+        indexed = selected.withColumn("_gi", index[F.col(group_col)])
+        results.append(fit_many(indexed, len(chunk), "key", "_gi", alpha, iterations, power))
+    if len(results) == 1:
+        return keys, results[0]
+    history = [
+        StepRecord(recs[0].step, np.vstack([r.theta for r in recs]), np.concatenate([r.loss for r in recs]),
+                   np.concatenate([r.cost for r in recs]), np.concatenate([r.accuracy for r in recs]),
+                   np.concatenate([r.n_rows for r in recs]))
+        for recs in zip(*[r.history for r in results])
+    ]
+    return keys, DescentResult(theta=np.vstack([r.theta for r in results]), history=history)
 
 
 def history_frame(spark: SparkSession, history: list[StepRecord], model: int = 0) -> DataFrame:
