@@ -35,31 +35,38 @@ def _counter(shared, grouped: bool):
             x1 = batch.column(0).to_numpy(zero_copy_only=False).astype(float)
             x2 = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
             y = batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
-            g = (batch.column(3).to_numpy(zero_copy_only=False).astype(np.int64)
-                 if grouped else np.zeros(len(y), dtype=np.int64))
-            for grp in np.unique(g):
-                sel = g == grp
-                acc = totals.setdefault(int(grp), np.zeros(m, dtype=np.int64))
-                sizes[int(grp)] = sizes.get(int(grp), 0) + int(sel.sum())
-                for label, wrong_when_positive in ((1, False), (0, True)):
-                    rows = sel & (y == label)
-                    if not rows.any():
-                        continue
-                    a1, a2 = x1[rows], x2[rows]
-                    for lo in range(0, m, _MODEL_BLOCK):
-                        hi = min(m, lo + _MODEL_BLOCK)
-                        # z = (intercept + w1*x1) + w2*x2, summed in the same order as the SQL form
-                        z = np.multiply.outer(a1, weights[lo:hi, 0])
-                        z += intercepts[None, lo:hi]
-                        z += np.multiply.outer(a2, weights[lo:hi, 1])
-                        if wrong_when_positive:
-                            acc[lo:hi] += np.count_nonzero(z > 0.0, axis=0)
-                        else:
-                            acc[lo:hi] += np.count_nonzero(z <= 0.0, axis=0)
+            if grouped:
+                column = batch.column(3)
+                missing = column.is_null().to_numpy(zero_copy_only=False)
+                g = column.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            else:
+                missing = np.zeros(len(y), dtype=bool)
+                g = np.zeros(len(y), dtype=np.int64)
+            for is_null in (False, True):
+                for grp in np.unique(g[missing == is_null]):
+                    sel = (g == grp) & (missing == is_null)
+                    key = None if is_null else int(grp)
+                    acc = totals.setdefault(key, np.zeros(m, dtype=np.int64))
+                    sizes[key] = sizes.get(key, 0) + int(sel.sum())
+                    for label, wrong_when_positive in ((1, False), (0, True)):
+                        rows = sel & (y == label)
+                        if not rows.any():
+                            continue
+                        a1, a2 = x1[rows], x2[rows]
+                        for lo in range(0, m, _MODEL_BLOCK):
+                            hi = min(m, lo + _MODEL_BLOCK)
+                            # z = (intercept + w1*x1) + w2*x2, summed in the same order as the SQL form
+                            z = np.multiply.outer(a1, weights[lo:hi, 0])
+                            z += intercepts[None, lo:hi]
+                            z += np.multiply.outer(a2, weights[lo:hi, 1])
+                            if wrong_when_positive:
+                                acc[lo:hi] += np.count_nonzero(z > 0.0, axis=0)
+                            else:
+                                acc[lo:hi] += np.count_nonzero(z <= 0.0, axis=0)
         for grp, acc in totals.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(m, dtype=np.int64)),
-                 pa.array(np.full(m, grp, dtype=np.int64)),
+                 pa.array([grp] * m, pa.int64()),
                  pa.array(acc),
                  pa.array(np.full(m, sizes[grp], dtype=np.int64))],
                 names=["model_index", "grp", "errors", "n_rows"],

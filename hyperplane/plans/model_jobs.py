@@ -209,6 +209,19 @@ def model_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_counts(rows, _linear_models(spark, data_dir).select("model_id", "intercept", "weights"))
 
 
+def per_clinic_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """model_id, clinic_id, errors, n_rows: each valid linear model's sign-rule errors per clinic.
+
+    Shows which clinics a model fails in.  All models are scored in one scan;
+    each task keeps a counter per (clinic, model), so a clinic holding a large
+    share of the rows is summed by many tasks.  Null clinic_id is its own group.
+    """
+    rows = _usable(spark, data_dir)
+    models = _linear_models(spark, data_dir).select("model_id", "intercept", "weights")
+    return error_counts(rows, models, group_col="clinic_id").select(
+        "model_id", F.col("grp").alias("clinic_id"), "errors", "n_rows")
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """model_id, family, errors, rank (1 = fewest errors, ties by model_id)."""
     models = _linear_models(spark, data_dir)
@@ -351,3 +364,9 @@ SELECT model_id, CAST(point AS INTEGER) AS point,
   CASE WHEN w2 <> 0 THEN g1 ELSE -intercept / w1 END AS x1,
   CASE WHEN w2 <> 0 THEN -(w1 * g1 + intercept) / w2 ELSE g2 END AS x2
 FROM g"""
+
+PER_CLINIC_ERROR_COUNTS_SQL = f"""WITH {_P}, {_M}
+SELECT m.model_id, u.clinic_id,
+  CAST(count(*) FILTER (WHERE (u.label = 1 AND {_Z} <= 0) OR (u.label = 0 AND {_Z} > 0)) AS BIGINT) AS errors,
+  CAST(count(*) AS BIGINT) AS n_rows
+FROM linear_models m CROSS JOIN pet_usable u GROUP BY m.model_id, u.clinic_id"""

@@ -119,6 +119,26 @@ def class_feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("rows") > 1, F.col("s.variance")).alias("variance"))
 
 
+def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, feature, month, rows, mean, variance of usable rows per measurement month.
+
+    Watches the two-Gaussian picture over time: a class whose mean or spread
+    moves from month to month points at changed measuring practice.
+    """
+    rows = _usable(spark, data_dir).withColumn("month", F.trunc("measured_at", "month"))
+    agg = rows.groupBy("label", "month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("x1").alias("m1"), F.var_samp("x1").alias("v1"),
+        F.avg("x2").alias("m2"), F.var_samp("x2").alias("v2"))
+    stacked = F.explode(F.array(
+        F.struct(F.lit(FEATURE_NAMES[0]).alias("feature"), F.col("m1").alias("mean"), F.col("v1").alias("variance")),
+        F.struct(F.lit(FEATURE_NAMES[1]).alias("feature"), F.col("m2").alias("mean"), F.col("v2").alias("variance")),
+    ))
+    return agg.select("label", "month", "rows", stacked.alias("s")).select(
+        F.col("label").cast("int"), "s.feature", "month", "rows", "s.mean",
+        F.when(F.col("rows") > 1, F.col("s.variance")).alias("variance"))
+
+
 def clinic_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """clinic_id, label, clinic_name, rows, mean_x1, mean_x2 over usable rows."""
     rows = _usable(spark, data_dir)
@@ -284,6 +304,15 @@ UNION ALL
 SELECT label, 'ear_flappiness_index', count(*), avg(x2),
        CASE WHEN count(*) > 1 THEN var_samp(x2) END FROM pet_usable GROUP BY label"""
 
+FEATURE_DRIFT_BY_MONTH_SQL = f"""WITH {_P}, m AS (
+  SELECT u.*, CAST(date_trunc('month', c.measured_at AT TIME ZONE 'UTC') AS DATE) AS month
+  FROM pet_usable u JOIN pet_current c ON c.measure_id = u.id)
+SELECT label, 'whisker_length' AS feature, month, count(*) AS rows, avg(x1) AS mean,
+       CASE WHEN count(*) > 1 THEN var_samp(x1) END AS variance FROM m GROUP BY label, month
+UNION ALL
+SELECT label, 'ear_flappiness_index', month, count(*), avg(x2),
+       CASE WHEN count(*) > 1 THEN var_samp(x2) END FROM m GROUP BY label, month"""
+
 CLINIC_FEATURE_PROFILE_SQL = f"""WITH {_P}
 SELECT u.clinic_id, u.label, any_value(c.clinic_name) AS clinic_name, count(*) AS rows,
        avg(x1) AS mean_x1, avg(x2) AS mean_x2
