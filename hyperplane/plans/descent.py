@@ -57,7 +57,28 @@ def _features(x1: np.ndarray, x2: np.ndarray, power: int | None) -> np.ndarray:
     return terms_matrix(x1, x2, power)
 
 
-def _pass_function(theta: np.ndarray, power: int | None, membership: str):
+def _batch_terms(batch, power: int | None, width: int | None):
+    """Term matrix, labels and group of one Arrow batch.
+
+    With ``width`` the batch's first column is a features array of that width
+    (linear model over all of them); otherwise it holds x1 and x2 columns.
+    """
+    if width is not None:
+        values = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(float)
+        x = values.reshape(batch.num_rows, width)
+        t = np.column_stack([np.ones(batch.num_rows), x])
+        rest = 1
+    else:
+        x1 = batch.column(0).to_numpy(zero_copy_only=False).astype(float)
+        x2 = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
+        t = _features(x1, x2, power)
+        rest = 2
+    y = batch.column(rest).to_numpy(zero_copy_only=False).astype(float)
+    g = batch.column(rest + 1).to_numpy(zero_copy_only=False).astype(np.int64)
+    return t, y, g
+
+
+def _pass_function(theta: np.ndarray, power: int | None, membership: str, width: int | None = None):
     n_models, d = theta.shape
 
     def run(batches):
@@ -70,11 +91,7 @@ def _pass_function(theta: np.ndarray, power: int | None, membership: str):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x1 = batch.column(0).to_numpy(zero_copy_only=False).astype(float)
-            x2 = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
-            y = batch.column(2).to_numpy(zero_copy_only=False).astype(float)
-            g = batch.column(3).to_numpy(zero_copy_only=False).astype(np.int64)
-            t = _features(x1, x2, power)
+            t, y, g = _batch_terms(batch, power, width)
             if membership == "key":
                 z = np.einsum("ij,ij->i", t, theta[g])
                 h = 1.0 / (1.0 + np.exp(-z))
@@ -106,11 +123,15 @@ def _pass_function(theta: np.ndarray, power: int | None, membership: str):
     return run
 
 
-def prepare(rows: DataFrame, group: str | None = None) -> DataFrame:
-    """Persist the narrow training input (x1, x2, label, _g) once for all passes."""
+def prepare(rows: DataFrame, group: str | None = None, features: str | None = None) -> DataFrame:
+    """Persist the narrow training input once for all passes.
+
+    Columns: x1, x2 (or the ``features`` array), label and the integer group ``_g``.
+    """
     g = F.col(group).cast("long") if group else F.lit(0).cast("long")
-    data = rows.select(F.col("x1").cast("double"), F.col("x2").cast("double"),
-                       F.col("label").cast("double"), g.alias("_g"))
+    cols = ([F.col(features).cast("array<double>").alias("features")] if features else
+            [F.col("x1").cast("double"), F.col("x2").cast("double")])
+    data = rows.select(*cols, F.col("label").cast("double"), g.alias("_g"))
     return data.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -118,7 +139,8 @@ def gradient_pass(data: DataFrame, theta: np.ndarray, power: int | None = None,
                   membership: str = "all"):
     """One distributed pass: summed gradient (G, d), loss sum, count and correct per model."""
     n_models, d = theta.shape
-    parts = data.mapInArrow(_pass_function(theta, power, membership), _STATS_SCHEMA).collect()
+    width = d - 1 if "features" in data.columns else None
+    parts = data.mapInArrow(_pass_function(theta, power, membership, width), _STATS_SCHEMA).collect()
     total = np.zeros(n_models * d + 3 * n_models)
     for row in sorted(parts, key=lambda r: r["part"]):
         total += np.asarray(row["stats"], dtype=float)
@@ -143,7 +165,10 @@ def descend(data: DataFrame, theta0: np.ndarray, alpha: float, iterations: int,
     if theta.ndim == 1:
         theta = theta[None, :]
     n_models, d = theta.shape
-    expected = 3 if power is None else n_terms(power)
+    if "features" in data.columns:
+        expected = d
+    else:
+        expected = 3 if power is None else n_terms(power)
     if d != expected:
         raise ValueError(f"expected {expected} coefficients, got {d}")
     lam = np.broadcast_to(np.asarray(lam, dtype=float), (n_models,)).copy()

@@ -27,11 +27,22 @@ MAX_GROUPS_PER_PASS = 100_000
 def fit_logistic(rows: DataFrame, alpha: float = 0.01, iterations: int = 100,
                  power: int | None = None, theta0=None, lam: float = 0.0,
                  penalize_intercept: bool = True, partitions: int | None = None,
-                 on_step=None) -> DescentResult:
-    """Full-batch descent of one model on rows with x1, x2 and label."""
-    d = 3 if power is None else n_terms(power)
+                 on_step=None, features: str | None = None) -> DescentResult:
+    """Full-batch descent of one model.
+
+    Rows carry x1, x2 and label (linear, or polynomial with ``power``), or a
+    ``features`` array of any width and label (linear in all features).
+    """
+    if features is not None:
+        from hyperplane.operators.metrics import validate_labelled
+
+        validate_labelled(rows, features)
+        width = len(rows.select(features).first()[0])
+        d = width + 1
+    else:
+        d = 3 if power is None else n_terms(power)
     theta = np.zeros((1, d)) if theta0 is None else np.asarray(theta0, dtype=float).reshape(1, d)
-    data = prepare(_spread(rows, partitions))
+    data = prepare(_spread(rows, partitions), features=features)
     try:
         data.count()
         return descend(data, theta, alpha, iterations, power=power, lam=lam,
