@@ -87,17 +87,22 @@ def cross_validated_budget(spark: SparkSession, data_dir: str, budgets=tuple(BUD
 
 def holdout_model_selection_job(spark: SparkSession, data_dir: str, budgets=tuple(BUDGETS),
                                 n_splits: int = 5, test_size: float = 0.2, seed: int = 42,
-                                out_dir: str | None = None) -> DataFrame:
-    """split, label, prediction, rows, best_k after selecting the budget on training rows.
+                                out_dir: str | None = None, select_on: str = "train") -> DataFrame:
+    """split, label, prediction, rows, best_k after selecting the budget by cross-validation.
 
-    Writes the split, the folds, the cross-validation means and the refitted model.
+    ``select_on='train'`` folds only the training rows, so the test rows stay
+    unseen until the final count; ``'all'`` folds every row, as a study that
+    cross-validates before splitting would.  Writes the split, the folds, the
+    cross-validation means and the refitted model.
     """
+    if select_on not in ("train", "all"):
+        raise ValueError("select_on must be 'train' or 'all'")
     out = out_dir or work_path(spark, "holdout_selection")
     split = mark_holdout(_usable(spark, data_dir), test_size, seed)
     split.write.mode("overwrite").parquet(f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
     train = split.filter(~F.col("is_test"))
-    folded = assign_folds(train, n_splits, seed)
+    folded = assign_folds(train if select_on == "train" else split, n_splits, seed)
     folded.select("id", "label", "fold").write.mode("overwrite").parquet(f"{out}/folds")
     cv = cross_validate(folded, list(budgets), n_splits, seed)
     cv.write.mode("overwrite").parquet(f"{out}/cv")
