@@ -121,7 +121,7 @@ def test_union_classes_renumbers(spark):
     assert [(r["id"], r["label"], r["source_id"]) for r in got] == [(0, 1, 2), (1, 1, 5), (2, 0, 9)]
 
 
-def test_one_hot_reference_table(spark):
+def test_one_hot_small_table(spark):
     df = spark.createDataFrame([(10, "M", "Good"), (20, "F", "Nice"), (15, "F", "Good"), (25, "M", "Great"),
                                 (30, "F", "Nice")], "Employee_id bigint, Gender string, Remarks string")
     cols = onehot.string_columns(df)
