@@ -52,9 +52,16 @@ def fit_logistic(rows: DataFrame, alpha: float = 0.01, iterations: int = 100,
 
 
 def _spread(rows: DataFrame, partitions: int | None) -> DataFrame:
-    """Spread narrow rows over enough partitions to use every core for each pass."""
-    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(1, n))
+    """Give small inputs enough partitions to use every core for each pass.
+
+    Large inputs keep their own partitioning: a fixed partition count would
+    make partitions grow with the data, so they are left untouched once they
+    already have at least one partition per core.
+    """
+    want = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    if partitions is None and rows.rdd.getNumPartitions() >= want:
+        return rows
+    return rows.repartition(max(1, want))
 
 
 def fit_many(rows: DataFrame, n_models: int, membership: str, group: str | None,

@@ -38,28 +38,34 @@ def _field(fields: Column, i: int) -> Column:
 
 
 def parse_lines(raw: DataFrame) -> DataFrame:
-    """Add ``reason`` (null for a valid line), ``x1``, ``x2`` and ``label`` to each line."""
-    text = strip_whitespace(F.col("line"))
-    squeezed = F.lower(F.translate(text, WHITESPACE, ""))
-    fields = F.split(text, ",", -1)
-    f1, f2, f3 = _field(fields, 0), _field(fields, 1), _field(fields, 2)
-    x1 = F.when(f1.rlike(DECIMAL), f1.try_cast("double"))
-    x2 = F.when(f2.rlike(DECIMAL), f2.try_cast("double"))
+    """Add ``reason`` (null for a valid line), ``x1``, ``x2`` and ``label`` to each line.
+
+    The work is staged (stripped text, then fields, then numbers, then the
+    reason) so that each intermediate value is computed once per line rather
+    than once per rule that reads it.
+    """
+    staged = raw.withColumn("_text", strip_whitespace(F.col("line")))
+    staged = staged.withColumn("_fields", F.split(F.col("_text"), ",", -1))
+    staged = staged.withColumns({
+        "_n": F.size(F.col("_fields")),
+        "_f1": _field(F.col("_fields"), 0),
+        "_f2": _field(F.col("_fields"), 1),
+        "_f3": _field(F.col("_fields"), 2),
+        "_header": F.lower(F.translate(F.col("_text"), WHITESPACE, "")) == HEADER,
+    })
+    staged = staged.withColumns({
+        "x1": F.when(F.col("_f1").rlike(DECIMAL), F.col("_f1").try_cast("double")),
+        "x2": F.when(F.col("_f2").rlike(DECIMAL), F.col("_f2").try_cast("double")),
+        "label": F.when(F.col("_f3").isin("0", "1"), F.col("_f3").cast("int")),
+    })
     reason = (
-        F.when(squeezed == HEADER, F.lit("header"))
-        .when(text == "", F.lit("empty"))
-        .when(F.size(fields) != 3, F.lit("field_count"))
-        .when(~(is_finite(x1) & is_finite(x2)), F.lit("not_a_number"))
-        .when(~f3.isin("0", "1"), F.lit("bad_label"))
-    )
-    return raw.withColumns(
-        {
-            "reason": reason,
-            "x1": x1,
-            "x2": x2,
-            "label": F.when(f3.isin("0", "1"), f3.cast("int")),
-        }
+        F.when(F.col("_header"), F.lit("header"))
+        .when(F.col("_text") == "", F.lit("empty"))
+        .when(F.col("_n") != 3, F.lit("field_count"))
+        .when(~(is_finite(F.col("x1")) & is_finite(F.col("x2"))), F.lit("not_a_number"))
+        .when(F.col("label").isNull(), F.lit("bad_label"))
     )
+    return staged.withColumn("reason", reason).drop("_text", "_fields", "_n", "_f1", "_f2", "_f3", "_header")
 
 
 def valid_points(raw: DataFrame) -> DataFrame:
