@@ -200,6 +200,7 @@ def stream_one_hot_employees(spark: SparkSession, data_dir: str, folder: str | N
     onehot.fit_vocabulary(employees, cols, "employee_id").write.mode("overwrite").parquet(f"{base}/vocabulary")
     vocab = spark.read.parquet(f"{base}/vocabulary").select(
         F.col("source_column").alias("v_column"), F.col("category").alias("v_category"), "position", "feature")
+    vocab_side = onehot.small_enough(vocab)
     hot_t = VersionedTable(spark, f"{base}/encoded",
                            "employee_id bigint, source_column string, category string, feature string, position int")
     bad_t = VersionedTable(spark, f"{base}/quarantine", "employee_id bigint, source_column string, category string")
@@ -207,7 +208,7 @@ def stream_one_hot_employees(spark: SparkSession, data_dir: str, folder: str | N
     def process(batch: DataFrame, epoch: int) -> None:
         cells = onehot.long_categories(batch, cols, "employee_id")
         cond = (F.col("source_column") == F.col("v_column")) & F.col("category").eqNullSafe(F.col("v_category"))
-        joined = cells.join(F.broadcast(vocab), cond, "left").persist()
+        joined = cells.join(vocab_side, cond, "left").persist()
         unknown = joined.filter(F.col("position").isNull()).select("employee_id", "source_column", "category")
         bad_ids = unknown.select("employee_id").distinct()
         good = joined.join(bad_ids, "employee_id", "left_anti").select(
