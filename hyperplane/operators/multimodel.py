@@ -17,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hyperplane.functions.batches import row_chunks
+
 MAX_MODELS_PER_PASS = 250_000
-_MODEL_BLOCK = 512
+_MODEL_BLOCK = 256
 
 _OUT_SCHEMA = "model_index long, grp long, errors long, n_rows long"
 
@@ -29,9 +31,7 @@ def _counter(shared, grouped: bool):
         totals: dict[int, np.ndarray] = {}
         sizes: dict[int, int] = {}
         m = len(intercepts)
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in row_chunks(batches):
             x1 = batch.column(0).to_numpy(zero_copy_only=False).astype(float)
             x2 = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
             y = batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -138,9 +138,7 @@ def _loss_kernel(shared, power: int | None):
         m = len(intercepts)
         loss = np.zeros(m)
         n = 0
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in row_chunks(batches):
             x1 = batch.column(0).to_numpy(zero_copy_only=False).astype(float)
             x2 = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
             y = batch.column(2).to_numpy(zero_copy_only=False).astype(float)

@@ -30,6 +30,7 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hyperplane.functions.batches import row_chunks
 from hyperplane.functions.polynomial import n_terms, terms_matrix
 
 _STATS_SCHEMA = "part long, stats array<double>"
@@ -88,9 +89,7 @@ def _pass_function(theta: np.ndarray, power: int | None, membership: str, width:
         correct = np.zeros(n_models)
         context = TaskContext.get()
         part = context.partitionId() if context is not None else 0
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in row_chunks(batches):
             t, y, g = _batch_terms(batch, power, width)
             if membership == "key":
                 z = np.einsum("ij,ij->i", t, theta[g])

@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hyperplane.functions.batches import row_chunks
 from hyperplane.functions.polynomial import exponents, n_terms, terms_matrix
 from hyperplane.plans.descent import DescentResult, StepRecord, descend, prepare
 
@@ -202,9 +203,7 @@ def _newton_function(theta: np.ndarray, power: int):
         hess = np.zeros((d, d))
         loss = 0.0
         n = 0.0
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in row_chunks(batches):
             x1 = batch.column(0).to_numpy(zero_copy_only=False).astype(float)
             x2 = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
             y = batch.column(2).to_numpy(zero_copy_only=False).astype(float)
