@@ -237,3 +237,22 @@ def test_boundary_noise(spark, small_dir):
     for r in out:
         radius = math.hypot(r["x1"], r["x2"])
         assert (0.05 < radius < 0.55) and -0.9 <= r["x1"] <= 0.999 and r["file_name"] is None
+
+
+def test_polynomial_model_file_accuracy(spark, small_dir, point_arrays):
+    files, x, y = point_arrays
+    files = np.array(files)
+    models = duck(small_dir).execute(f"WITH {VALID_MODELS_CTES} SELECT model_id, power, intercept, weights "
+                                     "FROM polynomial_models").fetchall()
+    got = {(r["model_id"], r["file_name"]): r for r in MJ.polynomial_model_file_accuracy(spark, small_dir).collect()}
+    assert len(got) == len(models) * len(set(files))
+    for mid, power, b, w in models[:4]:
+        for f in sorted(set(files)):
+            sel = files == f
+            t = terms_matrix(x[sel, 0], x[sel, 1], power)
+            z = t @ np.r_[b, w]
+            h = 1 / (1 + np.exp(-z))
+            r = got[(mid, f)]
+            assert r["rows"] == sel.sum()
+            assert r["accuracy"] == pytest.approx(100.0 * np.mean((h >= 0.5) == (y[sel] == 1)))
+            assert r["loss"] == pytest.approx(np.mean(np.logaddexp(0, z) - y[sel] * z), rel=1e-9)
