@@ -256,3 +256,50 @@ def test_polynomial_model_file_accuracy(spark, small_dir, point_arrays):
             assert r["rows"] == sel.sum()
             assert r["accuracy"] == pytest.approx(100.0 * np.mean((h >= 0.5) == (y[sel] == 1)))
             assert r["loss"] == pytest.approx(np.mean(np.logaddexp(0, z) - y[sel] * z), rel=1e-9)
+
+
+def _line_points(b, w1, w2, bounds, points=50):
+    (lo1, hi1), (lo2, hi2) = bounds
+    g1 = np.r_[lo1 + np.arange(points - 1) * ((hi1 - lo1) / (points - 1)), hi1]
+    g2 = np.r_[lo2 + np.arange(points - 1) * ((hi2 - lo2) / (points - 1)), hi2]
+    if w2 != 0:
+        return g1, -(w1 * g1 + b) / w2
+    if w1 != 0:
+        return np.full(points, -b / w1), g2
+    return None
+
+
+def _padded_bounds(x):
+    return [(x[:, 0].min() - 1, x[:, 0].max() + 1), (x[:, 1].min() - 1, x[:, 1].max() + 1)]
+
+
+def test_history_lines(spark, small_dir, pet_arrays):
+    _, x, y, _ = pet_arrays
+    bounds = _padded_bounds(x)
+    thetas = descent(with_intercept(x), y, 0.01, 100)
+    lines = T.logistic_history_lines(spark, small_dir).collect()
+    assert {r["step"] for r in lines} == set(range(10, 101, 10))
+    for step in (10, 100):
+        want = _line_points(*thetas[step], bounds)
+        got = sorted((r["point"], r["x1"], r["x2"]) for r in lines if r["step"] == step)
+        np.testing.assert_allclose([g[1] for g in got], want[0], rtol=1e-9)
+        np.testing.assert_allclose([g[2] for g in got], want[1], rtol=1e-7, atol=1e-9)
+    trace = {r["step"]: r for r in T.perceptron_trace_job(spark, small_dir).collect()}
+    plines = T.perceptron_history_lines(spark, small_dir).collect()
+    for step in range(1, 11):
+        r = trace[step]
+        want = _line_points(r["intercept"], r["w1"], r["w2"], bounds)
+        got = sorted((p["point"], p["x1"], p["x2"]) for p in plines if p["step"] == step)
+        if want is None:
+            assert not got
+        else:
+            np.testing.assert_allclose([g[1] for g in got], want[0], rtol=1e-9)
+            np.testing.assert_allclose([g[2] for g in got], want[1], rtol=1e-9)
+
+
+def test_random_search_job_recounts(spark, small_dir, pet_arrays):
+    _, x, y, _ = pet_arrays
+    r = T.random_search_classifier_job(spark, small_dir).collect()[0]
+    z = (r["intercept"] + r["w1"] * x[:, 0]) + r["w2"] * x[:, 1]
+    assert r["errors"] == int((((y == 1) & (z <= 0)) | ((y == 0) & (z > 0))).sum())
+    assert r["n_rows"] == len(y) and r["errors"] <= r["n_rows"]
