@@ -118,33 +118,102 @@ def stream_score_measurements(spark: SparkSession, data_dir: str, model_id: int
     return out.read()
 
 
+# Per-measurement state: the latest delivered row's load time, clinic, species code and features.
+_STATE_SCHEMA = "loaded_at timestamp, clinic_id bigint, species_code int, x1 double, x2 double"
+_DELTA_SCHEMA = "sign int, clinic_id bigint, species_code int, x1 double, x2 double"
+
+
+def _latest_deltas(key, frames, state):
+    """For one measure_id: +1 for its new current row and -1 for the row it replaces.
+
+    Emits nothing when no delivered row is later than the one already held,
+    so re-deliveries change nothing.
+    """
+    import pandas as pd
+
+    frames = list(frames)
+    batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    newest = batch.iloc[int(batch["loaded_at"].values.argmax())]
+    previous = state.get if state.exists else None
+    if previous is not None and not newest["loaded_at"] > pd.Timestamp(previous[0]):
+        return
+    out = [(1, newest["clinic_id"], newest["species_code"], newest["x1"], newest["x2"])]
+    if previous is not None:
+        out.append((-1, previous[1], previous[2], previous[3], previous[4]))
+    state.update((newest["loaded_at"].to_pydatetime(), None if pd.isna(newest["clinic_id"]) else int(newest["clinic_id"]),
+                  None if pd.isna(newest["species_code"]) else int(newest["species_code"]),
+                  float(newest["x1"]), float(newest["x2"])))
+    frame = pd.DataFrame(out, columns=["sign", "clinic_id", "species_code", "x1", "x2"])
+    yield frame.astype({"sign": "int32", "clinic_id": "Int64", "species_code": "Int32"})
+
+
+def current_row_deltas(stream: DataFrame) -> DataFrame:
+    """Stream of +1/-1 changes to the current row per measure_id, kept in Spark's state store.
+
+    Work per micro-batch is proportional to the batch, not to the number of
+    measurements seen so far.
+    """
+    coded = stream.select(
+        "measure_id", "loaded_at", "clinic_id",
+        pets.species_code(F.col("species")).alias("species_code"),
+        F.col("whisker_length").alias("x1"), F.col("ear_flappiness_index").alias("x2"))
+    return coded.groupBy("measure_id").applyInPandasWithState(
+        _latest_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", "NoTimeout")
+
+
 def stream_label_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """clinic_id, label, rows over current measurements (label null unless dog or cat)."""
+    """clinic_id, label, rows over current measurements (label null unless dog or cat).
+
+    Each micro-batch's +1/-1 changes are summed per (clinic, label) and added
+    to the small counts table; a replayed batch is recognised by its epoch and
+    skipped.
+    """
     base = folder or work_path(spark, "stream_label_counts")
     out = VersionedTable(spark, f"{base}/counts", "clinic_id bigint, label int, rows bigint")
 
-    def after(current: DataFrame) -> None:
-        label = F.when(F.col("species_code").isin(0, 1), F.col("species_code"))
-        out.commit(current.groupBy("clinic_id", label.alias("label")).agg(F.count(F.lit(1)).alias("rows")))
+    def process(deltas: DataFrame, epoch: int) -> None:
+        if out.committed_epoch(epoch):
+            return
+        label = F.when(F.col("species_code").isin(0, 1), F.col("species_code")).cast("int")
+        change = deltas.groupBy("clinic_id", label.alias("label")).agg(F.sum("sign").cast("long").alias("rows"))
+        merged = out.read().unionByName(change).groupBy("clinic_id", "label").agg(
+            F.sum("rows").alias("rows")).filter(F.col("rows") != 0)
+        out.commit(merged, epoch)
 
-    _pet_stream_job(spark, data_dir, "stream_label_state", after, f"{base}/state")
+    stream = read_stream(spark, data_dir, "pet_measurements", PET_SCHEMA)
+    run_to_end(current_row_deltas(stream), process, f"{base}/_checkpoint")
     return out.read()
 
 
 def stream_error_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """model_id, errors, n_rows of every valid random-search model over current usable rows."""
+    """model_id, errors, n_rows of every valid random-search model over current usable rows.
+
+    Only the changed measurements of a micro-batch are scored: new current
+    rows add to the counts and the rows they replace subtract from them.
+    """
     from hyperplane.operators.multimodel import error_counts
 
     models = M.valid_linear_models(M.read_models(spark, f"{data_dir}/models.parquet")).filter(
         F.col("family") == "random_search").select("model_id", "intercept", "weights").cache()
     base = folder or work_path(spark, "stream_error_counts")
     out = VersionedTable(spark, f"{base}/counts", "model_id bigint, errors bigint, n_rows bigint")
+    zero = models.select("model_id", F.lit(0).cast("long").alias("errors"), F.lit(0).cast("long").alias("n_rows"))
+
+    def process(deltas: DataFrame, epoch: int) -> None:
+        if out.committed_epoch(epoch):
+            return
+        usable = deltas.filter(F.col("species_code").isin(0, 1) & pets.features_finite()).select(
+            "x1", "x2", F.col("species_code").alias("label"), "sign")
+        counted = error_counts(usable, models, group_col="sign")
+        change = counted.select("model_id", (F.col("errors") * F.col("grp")).alias("errors"),
+                                (F.col("n_rows") * F.col("grp")).alias("n_rows"))
+        current = out.read() if out.version() else zero
+        merged = current.unionByName(change).groupBy("model_id").agg(
+            F.sum("errors").cast("long").alias("errors"), F.sum("n_rows").cast("long").alias("n_rows"))
+        out.commit(merged, epoch)
 
-    def after(current: DataFrame) -> None:
-        out.commit(error_counts(pets.usable_rows(current.withColumn("measured_at", F.lit(None))), models)
-                   .select("model_id", "errors", "n_rows"))
-
-    _pet_stream_job(spark, data_dir, "stream_error_state", after, f"{base}/state")
+    stream = read_stream(spark, data_dir, "pet_measurements", PET_SCHEMA)
+    run_to_end(current_row_deltas(stream), process, f"{base}/_checkpoint")
     return out.read()
 
 

@@ -38,8 +38,16 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v{v:06d}")
 
-    def commit(self, rows: DataFrame) -> int:
+    def committed_epoch(self, epoch: int) -> bool:
+        """Whether a micro-batch with this epoch id has already been committed."""
+        log = self._log()
+        if log is None or "epoch" not in log.columns:
+            return False
+        return log.filter(log["epoch"] == epoch).limit(1).count() > 0
+
+    def commit(self, rows: DataFrame, epoch: int | None = None) -> int:
         v = self.version() + 1
         rows.write.mode("overwrite").parquet(f"{self.path}/v{v:06d}")
-        self.spark.createDataFrame([(v,)], "version int").write.mode("append").parquet(f"{self.path}/_log")
+        self.spark.createDataFrame([(v, epoch)], "version int, epoch bigint").write.mode(
+            "append").parquet(f"{self.path}/_log")
         return v
