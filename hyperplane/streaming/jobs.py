@@ -9,7 +9,7 @@ returns its final sink table as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyperplane.functions.numeric import logistic_prediction, sigmoid
@@ -45,11 +45,6 @@ def run_to_end(stream: DataFrame, process, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _latest(rows: DataFrame, key: str, order: str) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    return rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
-
-
 # ---------------------------------------------------------------- point lines
 
 def stream_ingest_point_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -84,7 +79,11 @@ def _merge_current(table: VersionedTable, batch: DataFrame) -> DataFrame:
     coded = batch.select("measure_id", "loaded_at", "clinic_id",
                          pets.species_code(F.col("species")).alias("species_code"),
                          F.col("whisker_length").alias("x1"), F.col("ear_flappiness_index").alias("x2"))
-    merged = _latest(table.read().unionByName(coded), "measure_id", "loaded_at")
+    both = table.read().unionByName(coded)
+    # Every column is fixed-width, so this stays a hash aggregate (no sort of the state).
+    merged = both.groupBy("measure_id").agg(
+        F.max("loaded_at").alias("loaded_at"),
+        *[F.max_by(c, "loaded_at").alias(c) for c in ["clinic_id", "species_code", "x1", "x2"]])
     table.commit(merged)
     return table.read()
 
