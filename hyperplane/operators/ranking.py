@@ -46,19 +46,33 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
     )
 
 
+ROWS_PER_BUCKET = 200_000
+
+
 def hash_rank(df: DataFrame, seed: int, stream: str, key: str = "id",
-              by: list[str] | None = None, name: str = "rank") -> DataFrame:
-    """0-based rank of each row in keyed-hash order, restarting per ``by`` group."""
+              by: list[str] | None = None, name: str = "rank", n: int | None = None,
+              rows_per_bucket: int | None = None) -> DataFrame:
+    """0-based rank of each row in keyed-hash order, restarting per ``by`` group.
+
+    The hash value u is uniform in (0, 1), so the buckets floor(u * B) hold
+    about the same number of rows and are ordered like u.  Rows are counted
+    per bucket (a small table: one row per group and bucket), the counts
+    become starting offsets, and each row adds its ``row_number`` inside its
+    bucket.  Every step is deterministic, so no checkpoint is needed, and no
+    task sorts more than about ``ROWS_PER_BUCKET`` rows.
+    """
     by = by or []
     keyed = df.withColumn("_u", uniform(seed, stream, F.col(key)))
-    ranked = number_rows(keyed, [*by, "_u", key], name="_pos")
-    if by:
-        starts = ranked.groupBy(*by).agg(F.min("_pos").alias("_start"))
-        ranked = ranked.join(F.broadcast(starts), by, "left")
-        rank = F.col("_pos") - F.col("_start")
-    else:
-        rank = F.col("_pos")
-    return ranked.withColumn(name, rank).drop("_u", "_pos", "_start")
+    n = keyed.count() if n is None else n
+    buckets = max(1, -(-n // (rows_per_bucket or ROWS_PER_BUCKET)))
+    keyed = keyed.withColumn("_b", F.floor(F.col("_u") * F.lit(buckets)).cast("long"))
+    sizes = keyed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*by, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(*by, "_b").orderBy("_u", key)
+    ranked = keyed.join(F.broadcast(offsets), [*by, "_b"]).withColumn(
+        name, F.col("_offset") + F.row_number().over(inside) - 1)
+    return ranked.drop("_u", "_b", "_offset")
 
 
 def test_row_count(n: int, test_size: float) -> int:
@@ -73,7 +87,7 @@ def holdout_split(df: DataFrame, test_size: float = 0.2, seed: int = 42,
     if n == 0:
         raise ValueError("cannot split an empty table")
     n_test = test_row_count(n, test_size)
-    ranked = hash_rank(df, seed, "holdout", key=key)
+    ranked = hash_rank(df, seed, "holdout", key=key, n=n)
     return ranked.withColumn("is_test", F.col("rank") < F.lit(n_test)).drop("rank")
 
 
