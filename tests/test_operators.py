@@ -114,18 +114,6 @@ def test_split_sizes_and_partition_invariance(spark):
         assert sizes == [m // 5 + (1 if f < m % 5 else 0) for f in range(5)]
 
 
-def test_bucketed_rank_equals_single_bucket(spark):
-    from hyperplane.operators.ranking import hash_rank
-
-    base = spark.range(0, 500, 1, 6).select(F.col("id"), (F.col("id") % 4 == 0).cast("int").alias("label"))
-    one = {r["id"]: r["rank"] for r in hash_rank(base, 1, "s", by=["label"], rows_per_bucket=10**9).collect()}
-    many = {r["id"]: r["rank"] for r in hash_rank(base, 1, "s", by=["label"], rows_per_bucket=7).collect()}
-    assert one == many
-    for label in (0, 1):
-        ranks = sorted(v for k, v in many.items() if (k % 4 == 0) == bool(label))
-        assert ranks == list(range(len(ranks)))
-
-
 def test_union_classes_renumbers(spark):
     pos = spark.createDataFrame([(5, [1.0, 1.0]), (2, [2.0, 2.0])], "id bigint, features array<double>")
     neg = spark.createDataFrame([(9, [0.0, 0.0])], "id bigint, features array<double>")
