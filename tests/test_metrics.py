@@ -49,6 +49,7 @@ def test_feature_array_training_equals_column_training(spark, table):
     np.testing.assert_allclose(by_array, by_cols, atol=1e-15)
 
 
+# Made-up tables, each broken in one way the validation must reject.
 @pytest.mark.parametrize("rows,message", [
     ([], "empty"),
     ([(0, [1.0, float("nan")], 1)], "non-finite"),

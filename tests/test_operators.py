@@ -48,6 +48,7 @@ def test_species_folding(spark):
 
 
 def test_current_measurements_latest_wins(spark):
+    # Made-up deliveries: a re-delivery, a correction, a NaN feature, an unlabelled and an unknown species.
     t = "2026-01-0{} 00:00:00"
     raw = spark.createDataFrame([
         (1, 1, 10, "dog", 1.0, 2.0, t.format(1), t.format(2), None),
@@ -68,6 +69,7 @@ def test_current_measurements_latest_wins(spark):
     assert sorted(r["measure_id"] for r in clean.collect()) == [1, 3]
 
 
+# Made-up point-file lines, deliberately damaged in the ways the parser must recognise.
 @pytest.mark.parametrize("line,reason", [
     ("0.25    , 1.5e-05  , 1\r", None), ("feature1,feature2,label", "header"), ("   \r", "empty"),
     ("0.25;0.40;1", "field_count"), ("0.31    ,     , 0", "not_a_number"), ("nan    , 0.12    , 1", "not_a_number"),
@@ -83,6 +85,7 @@ def test_point_line_rules(spark, line, reason):
 
 
 def test_long_line_is_handled(spark):
+    # A made-up, deliberately corrupted line tens of thousands of characters long.
     line = "0.1, 0.2, 1" + " " * 50_000 + "x"
     raw = spark.createDataFrame([("f", 1, line)], "file_name string, line_no bigint, line string")
     assert points.parse_lines(raw).collect()[0]["reason"] == "bad_label"
@@ -201,6 +204,7 @@ def test_decision_surface_crossings(spark):
 
 
 def test_model_validation_reasons(spark):
+    # Made-up model rows, each broken in one way.
     models = spark.createDataFrame([
         (1, "logistic", None, 0.0, None), (2, "logistic", None, 0.0, [1.0]),
         (3, "logistic", None, float("nan"), [1.0, 1.0]), (4, "logistic", None, 0.0, [1.0, None]),
