@@ -197,35 +197,63 @@ def gaussian_stand_in_job(spark: SparkSession, data_dir: str, seed: int = 11,
 
 # ---------------------------------------------------------------- upserts
 
-def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> int:
-    """Merge a delivery batch into the current table kept under ``table_dir``; returns the version.
+MERGE_BUCKETS = 64
 
-    The table is a series of immutable snapshots ``v00001``, ``v00002``...; a
-    small log table records each committed version.  A merge keeps, per
-    measure_id, the row with the greatest loaded_at among the current snapshot
-    and the batch, and commits a new snapshot.  Re-applying a batch gives the
-    same rows.
-    """
-    log_path = f"{table_dir}/_log"
+
+def _manifest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     try:
-        log = spark.read.parquet(log_path)
-        last = log.agg(F.max("version")).collect()[0][0]
+        return spark.read.parquet(f"{table_dir}/_log")
     except Exception:
-        last = None
-    version = 1 if last is None else last + 1
-    if last is None:
-        combined = batch
-    else:
-        combined = spark.read.parquet(f"{table_dir}/v{last:05d}").unionByName(batch)
-    merged = pets.latest_raw_rows(combined.select(*pets.RAW_COLUMNS))
-    merged.write.mode("errorifexists").parquet(f"{table_dir}/v{version:05d}")
-    spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(log_path)
+        return None
+
+
+def _current_paths(spark: SparkSession, table_dir: str) -> tuple[int, dict[int, str]]:
+    log = _manifest(spark, table_dir)
+    if log is None:
+        return 0, {}
+    last = log.agg(F.max("version")).collect()[0][0]
+    rows = log.filter(F.col("version") == last).select("bucket", "path").collect()
+    return int(last), {int(r["bucket"]): r["path"] for r in rows}
+
+
+def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, buckets: int = MERGE_BUCKETS) -> int:
+    """Merge a delivery batch into the current table kept under ``table_dir``; returns the version.
+
+    The table is split into ``buckets`` hash buckets of measure_id.  A merge
+    reads only the buckets the batch touches, keeps per measure_id the row with
+    the greatest loaded_at, and writes those buckets anew; untouched buckets
+    carry over by reference.  A small manifest (version, bucket, path) is
+    appended last, so readers see either the old or the new version.
+    Re-applying a batch gives the same rows.
+    """
+    version, paths = _current_paths(spark, table_dir)
+    bucket = F.pmod(F.xxhash64("measure_id"), F.lit(buckets))
+    batch = batch.select(*pets.RAW_COLUMNS).withColumn("_bucket", bucket)
+    touched = [int(r[0]) for r in batch.select("_bucket").distinct().collect()]
+    old = [paths[b] for b in touched if b in paths]
+    combined = batch
+    if old:
+        combined = spark.read.parquet(*old).select(*pets.RAW_COLUMNS).withColumn(
+            "_bucket", bucket).unionByName(batch)
+    merged = pets.latest_raw_rows(combined)
+    version += 1
+    target = f"{table_dir}/data/v{version:05d}"
+    merged.write.mode("errorifexists").partitionBy("_bucket").parquet(target)
+    new_paths = dict(paths)
+    for b in touched:
+        new_paths[b] = f"{target}/_bucket={b}"
+    manifest = [(version, b, p) for b, p in sorted(new_paths.items())]
+    spark.createDataFrame(manifest, "version int, bucket int, path string").coalesce(1).write.mode(
+        "append").parquet(f"{table_dir}/_log")
     return version
 
 
 def current_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
-    last = spark.read.parquet(f"{table_dir}/_log").agg(F.max("version")).collect()[0][0]
-    return spark.read.parquet(f"{table_dir}/v{last:05d}")
+    """The current table: every bucket of the latest committed version."""
+    _, paths = _current_paths(spark, table_dir)
+    if not paths:
+        return spark.createDataFrame([], pets.RAW_SCHEMA)
+    return spark.read.parquet(*paths.values()).select(*pets.RAW_COLUMNS)
 
 
 def upsert_pet_measurements(spark: SparkSession, data_dir: str, batches: int = 3,

@@ -20,6 +20,9 @@ RAW_COLUMNS = [
     "ear_flappiness_index", "measured_at", "loaded_at", "note",
 ]
 
+RAW_SCHEMA = ("measure_id bigint, pet_id bigint, clinic_id bigint, species string, whisker_length double, "
+              "ear_flappiness_index double, measured_at timestamp, loaded_at timestamp, note string")
+
 # species_code values: the label, or UNKNOWN for a typed value that is neither dog nor cat.
 UNKNOWN = -1
 

@@ -213,3 +213,23 @@ def test_model_validation_reasons(spark):
     got = {r["model_id"]: r["reason"] for r in validate_models(models).collect()}
     assert got == {1: "no_weights", 2: "bad_width", 3: "bad_value", 4: "bad_value", 5: "zero_weights",
                    6: "ok", 7: "bad_width"}
+
+
+def test_bucketed_upsert_touches_only_its_buckets(spark, tmp_path, small_dir):
+    from hyperplane.plans.pet_jobs import _current_paths, current_snapshot, merge_batch
+
+    raw = spark.read.parquet(f"{small_dir}/pet_measurements.parquet")
+    folder = str(tmp_path / "current")
+    merge_batch(spark, folder, raw, buckets=8)
+    _, before = _current_paths(spark, folder)
+    # A made-up correction of one measurement, loaded later than anything delivered.
+    one = raw.orderBy("measure_id").limit(1).withColumn("loaded_at", F.lit("2030-01-01").cast("timestamp")) \
+        .withColumn("whisker_length", F.lit(123.0))
+    merge_batch(spark, folder, one, buckets=8)
+    merge_batch(spark, folder, one, buckets=8)
+    _, after = _current_paths(spark, folder)
+    assert sum(before[b] != after[b] for b in before) == 1
+    snap = current_snapshot(spark, folder)
+    assert snap.count() == raw.select("measure_id").distinct().count()
+    first = raw.agg(F.min("measure_id")).collect()[0][0]
+    assert snap.filter(F.col("measure_id") == first).collect()[0]["whisker_length"] == 123.0
