@@ -197,7 +197,9 @@ def gaussian_stand_in_job(spark: SparkSession, data_dir: str, seed: int = 11,
 
 # ---------------------------------------------------------------- upserts
 
-MERGE_BUCKETS = 64
+# Target rows per bucket when a table is created; the count then stays fixed for its life.
+ROWS_PER_MERGE_BUCKET = 500_000
+MAX_MERGE_BUCKETS = 4096
 
 
 def _manifest(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -207,26 +209,33 @@ def _manifest(spark: SparkSession, table_dir: str) -> DataFrame | None:
         return None
 
 
-def _current_paths(spark: SparkSession, table_dir: str) -> tuple[int, dict[int, str]]:
+def _current_paths(spark: SparkSession, table_dir: str) -> tuple[int, dict[int, str], int | None]:
+    """Latest version, its bucket paths and the table's bucket count (None before the first merge)."""
     log = _manifest(spark, table_dir)
     if log is None:
-        return 0, {}
+        return 0, {}, None
     last = log.agg(F.max("version")).collect()[0][0]
-    rows = log.filter(F.col("version") == last).select("bucket", "path").collect()
-    return int(last), {int(r["bucket"]): r["path"] for r in rows}
+    rows = log.filter(F.col("version") == last).select("bucket", "path", "buckets").collect()
+    return int(last), {int(r["bucket"]): r["path"] for r in rows}, int(rows[0]["buckets"])
 
 
-def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, buckets: int = MERGE_BUCKETS) -> int:
+def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, buckets: int | None = None) -> int:
     """Merge a delivery batch into the current table kept under ``table_dir``; returns the version.
 
-    The table is split into ``buckets`` hash buckets of measure_id.  A merge
+    The table is split into hash buckets of measure_id; their number is
+    chosen when the table is created (``buckets``, or about
+    ``ROWS_PER_MERGE_BUCKET`` rows each) and kept afterwards.  A merge
     reads only the buckets the batch touches, keeps per measure_id the row with
     the greatest loaded_at, and writes those buckets anew; untouched buckets
     carry over by reference.  A small manifest (version, bucket, path) is
     appended last, so readers see either the old or the new version.
     Re-applying a batch gives the same rows.
     """
-    version, paths = _current_paths(spark, table_dir)
+    version, paths, existing = _current_paths(spark, table_dir)
+    if existing is not None:
+        buckets = existing
+    elif buckets is None:
+        buckets = min(MAX_MERGE_BUCKETS, max(1, -(-batch.count() // ROWS_PER_MERGE_BUCKET)))
     bucket = F.pmod(F.xxhash64("measure_id"), F.lit(buckets))
     batch = batch.select(*pets.RAW_COLUMNS).withColumn("_bucket", bucket)
     touched = [int(r[0]) for r in batch.select("_bucket").distinct().collect()]
@@ -242,15 +251,15 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, buckets:
     new_paths = dict(paths)
     for b in touched:
         new_paths[b] = f"{target}/_bucket={b}"
-    manifest = [(version, b, p) for b, p in sorted(new_paths.items())]
-    spark.createDataFrame(manifest, "version int, bucket int, path string").coalesce(1).write.mode(
+    manifest = [(version, b, p, buckets) for b, p in sorted(new_paths.items())]
+    spark.createDataFrame(manifest, "version int, bucket int, path string, buckets int").coalesce(1).write.mode(
         "append").parquet(f"{table_dir}/_log")
     return version
 
 
 def current_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current table: every bucket of the latest committed version."""
-    _, paths = _current_paths(spark, table_dir)
+    _, paths, _ = _current_paths(spark, table_dir)
     if not paths:
         return spark.createDataFrame([], pets.RAW_SCHEMA)
     return spark.read.parquet(*paths.values()).select(*pets.RAW_COLUMNS)

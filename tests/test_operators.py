@@ -221,13 +221,14 @@ def test_bucketed_upsert_touches_only_its_buckets(spark, tmp_path, small_dir):
     raw = spark.read.parquet(f"{small_dir}/pet_measurements.parquet")
     folder = str(tmp_path / "current")
     merge_batch(spark, folder, raw, buckets=8)
-    _, before = _current_paths(spark, folder)
+    _, before, _ = _current_paths(spark, folder)
     # A made-up correction of one measurement, loaded later than anything delivered.
     one = raw.orderBy("measure_id").limit(1).withColumn("loaded_at", F.lit("2030-01-01").cast("timestamp")) \
         .withColumn("whisker_length", F.lit(123.0))
-    merge_batch(spark, folder, one, buckets=8)
-    merge_batch(spark, folder, one, buckets=8)
-    _, after = _current_paths(spark, folder)
+    merge_batch(spark, folder, one)
+    merge_batch(spark, folder, one)
+    _, after, count = _current_paths(spark, folder)
+    assert count == 8
     assert sum(before[b] != after[b] for b in before) == 1
     snap = current_snapshot(spark, folder)
     assert snap.count() == raw.select("measure_id").distinct().count()
