@@ -75,7 +75,10 @@ def _batch_terms(batch, power: int | None, width: int | None):
         t = _features(x1, x2, power)
         rest = 2
     y = batch.column(rest).to_numpy(zero_copy_only=False).astype(float)
-    g = batch.column(rest + 1).to_numpy(zero_copy_only=False).astype(np.int64)
+    if batch.num_columns > rest + 1:
+        g = batch.column(rest + 1).to_numpy(zero_copy_only=False).astype(np.int64)
+    else:
+        g = np.zeros(batch.num_rows, dtype=np.int64)
     return t, y, g
 
 
@@ -125,12 +128,14 @@ def _pass_function(theta: np.ndarray, power: int | None, membership: str, width:
 def prepare(rows: DataFrame, group: str | None = None, features: str | None = None) -> DataFrame:
     """Persist the narrow training input once for all passes.
 
-    Columns: x1, x2 (or the ``features`` array), label and the integer group ``_g``.
+    Columns: x1, x2 (or the ``features`` array), label and, when models are
+    trained per group, the integer group ``_g``.  Every value is converted to
+    Arrow on every pass, so nothing constant is carried.
     """
-    g = F.col(group).cast("long") if group else F.lit(0).cast("long")
     cols = ([F.col(features).cast("array<double>").alias("features")] if features else
             [F.col("x1").cast("double"), F.col("x2").cast("double")])
-    data = rows.select(*cols, F.col("label").cast("double"), g.alias("_g"))
+    groups = [F.col(group).cast("long").alias("_g")] if group else []
+    data = rows.select(*cols, F.col("label").cast("double"), *groups)
     return data.persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -254,8 +254,9 @@ def compare_classifiers(spark: SparkSession, data_dir: str, test_size: float = 0
 
 # ---------------------------------------------------------------- logistic, point rows
 
-def _surface_and_accuracy(spark: SparkSession, rows: DataFrame, theta: np.ndarray, power: int,
-                          out: str) -> None:
+def _write_surface(spark: SparkSession, rows: DataFrame, theta: np.ndarray, power: int,
+                   out: str) -> None:
+    """Write the 50 x 50 decision surface of a polynomial model over the rows' feature range."""
     model = M.LinearModel(None, float(theta[0]), tuple(float(v) for v in theta[1:]), power)
     bounds = bounds_values(rows, ["x1", "x2"])
     decision_surface(spark, model, bounds).write.mode("overwrite").parquet(f"{out}/surface")
@@ -266,8 +267,8 @@ def polynomial_logistic_job(spark: SparkSession, data_dir: str, power: int = 20,
                             folder: str | None = None) -> DataFrame:
     """term, power_x1, power_x2, coefficient after ``iterations`` steps on the point rows.
 
-    Progress (coefficients, loss, accuracy of every step) is written to
-    ``folder`` every ``flush_every`` steps; running again with the same folder
+    Progress (coefficients, loss and training accuracy of every step) is
+    written to ``folder``/steps every ``flush_every`` steps; running again with the same folder
     resumes from the last written step and gives the same result.  Invalid
     lines are written to a quarantine table and the decision surface of the
     final model beside it.
@@ -280,7 +281,7 @@ def polynomial_logistic_job(spark: SparkSession, data_dir: str, power: int = 20,
                               flush_every=flush_every)
     last = history.orderBy(F.col("step").desc()).limit(1).collect()[0]
     theta = np.asarray(last["theta"], dtype=float)
-    _surface_and_accuracy(spark, rows, theta, power, target)
+    _write_surface(spark, rows, theta, power, target)
     return L.coefficient_frame(spark, theta, power)
 
 
@@ -300,7 +301,7 @@ def l2_logistic_job(spark: SparkSession, data_dir: str, power: int = 15, alpha:
     final = result.history[-1]
     spark.createDataFrame([(float(final.accuracy[0]),)], "accuracy double").write.mode(
         "overwrite").parquet(f"{out}/accuracy")
-    _surface_and_accuracy(spark, rows, final.theta[0], power, out)
+    _write_surface(spark, rows, final.theta[0], power, out)
     data = [(rec.step, k, float(rec.theta[0, k]), float(rec.cost[0]))
             for rec in result.history for k in range(rec.theta.shape[1])]
     return spark.createDataFrame(data, "step int, term int, coefficient double, cost double")
