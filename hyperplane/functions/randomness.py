@@ -33,7 +33,7 @@ def normal(seed: int, stream: str, key: Column) -> Column:
 
 
 def uniform_value(seed: int, stream: str, key) -> float:
-    """The same uniform draw computed in plain Python (for small driver-side tables)."""
+    """The same uniform draw computed in plain Python (for small tables built on the Spark driver)."""
     digest = hashlib.md5(f"{seed}:{stream}:{key}".encode()).hexdigest()
     return (int(digest[:13], 16) + 0.5) / TWO_52
 
