@@ -80,8 +80,9 @@ def error_counts(rows: DataFrame, models: DataFrame, group_col: str | None = Non
 
     ``rows`` needs x1, x2 and label (0/1); ``models`` needs ``model_key``,
     intercept and ``weights`` with two finite entries.  With ``group_col`` the
-    counts are split by that integer column of the rows (for example a fold).
-    A group or model with no rows still gets a zero count for every model.
+    counts are split by that integer column of the rows (for example a fold;
+    null is a group of its own) and only groups that occur are reported.
+    Without it, every model is reported, with zero counts when there are no rows.
     """
     spark = rows.sparkSession
     n_models = models.count()
