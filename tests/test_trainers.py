@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hyperplane.functions.polynomial import terms_matrix
 from hyperplane.plans import logistic as L
@@ -156,3 +157,18 @@ def test_cross_validation_picks_lowest_mean(spark):
     best = [r for r in out if r["is_best"]]
     assert len(best) == 1 and best[0]["mean_errors"] == min(r["mean_errors"] for r in out)
     assert all(0 <= r["mean_errors"] <= 10 for r in out)
+
+
+def test_partitioning_does_not_change_results(spark):
+    from hyperplane.operators.multimodel import error_counts
+
+    rng = np.random.default_rng(9)
+    pts = rng.normal(size=(400, 2))
+    rows = _rows(spark, pts, (pts[:, 0] - pts[:, 1] > 0.2).astype(int))
+    one = L.fit_logistic(rows.repartition(1), 0.1, 20, partitions=1).theta[0]
+    seven = L.fit_logistic(rows.repartition(7).orderBy(F.rand(3)), 0.1, 20, partitions=7).theta[0]
+    np.testing.assert_allclose(one, seven, rtol=1e-12, atol=1e-15)
+    models = candidate_models(spark, 30, 2, "p")
+    a = sorted(tuple(r) for r in error_counts(rows.repartition(1), models).collect())
+    b = sorted(tuple(r) for r in error_counts(rows.repartition(5), models).collect())
+    assert a == b
