@@ -50,17 +50,25 @@ def fit_logistic(rows: DataFrame, alpha: float = 0.01, iterations: int = 100,
         data.unpersist()
 
 
+MIN_ROWS_PER_PARTITION = 3000
+
+
 def _spread(rows: DataFrame, partitions: int | None) -> DataFrame:
-    """Give small inputs enough partitions to use every core for each pass.
+    """Partition the training input for the many passes that read it.
 
     Large inputs keep their own partitioning: a fixed partition count would
     make partitions grow with the data, so they are left untouched once they
-    already have at least one partition per core.
+    have at least one partition per core.  Smaller inputs are spread over the
+    cores, but with at least ``MIN_ROWS_PER_PARTITION`` rows per task, since a
+    task's fixed cost outweighs its work below that (one pass over 6,000 rows
+    takes ~0.15 s on 2 tasks and ~0.19 s on 8).
     """
-    want = partitions or rows.sparkSession.sparkContext.defaultParallelism
-    if partitions is None and rows.rdd.getNumPartitions() >= want:
-        return rows
-    return rows.repartition(max(1, want))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if partitions is None:
+        if rows.rdd.getNumPartitions() >= cores:
+            return rows
+        partitions = min(cores, max(1, -(-rows.count() // MIN_ROWS_PER_PARTITION)))
+    return rows.repartition(max(1, partitions))
 
 
 def fit_many(rows: DataFrame, n_models: int, membership: str, group: str | None,
