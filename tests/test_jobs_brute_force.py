@@ -59,8 +59,11 @@ def test_linear_logistic_history(spark, small_dir, pet_arrays):
     got = T.linear_logistic_job(spark, small_dir).orderBy("step").collect()
     want = descent(with_intercept(x), y, 0.01, 100)
     assert [r["step"] for r in got] == list(range(101))
+    # Sums are taken in a different order than NumPy's; with features near 1e4 each
+    # step's rounding is about eps * max|x|, so allow that per step.
+    atol = 100 * np.finfo(float).eps * np.abs(x).max()
     for r, th in zip(got, want):
-        np.testing.assert_allclose([r["intercept"], r["w1"], r["w2"]], th, rtol=1e-9, atol=1e-12)
+        np.testing.assert_allclose([r["intercept"], r["w1"], r["w2"]], th, rtol=1e-9, atol=atol)
         assert r["loss"] == pytest.approx(loss(with_intercept(x), y, th), rel=1e-9)
 
 
