@@ -234,3 +234,15 @@ def test_bucketed_upsert_touches_only_its_buckets(spark, tmp_path, small_dir):
     assert snap.count() == raw.select("measure_id").distinct().count()
     first = raw.agg(F.min("measure_id")).collect()[0][0]
     assert snap.filter(F.col("measure_id") == first).collect()[0]["whisker_length"] == 123.0
+
+
+def test_one_hot_split_join_equals_broadcast_join(spark, small_dir, monkeypatch):
+    df = spark.read.parquet(f"{small_dir}/employees.parquet")
+    cols = onehot.string_columns(df)
+    vocab = onehot.fit_vocabulary(df, cols, "employee_id").cache()
+    broadcast = sorted(tuple(r) for r in onehot.encode_long(df, cols, "employee_id", vocab).collect())
+    # Force the large-vocabulary path: hot categories broadcast, rare ones shuffle-joined.
+    monkeypatch.setattr(onehot, "BROADCAST_VOCABULARY_ROWS", 3)
+    monkeypatch.setattr(onehot, "HOT_CATEGORY_ROWS", 20)
+    split = sorted(tuple(r) for r in onehot.encode_long(df, cols, "employee_id", vocab).collect())
+    assert split == broadcast and len(split) == 4 * df.count()
