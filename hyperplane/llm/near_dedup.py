@@ -2,8 +2,7 @@
 
 SuperMinHash signatures are cut into bands.  Documents that share a band fall
 into one candidate cluster, and within a cluster the full shingle sets decide
-which documents are linked.  Clusters hold little more than the true groups, so
-each set moves once.  Documents with equal sets are one candidate.
+which documents are linked.  Clusters hold little more than the true groups.  Documents with equal sets are one candidate.
 
 With 40 bands of 7 values a pair at the similarity 0.8 is missed with a
 probability of 8 in 100,000, a pair at 0.85 of 2 in 10 million.
@@ -25,7 +24,7 @@ from hyperplane.llm.tables import join_groups, map_rows, read_table, staged
 
 BANDS, ROWS = 40, 7
 # A cluster with more shingles than this is compared block by block, each pair of blocks in one task.
-BLOCK_SHINGLES = 1 << 18
+BLOCK_SHINGLES = 1 << 17
 
 
 def band_keys(signatures: np.ndarray, bands: int = BANDS) -> np.ndarray:
@@ -72,23 +71,25 @@ def linked_pairs(sets: list[np.ndarray], blocks: list[int], percent: int) -> Ite
 
 
 def _sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """doc_id, n_shingles, digest (of the set), bands and the set itself, for every row."""
+    """doc_id, n_shingles, digest (of the set) and bands of every row."""
     def kernel(rows: Iterator[tuple]) -> Iterator[tuple]:
         for some in batched(rows, 128):
             sets = [shingle_set(value) for _, value in some]
             bands = band_keys(superminhash(sets, BANDS * ROWS))
             for (k, _), own, keys in zip(some, sets, bands):
-                content = own.tobytes()
-                yield k, len(own), xxh3_128_digest(content), keys if len(own) else None, content
+                yield k, len(own), xxh3_128_digest(own.tobytes()), keys if len(own) else None
 
     return staged(map_rows(docs.select(F.col(key).cast("long"), text), kernel,
-                           "doc_id long, n_shingles long, digest binary, bands array<long>, shingles binary"),
-                  "shingle_sets")
+                           "doc_id long, n_shingles long, digest binary, bands array<long>"), "shingle_sketches")
 
 
-def _links(sketches: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
-    """a, b: enough verified links to connect every group within the candidate clusters."""
-    members = sketches.select(F.col("doc_id").alias("node"), "n_shingles", "shingles").join(clusters, "node")
+def _links(texts: DataFrame, sketches: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """a, b: enough verified links to connect every group within the candidate clusters.
+
+    ``texts`` has the columns node and text.  It meets the clusters in a
+    sort-merge join at every size, as both grow with the corpus.
+    """
+    members = sketches.select(F.col("doc_id").alias("node"), "n_shingles").join(clusters, "node")
     blocks = staged(members.groupBy("component").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"),
         F.count(F.lit(1)).alias("members")), "cluster_blocks")
@@ -97,16 +98,16 @@ def _links(sketches: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     place = ["component", "low", "high"]
     tasks = cut.select("component", F.least("block", "other").alias("low"),
-                       F.greatest("block", "other").alias("high"), "block", "node", "shingles")
+                       F.greatest("block", "other").alias("high"), "block", "node")
 
     def kernel(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, some in groupby(rows, key=lambda row: row[:3]):
-            *_, block, nodes, content = zip(*some)
-            sets = [np.frombuffer(c, np.uint64) for c in content]
-            for i, j in linked_pairs(sets, block, percent):
+            *_, block, nodes, values = zip(*some)
+            for i, j in linked_pairs(list(map(shingle_set, values)), block, percent):
                 yield nodes[i], nodes[j]
 
-    return map_rows(tasks.repartition(*place).sortWithinPartitions(*place, "node"), kernel, "a long, b long")
+    gathered = texts.join(tasks.hint("merge"), "node").select(*place, "block", "node", "text")
+    return map_rows(gathered.repartition(*place).sortWithinPartitions(*place, "node"), kernel, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -126,7 +127,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     clusters = connected_components(banded.join(hubs, "band").select(
         F.col("node").alias("a"), F.col("hub").alias("b")))
-    groups = connected_components(_links(sketches, clusters, percent))
+    texts = docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
+    groups = connected_components(_links(texts, sketches, clusters, percent))
     named = staged(sets.join(groups, "node", "left").select(
         "digest", "copies", F.coalesce("component", "node").alias("component_id")), "named_sets")
     narrow = sketches.select("doc_id", "n_shingles", "digest")
@@ -139,7 +141,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, with one document left of each group."""
     dropped = near_duplicates(docs, percent, key, text).where("NOT kept").select(F.col("doc_id").alias(key))
-    return docs.join(dropped, key, "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("merge"), key, "left_anti").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
