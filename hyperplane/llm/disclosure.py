@@ -152,7 +152,7 @@ def sanitise_documents(docs: DataFrame, threshold: float = DISCLOSURE, key: str
         return pd.Series([one(*row) for row in zip(texts, spans, known)], dtype=object)
 
     spans = found.groupBy(F.col("doc_id").alias(key)).agg(F.max("spans").alias("_spans"))
-    return docs.join(spans, key, "left").withColumn(
+    return docs.join(spans.hint("merge"), key, "left").withColumn(
         text, clean(F.col(text), F.col("_spans"), F.col(key).isNotNull())).select(docs.columns)
 
 

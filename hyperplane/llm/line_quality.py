@@ -108,7 +108,7 @@ def clean_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
     judged = judge_documents(docs, key, text, host).groupBy(F.col("doc_id").alias(key)).agg(
         F.bool_and("kept").alias("_kept"), F.max("removed").alias("_removed"))
     kept_lines = F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains("_removed", i))
-    return docs.join(judged, key, "left").where(F.coalesce("_kept", F.lit(True))).withColumn(
+    return docs.join(judged.hint("merge"), key, "left").where(F.coalesce("_kept", F.lit(True))).withColumn(
         text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(F.array_join(kept_lines, "\n"))
     ).select(docs.columns)
 

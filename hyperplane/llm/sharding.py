@@ -47,9 +47,9 @@ def write_shards(docs: DataFrame, placed: DataFrame, path: str, key: str = "doc_
 def mixed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document, with its size and checksum."""
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, data_dir, "documents").select(
+    docs = staged(read_table(spark, data_dir, "documents").select(
         "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"))
+        F.crc32(text).alias("text_crc32")), "document_sizes")
     return interleave(docs).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

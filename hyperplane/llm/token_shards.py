@@ -35,17 +35,6 @@ def _fingerprint(key: bytes) -> int:
     return xxh3_64_intdigest(key, FINGERPRINT_SEED) >> 32
 
 
-def encode_documents(docs: DataFrame, end_id: int = END_ID, tokenizer_dir: str | None = None,
-                     id_file: str = ID_FILE, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """doc_id, ids: each whole text's ids and the end id, little-endian unsigned 32-bit."""
-    def kernel(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = library_encoder(tokenizer_file(id_file, tokenizer_dir))
-        end = end_id.to_bytes(4, "little")
-        return ((k, encoder.ids(value) + end) for k, value in rows)
-
-    return map_rows(docs.select(F.col(key).cast("long"), text), kernel, "doc_id long, ids binary")
-
-
 def shard_bytes(rows: Iterator[tuple[int | None, bytes]]) -> bytes:
     """One shard file, without its line feed, from (key, ids) rows in ascending key order."""
     payload, keys, lengths, widest = [], [], [], 0
@@ -115,22 +104,27 @@ class ShardReader:
             yield key, int(self.starts[row]), ids
 
 
-def write_shards(encoded: DataFrame, path: str, shards: int | None = None) -> None:
-    """Write (doc_id, ids) rows as shard files of ascending, disjoint doc_id ranges.
+def write_shards(docs: DataFrame, path: str, end_id: int = END_ID, shards: int | None = None,
+                 tokenizer_dir: str | None = None, id_file: str = ID_FILE,
+                 key: str = "doc_id", text: str = "text") -> None:
+    """Write each whole text's ids and the end id to shard files of ascending key ranges.
 
     ``shards`` defaults to the session's shuffle partitions; a task holds one
     shard in memory, so choose it for shards of some tens of megabytes.  Rows
-    without a doc_id come first; an empty table gives no shards with documents.
+    without a key come first, rows that repeat one all stay, and missing or
+    empty texts are an end id alone.  Texts are sorted before they are encoded:
+    they are smaller than their ids, and the sort samples its input.
     """
-    count = shards or int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def kernel(rows: Iterator[tuple]) -> Iterator[tuple]:
-        yield (shard_bytes(rows),)
+        encoder = library_encoder(tokenizer_file(id_file, tokenizer_dir))
+        end = end_id.to_bytes(4, "little")
+        yield (shard_bytes((k, encoder.ids(value) + end) for k, value in rows),)
 
-    sorted_rows = encoded.select("doc_id", "ids").repartitionByRange(count, "doc_id")
-    map_rows(sorted_rows.sortWithinPartitions("doc_id", "ids"), kernel, "value binary").select(
-        F.col("value").cast("string")
-    ).write.text(path)
+    ordered = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).repartitionByRange(
+        count, "doc_id").sortWithinPartitions("doc_id", "text")
+    map_rows(ordered, kernel, "value binary").select(F.col("value").cast("string")).write.text(path)
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
@@ -177,6 +171,5 @@ def document_offsets(documents: DataFrame) -> DataFrame:
 def token_shard_offsets(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the ids of all documents as shards, read them back and report what the files hold."""
     path = work_path(spark, "token_shards")
-    write_shards(encode_documents(read_table(spark, data_dir, "documents"),
-                                  tokenizer_dir=tokenizer_dir), path)
+    write_shards(read_table(spark, data_dir, "documents"), path, tokenizer_dir=tokenizer_dir)
     return document_offsets(read_shards(spark, path))
