@@ -7,6 +7,8 @@ part of them.  Documents with too little left are rejected.
 Copies of a document share all their lines too, but there a line has the same
 neighbours again and again.  Boilerplate stands between different lines in each
 document, so a line only counts as such where no pair of neighbours is common.
+The price: inner lines of a block that is always repeated whole, such as a menu,
+look like copies and stay.
 """
 
 from __future__ import annotations
