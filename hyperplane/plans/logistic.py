@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hyperplane.functions.batches import row_chunks
 from hyperplane.functions.polynomial import exponents, n_terms, terms_matrix
 from hyperplane.plans.descent import DescentResult, StepRecord, descend, prepare
+from hyperplane.session import read_if_present
 
 MAX_GROUPS_PER_PASS = 100_000
 
@@ -136,10 +137,7 @@ _STEP_SCHEMA = "step int, theta array<double>, loss double, cost double, accurac
 
 
 def _written_steps(spark: SparkSession, folder: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(_STEP_SCHEMA).parquet(folder)
-    except Exception:
-        return None
+    return read_if_present(spark, folder, _STEP_SCHEMA)
 
 
 def fit_resumable(rows: DataFrame, folder: str, alpha: float = 0.01, iterations: int = 100,

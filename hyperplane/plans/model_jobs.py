@@ -19,11 +19,12 @@ from hyperplane.operators.multimodel import error_counts, loss_sums, polynomial_
 from hyperplane.operators.ranking import number_rows
 from hyperplane.operators.scoring import linear_score, polynomial_score
 from hyperplane.plans.descent import gradient_pass, prepare
-from hyperplane.session import table_path, work_path
+from hyperplane.session import checkpoint_root, table_path, work_path
 from hyperplane.sources import models as M
 from hyperplane.sources import pets, points
 from hyperplane.sources.models import VALID_MODELS_CTES as _M
 from hyperplane.sources.pets import PET_ROWS_CTES as _P
+from hyperplane.streaming.tables import VersionedTable
 
 
 def _models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +105,11 @@ def batch_score_unlabelled(spark: SparkSession, data_dir: str, model_id: int | N
     h = sigmoid(linear_score(model))
     out = rows.select("measure_id", "clinic_id", h.alias("probability")).withColumn(
         "predicted_species", F.when(F.col("probability") >= 0.5, F.lit("dog")).otherwise(F.lit("cat")))
-    target = out_dir or work_path(spark, "unlabelled_predictions")
-    path = f"{target}/model_id={model.model_id}"
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    target = out_dir or f"{checkpoint_root(spark)}/hyperplane/unlabelled_predictions"
+    predictions = VersionedTable(spark, f"{target}/model_id={model.model_id}",
+                                 ", ".join(f"{name} {kind}" for name, kind in out.dtypes))
+    predictions.commit(out)
+    return predictions.read()
 
 
 def misclassified_rows(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:

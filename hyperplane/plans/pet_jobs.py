@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyperplane.operators import features as feat
-from hyperplane.session import table_path, work_path
+from hyperplane.session import read_if_present, table_path, work_path
 from hyperplane.sources import pets
 from hyperplane.sources.pets import PET_ROWS_CTES as _P
 from hyperplane.sources.synthetic import GaussianClass, gaussian_classes
@@ -197,22 +197,19 @@ def gaussian_stand_in_job(spark: SparkSession, data_dir: str, seed: int = 11,
 
 # ---------------------------------------------------------------- upserts
 
-# Target rows per bucket when a table is created; the count then stays fixed for its life.
+# Target rows per bucket.  A table that outgrows twice that is written anew with more buckets.
 ROWS_PER_MERGE_BUCKET = 500_000
-MAX_MERGE_BUCKETS = 4096
+_MANIFEST_SCHEMA = "version int, bucket int, path string, buckets int"
 
 
 def _manifest(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{table_dir}/_log")
-    except Exception:
-        return None
+    return read_if_present(spark, f"{table_dir}/_log", _MANIFEST_SCHEMA)
 
 
 def _current_paths(spark: SparkSession, table_dir: str) -> tuple[int, dict[int, str], int | None]:
     """Latest version, its bucket paths and the table's bucket count (None before the first merge)."""
     log = _manifest(spark, table_dir)
-    if log is None:
+    if log is None or log.isEmpty():
         return 0, {}, None
     last = log.agg(F.max("version")).collect()[0][0]
     rows = log.filter(F.col("version") == last).select("bucket", "path", "buckets").collect()
@@ -233,26 +230,31 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, buckets:
     """
     version, paths, existing = _current_paths(spark, table_dir)
     if existing is not None:
-        buckets = existing
+        stored = spark.read.parquet(*paths.values()).count() if paths else 0
+        wanted = -(-(stored + batch.count()) // ROWS_PER_MERGE_BUCKET)
+        buckets = wanted if wanted > 2 * existing else existing
     elif buckets is None:
-        buckets = min(MAX_MERGE_BUCKETS, max(1, -(-batch.count() // ROWS_PER_MERGE_BUCKET)))
+        buckets = max(1, -(-batch.count() // ROWS_PER_MERGE_BUCKET))
     bucket = F.pmod(F.xxhash64("measure_id"), F.lit(buckets))
     batch = batch.select(*pets.RAW_COLUMNS).withColumn("_bucket", bucket)
     touched = [int(r[0]) for r in batch.select("_bucket").distinct().collect()]
-    old = [paths[b] for b in touched if b in paths]
+    regrouped = existing not in (None, buckets)  # then every row may change its bucket
+    old = [*paths.values()] if regrouped else [paths[b] for b in touched if b in paths]
     combined = batch
     if old:
         combined = spark.read.parquet(*old).select(*pets.RAW_COLUMNS).withColumn(
             "_bucket", bucket).unionByName(batch)
+    if regrouped:
+        touched, paths = [int(r[0]) for r in combined.select("_bucket").distinct().collect()], {}
     merged = pets.latest_raw_rows(combined)
     version += 1
     target = f"{table_dir}/data/v{version:05d}"
-    merged.write.mode("errorifexists").partitionBy("_bucket").parquet(target)
+    merged.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(target)
     new_paths = dict(paths)
     for b in touched:
         new_paths[b] = f"{target}/_bucket={b}"
     manifest = [(version, b, p, buckets) for b, p in sorted(new_paths.items())]
-    spark.createDataFrame(manifest, "version int, bucket int, path string, buckets int").coalesce(1).write.mode(
+    spark.createDataFrame(manifest, _MANIFEST_SCHEMA).coalesce(1).write.mode(
         "append").parquet(f"{table_dir}/_log")
     return version
 

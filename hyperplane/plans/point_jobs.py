@@ -10,7 +10,7 @@ from hyperplane.session import table_path, work_path
 from hyperplane.sources import points
 from hyperplane.sources.points import POINT_ROWS_CTES as _Q
 from hyperplane.sources.csv import read_labeled_csv, write_labeled_csv
-from hyperplane.sources.synthetic import add_boundary_noise
+from hyperplane.sources.synthetic import RingBand, add_boundary_noise, ring_classes
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,27 @@ def append_boundary_noise(spark: SparkSession, data_dir: str, m: int = 1, seed:
     return add_boundary_noise(valid_point_rows(spark, data_dir), m=m, seed=seed)
 
 
+def disc_ring_stand_in_job(spark: SparkSession, data_dir: str, seed: int = 42,
+                           out_dir: str | None = None) -> DataFrame:
+    """id, band, x1, x2, label: a generated disc and ring with as many rows per label as the valid rows.
+
+    About a thirtieth of each label lies mislabelled at the other shape's edge.
+    The rows are also written as CSV, and their counts per label beside them.
+    """
+    sizes = {r["label"]: r["rows"] for r in label_counts(spark, data_dir).collect()}
+    ones, zeros = sizes.get(1, 0), sizes.get(0, 0)
+    names = ["disc", "ring", "disc_noise", "ring_noise"]
+    bands = [RingBand(ones - ones // 30, 0.0, 0.3, 0.05, 1), RingBand(zeros - zeros // 31, 0.4, 0.8, 0.05, 0),
+             RingBand(zeros // 31, 0.25, 0.35, 0.03, 0), RingBand(ones // 30, 0.4, 0.5, 0.03, 1)]
+    rows = ring_classes(spark, bands, seed, stream="stand_in").select(
+        (F.col("seq") - 1).cast("long").alias("id"),
+        F.element_at(F.array(*map(F.lit, names)), F.col("band") + 1).alias("band"), "x1", "x2", "label")
+    out = out_dir or work_path(spark, "disc_ring")
+    write_labeled_csv(rows, f"{out}/points", ["x1", "x2"])
+    rows.rollup("label").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{out}/counts")
+    return rows
+
+
 def export_labeled_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write valid rows as a headed CSV folder (replacing earlier output) and read it back."""
     out = out_dir or work_path(spark, "labeled_csv")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hyperplane.functions.randomness import normal
 from hyperplane.operators.multimodel import error_counts
+from hyperplane.session import work_path
 from hyperplane.sources.models import LinearModel
 
 
@@ -73,7 +74,9 @@ def cross_validate(rows: DataFrame, budgets: list[int], n_splits: int = 5,
     scored on fold f; the lowest mean wins, the earlier budget on ties.
     """
     spark = rows.sparkSession
-    cands = cv_candidates(spark, budgets, n_splits, seed).cache()
+    record = work_path(spark, "cross_validation", "candidates")
+    cv_candidates(spark, budgets, n_splits, seed).write.parquet(record)
+    cands = spark.read.parquet(record)
     counts = error_counts(rows, cands.select(F.col("key"), "intercept", "weights"),
                           group_col="fold", model_key="key")
     per_cand = (

@@ -19,6 +19,7 @@ from hyperplane.functions.numeric import logistic_prediction, sign_error, sign_p
 from hyperplane.functions.polynomial import exponents
 from hyperplane.operators.boundary import boundary_lines, decision_surface
 from hyperplane.operators.features import bounds_values
+from hyperplane.operators.multimodel import polynomial_fit_by_group
 from hyperplane.operators.ranking import assign_folds, holdout_split as mark_holdout
 from hyperplane.operators.scoring import theta_score
 from hyperplane.plans import logistic as L
@@ -285,6 +286,31 @@ def polynomial_logistic_job(spark: SparkSession, data_dir: str, power: int = 20,
     return L.coefficient_frame(spark, theta, power)
 
 
+def polynomial_fit_to_loss_job(spark: SparkSession, data_dir: str, power: int = 20, lam: float = 1e-4,
+                               out_dir: str | None = None) -> DataFrame:
+    """term, power_x1, power_x2, coefficient, loss of a polynomial model fitted to convergence.
+
+    Newton's method needs tens of passes where gradient descent is still far
+    from the minimum after 20,000.  A very small penalty keeps coefficients
+    finite where the classes can be separated; ``loss`` is without it.  The
+    quarantine, the training accuracy and the decision surface are written too.
+    """
+    raw = points.read_point_lines(spark, table_path(data_dir, "point_lines"))
+    out = out_dir or work_path(spark, "polynomial_fit")
+    points.quarantined_lines(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
+    rows = points.valid_points(raw).cache()
+    theta, _, _ = L.fit_newton_l2(rows, power, lam, max_iter=30)
+    model = spark.createDataFrame([(0, float(theta[0]), [float(v) for v in theta[1:]])],
+                                  "model_id long, intercept double, weights array<double>")
+    fit = polynomial_fit_by_group(rows.withColumn("_all", F.lit(0)), model, power, "_all").select(
+        (F.col("loss_sum") / F.col("n_rows")).alias("loss"),
+        (100.0 * F.col("correct") / F.col("n_rows")).alias("accuracy")).first()
+    spark.createDataFrame([(fit["accuracy"],)], "accuracy double").write.mode("overwrite").parquet(f"{out}/accuracy")
+    _write_surface(spark, rows, theta, power, out)
+    rows.unpersist()
+    return L.coefficient_frame(spark, theta, power).withColumn("loss", F.lit(fit["loss"]))
+
+
 def _l2_history(rows: DataFrame, power: int, alpha: float, iterations: int, lams):
     lams = list(lams)
     return L.fit_many(rows, len(lams), "all", None, alpha, iterations, power=power, lam=np.array(lams))

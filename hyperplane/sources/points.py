@@ -24,7 +24,8 @@ from hyperplane.functions.numeric import is_finite
 from hyperplane.functions.text import WHITESPACE, strip_whitespace
 
 HEADER = "feature1,feature2,label"
-DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Every character has one way to match, so a damaged field of any length is rejected in linear time.
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 REASONS = ["header", "empty", "field_count", "not_a_number", "bad_label"]
 
 

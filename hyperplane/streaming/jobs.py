@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hyperplane.functions.numeric import logistic_prediction, sigmoid
 from hyperplane.operators import onehot
 from hyperplane.operators.scoring import linear_score
-from hyperplane.session import work_path
+from hyperplane.session import read_if_present, table_path, work_path
 from hyperplane.sources import models as M
 from hyperplane.sources import pets, points
 from hyperplane.streaming.tables import VersionedTable
@@ -29,12 +29,17 @@ EMPLOYEE_SCHEMA = ("employee_id bigint, gender string, remarks string, office st
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: str, schema: str,
-                files_per_trigger: int = 1) -> DataFrame:
-    """A stream over the Parquet files of ``table`` in ``data_dir``, with an explicit schema."""
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{table}.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(data_dir))
+                files_per_trigger: int = 16) -> DataFrame:
+    """A stream over the Parquet files of ``table`` in ``data_dir``, with an explicit schema.
+
+    The table is a folder of files, to which more may be added between runs, or
+    a single file; a stream has to read the latter from the folder above.
+    """
+    path = table_path(data_dir, table)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if any(name.endswith(f"/{table}.parquet") for name in spark.read.schema(schema).parquet(path).inputFiles()):
+        return stream.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
+    return stream.parquet(path)
 
 
 def run_to_end(stream: DataFrame, process, checkpoint: str) -> None:
@@ -196,8 +201,13 @@ def stream_one_hot_employees(spark: SparkSession, data_dir: str, folder: str | N
     base = folder or work_path(spark, "stream_one_hot")
     employees = spark.read.parquet(f"{data_dir}/employees.parquet")
     cols = onehot.string_columns(employees)
-    onehot.fit_vocabulary(employees, cols, "employee_id").write.mode("overwrite").parquet(f"{base}/vocabulary")
-    vocab = spark.read.parquet(f"{base}/vocabulary").select(
+    # Fitted by the first run only: positions must agree with rows that are already written.
+    fitted = onehot.fit_vocabulary(employees, cols, "employee_id")
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in fitted.dtypes)
+    stored = read_if_present(spark, f"{base}/vocabulary", schema)
+    if stored is None or stored.isEmpty():
+        fitted.write.mode("append").parquet(f"{base}/vocabulary")
+    vocab = spark.read.schema(schema).parquet(f"{base}/vocabulary").select(
         F.col("source_column").alias("v_column"), F.col("category").alias("v_category"), "position", "feature")
     vocab_side = onehot.small_enough(vocab)
     hot_t = VersionedTable(spark, f"{base}/encoded",

@@ -12,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hyperplane.session import read_if_present
+
+_LOG_SCHEMA = "version int, epoch bigint"
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -20,10 +24,7 @@ class VersionedTable:
         self.schema = schema
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/_log")
-        except Exception:
-            return None
+        return read_if_present(self.spark, f"{self.path}/_log", _LOG_SCHEMA)
 
     def version(self) -> int:
         log = self._log()
@@ -41,13 +42,13 @@ class VersionedTable:
     def committed_epoch(self, epoch: int) -> bool:
         """Whether a micro-batch with this epoch id has already been committed."""
         log = self._log()
-        if log is None or "epoch" not in log.columns:
+        if log is None:
             return False
         return log.filter(log["epoch"] == epoch).limit(1).count() > 0
 
     def commit(self, rows: DataFrame, epoch: int | None = None) -> int:
         v = self.version() + 1
         rows.write.mode("overwrite").parquet(f"{self.path}/v{v:06d}")
-        self.spark.createDataFrame([(v, epoch)], "version int, epoch bigint").write.mode(
+        self.spark.createDataFrame([(v, epoch)], _LOG_SCHEMA).write.mode(
             "append").parquet(f"{self.path}/_log")
         return v
