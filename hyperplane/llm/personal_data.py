@@ -37,7 +37,8 @@ def _passes_luhn(digits: str) -> bool:
 
 def _accepts(kind: str, found: str) -> bool:
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        parts = [part.lstrip("0") or "0" for part in found.split(".")]
+        return all(len(part) <= 3 and int(part) <= 255 for part in parts)
     digits = "".join(_DIGITS.findall(found))
     return 16 <= len(digits) <= 19 and _passes_luhn(digits) if kind == "card" else 8 <= len(digits) <= 15
 
