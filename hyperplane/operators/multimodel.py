@@ -196,64 +196,3 @@ def loss_sums(rows: DataFrame, models: DataFrame, power: int | None = None,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def _fit_kernel(shared, power: int):
-    from hyperplane.functions.polynomial import terms_matrix
-
-    def run(batches):
-        intercepts, weights = shared.value
-        m = len(intercepts)
-        totals: dict = {}
-        for batch in row_chunks(batches):
-            x1 = batch.column(0).to_numpy(zero_copy_only=False).astype(float)
-            x2 = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
-            y = batch.column(2).to_numpy(zero_copy_only=False).astype(float)
-            g = batch.column(3).to_numpy(zero_copy_only=False).astype(np.int64)
-            t = terms_matrix(x1, x2, power)[:, 1:]
-            for grp in np.unique(g):
-                sel = g == grp
-                tg, yg = t[sel], y[sel]
-                loss, correct, n = totals.setdefault(int(grp), [np.zeros(m), np.zeros(m, np.int64), 0])
-                for lo in range(0, m, _MODEL_BLOCK):
-                    hi = min(m, lo + _MODEL_BLOCK)
-                    z = intercepts[None, lo:hi] + tg @ weights[lo:hi].T
-                    loss[lo:hi] += (np.logaddexp(0.0, z) - yg[:, None] * z).sum(axis=0)
-                    h = 1.0 / (1.0 + np.exp(-z))
-                    correct[lo:hi] += np.count_nonzero((h >= 0.5) == (yg[:, None] == 1.0), axis=0)
-                totals[int(grp)][2] = n + int(sel.sum())
-        for grp, (loss, correct, n) in totals.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(m, dtype=np.int64)), pa.array([grp] * m, pa.int64()),
-                 pa.array(loss), pa.array(correct), pa.array(np.full(m, n, dtype=np.int64))],
-                names=["model_index", "grp", "loss_sum", "correct", "n_rows"])
-
-    return run
-
-
-def polynomial_fit_by_group(rows: DataFrame, models: DataFrame, power: int, group_col: str,
-                            model_key: str = "model_id") -> DataFrame:
-    """Loss sum, correct predictions (h >= 0.5) and rows of each polynomial model per group.
-
-    ``rows`` needs x1, x2, label and an integer ``group_col``; every model in
-    ``models`` must have ``power``.  Output: model_key, grp, loss_sum, correct, n_rows.
-    """
-    spark = rows.sparkSession
-    n_models = models.count()
-    if n_models > MAX_MODELS_PER_PASS:
-        raise ValueError(f"{n_models} models exceed {MAX_MODELS_PER_PASS} per pass; split by model_id")
-    local = models.select(model_key, "intercept", "weights").orderBy(model_key).collect()
-    if not local:
-        return spark.createDataFrame([], f"{model_key} long, grp long, loss_sum double, correct long, n_rows long")
-    b = np.array([r["intercept"] for r in local], dtype=float)
-    w = np.array([r["weights"] for r in local], dtype=float).reshape(len(local), -1)
-    shared = spark.sparkContext.broadcast((b, w))
-    data = rows.select(F.col("x1").cast("double"), F.col("x2").cast("double"),
-                       F.col("label").cast("double"), F.col(group_col).cast("long"))
-    summed = data.mapInArrow(_fit_kernel(shared, power),
-                             "model_index long, grp long, loss_sum double, correct long, n_rows long") \
-        .groupBy("model_index", "grp").agg(F.sum("loss_sum").alias("loss_sum"),
-                                          F.sum("correct").alias("correct"), F.sum("n_rows").alias("n_rows"))
-    keys = spark.createDataFrame([(i, r[model_key]) for i, r in enumerate(local)],
-                                 f"model_index long, {model_key} {dict(models.dtypes)[model_key]}")
-    return summed.join(F.broadcast(keys), "model_index").drop("model_index")

@@ -5,7 +5,8 @@ job over the same persisted input: tasks turn their Arrow batches into NumPy
 arrays, score them against the current coefficients of every model being
 trained, and return per-model partial sums (gradient, loss, row count, correct
 predictions).  Only those few numbers per partition travel to the Spark driver,
-which adds them up and applies the update.  The same pass trains many models at
+which adds them up and applies the update; the numbers of many partitions are
+added up on executors first.  The same pass trains many models at
 once - one per clinic, per file, per fold or per penalty weight - so a grouped
 job costs one scan per step regardless of the number of groups.
 
@@ -34,6 +35,8 @@ from hyperplane.functions.batches import row_chunks
 from hyperplane.functions.polynomial import n_terms, terms_matrix
 
 _STATS_SCHEMA = "part long, stats array<double>"
+# Rows of sums that the Spark driver takes, and that one task adds up before.
+ROWS_TO_DRIVER, ROWS_PER_SUM = 256, 64
 
 
 @dataclass
@@ -125,6 +128,24 @@ def _pass_function(theta: np.ndarray, power: int | None, membership: str, width:
     return run
 
 
+def _add_up(batches):
+    """One row with the sum of a task's rows, added in the order of their parts."""
+    rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
+    if rows:
+        total = np.sum([stats for _, stats in sorted(rows)], axis=0)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([total.tolist()], pa.list_(pa.float64()))],
+            names=["part", "stats"])
+
+
+def summed_stats(parts: DataFrame, partitions: int) -> np.ndarray:
+    """The sum of ``stats`` over ``parts``, which has one row for each of so many partitions."""
+    while partitions > ROWS_TO_DRIVER:
+        partitions = -(-partitions // ROWS_PER_SUM)
+        parts = parts.repartition(partitions, "part").mapInArrow(_add_up, _STATS_SCHEMA)
+    return np.sum([row["stats"] for row in sorted(parts.collect(), key=lambda r: r["part"])], axis=0)
+
+
 def prepare(rows: DataFrame, group: str | None = None, features: str | None = None) -> DataFrame:
     """Persist the narrow training input once for all passes.
 
@@ -140,14 +161,15 @@ def prepare(rows: DataFrame, group: str | None = None, features: str | None = No
 
 
 def gradient_pass(data: DataFrame, theta: np.ndarray, power: int | None = None,
-                  membership: str = "all"):
-    """One distributed pass: summed gradient (G, d), loss sum, count and correct per model."""
+                  membership: str = "all", partitions: int | None = None):
+    """One distributed pass: summed gradient (G, d), loss sum, count and correct per model.
+
+    ``partitions`` is the number that ``data`` has, for callers with many passes.
+    """
     n_models, d = theta.shape
     width = d - 1 if "features" in data.columns else None
-    parts = data.mapInArrow(_pass_function(theta, power, membership, width), _STATS_SCHEMA).collect()
-    total = np.zeros(n_models * d + 3 * n_models)
-    for row in sorted(parts, key=lambda r: r["part"]):
-        total += np.asarray(row["stats"], dtype=float)
+    parts = data.mapInArrow(_pass_function(theta, power, membership, width), _STATS_SCHEMA)
+    total = summed_stats(parts, partitions or data.rdd.getNumPartitions())
     grad = total[: n_models * d].reshape(n_models, d)
     rest = total[n_models * d:]
     return grad, rest[:n_models], rest[n_models: 2 * n_models], rest[2 * n_models:]
@@ -182,8 +204,9 @@ def descend(data: DataFrame, theta0: np.ndarray, alpha: float, iterations: int,
     cost_mask = np.ones(d)
     cost_mask[0] = 0.0
     result = DescentResult(theta=theta)
+    partitions = data.rdd.getNumPartitions()
     for step in range(start_step, iterations + 1):
-        grad, loss_sum, n, correct = gradient_pass(data, theta, power, membership)
+        grad, loss_sum, n, correct = gradient_pass(data, theta, power, membership, partitions)
         if np.any(n == 0):
             raise ValueError("a model has no training rows")
         loss = loss_sum / n

@@ -2,6 +2,7 @@
 
 * :func:`fit_logistic` - one model, linear (intercept, w1, w2) or polynomial.
 * :func:`fit_grouped` - one model per group (clinic, file) in the same passes.
+* :func:`fit_each` - one polynomial model for each of any number of groups.
 * :func:`fit_resumable` - writes every step before the next and restarts from
   the last written step, giving the same history as an unbroken run.
 * :func:`fit_newton_l2` - the L2-regularised model to convergence (Newton's
@@ -11,17 +12,20 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyperplane.functions.batches import row_chunks
 from hyperplane.functions.polynomial import exponents, n_terms, terms_matrix
-from hyperplane.plans.descent import DescentResult, StepRecord, descend, prepare
+from hyperplane.plans.descent import DescentResult, StepRecord, descend, prepare, summed_stats
 from hyperplane.session import read_if_present
 
 MAX_GROUPS_PER_PASS = 100_000
+# Rows of a group that one task trains on by itself.
+TASK_ROWS = 1_000_000
 
 
 def fit_logistic(rows: DataFrame, alpha: float = 0.01, iterations: int = 100,
@@ -42,9 +46,8 @@ def fit_logistic(rows: DataFrame, alpha: float = 0.01, iterations: int = 100,
     else:
         d = 3 if power is None else n_terms(power)
     theta = np.zeros((1, d)) if theta0 is None else np.asarray(theta0, dtype=float).reshape(1, d)
-    data = prepare(_spread(rows, partitions), features=features)
+    data = _prepared(rows, partitions, features=features)
     try:
-        data.count()
         return descend(data, theta, alpha, iterations, power=power, lam=lam,
                        penalize_intercept=penalize_intercept, on_step=on_step)
     finally:
@@ -54,8 +57,8 @@ def fit_logistic(rows: DataFrame, alpha: float = 0.01, iterations: int = 100,
 MIN_ROWS_PER_PARTITION = 3000
 
 
-def _spread(rows: DataFrame, partitions: int | None) -> DataFrame:
-    """Partition the training input for the many passes that read it.
+def _prepared(rows: DataFrame, partitions: int | None = None, **columns) -> DataFrame:
+    """The persisted input of a training run, computed once and partitioned for many passes.
 
     Large inputs keep their own partitioning: a fixed partition count would
     make partitions grow with the data, so they are left untouched once they
@@ -64,12 +67,17 @@ def _spread(rows: DataFrame, partitions: int | None) -> DataFrame:
     task's fixed cost outweighs its work below that (one pass over 6,000 rows
     takes ~0.15 s on 2 tasks and ~0.19 s on 8).
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    data = prepare(rows, **columns)
+    n, current = data.count(), data.rdd.getNumPartitions()
     if partitions is None:
-        if rows.rdd.getNumPartitions() >= cores:
-            return rows
-        partitions = min(cores, max(1, -(-rows.count() // MIN_ROWS_PER_PARTITION)))
-    return rows.repartition(max(1, partitions))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        partitions = current if current >= cores else min(cores, max(1, -(-n // MIN_ROWS_PER_PARTITION)))
+    if partitions == current:
+        return data
+    spread = data.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    spread.count()
+    data.unpersist()
+    return spread
 
 
 def fit_many(rows: DataFrame, n_models: int, membership: str, group: str | None,
@@ -77,9 +85,8 @@ def fit_many(rows: DataFrame, n_models: int, membership: str, group: str | None,
              penalize_intercept: bool = True) -> DescentResult:
     """Several models sharing each pass (``all``, ``key`` or ``exclude`` membership)."""
     d = 3 if power is None else n_terms(power)
-    data = prepare(_spread(rows, None), group=group)
+    data = _prepared(rows, group=group)
     try:
-        data.count()
         return descend(data, np.zeros((n_models, d)), alpha, iterations, power=power,
                        membership=membership, lam=lam, penalize_intercept=penalize_intercept)
     finally:
@@ -102,10 +109,9 @@ def fit_grouped(rows: DataFrame, group_col: str, alpha: float = 0.01, iterations
     results = []
     for lo in range(0, len(keys), max_groups):
         chunk = keys[lo: lo + max_groups]
-        index = F.create_map(*[x for i, k in enumerate(chunk) for x in (F.lit(k), F.lit(i))])
-        selected = rows.filter(F.col(group_col).isin(chunk)) if len(chunk) < len(keys) else \
-            rows.filter(F.col(group_col).isNotNull())
-        indexed = selected.withColumn("_gi", index[F.col(group_col)])
+        index = rows.sparkSession.createDataFrame(
+            [(k, i) for i, k in enumerate(chunk)], f"`{group_col}` {dict(rows.dtypes)[group_col]}, _gi long")
+        indexed = rows.join(F.broadcast(index), group_col)
         results.append(fit_many(indexed, len(chunk), "key", "_gi", alpha, iterations, power))
     if len(results) == 1:
         return keys, results[0]
@@ -118,6 +124,37 @@ def fit_grouped(rows: DataFrame, group_col: str, alpha: float = 0.01, iterations
     return keys, DescentResult(theta=np.vstack([r.theta for r in results]), history=history)
 
 
+def fit_each(rows: DataFrame, group_col: str, alpha: float = 0.01, iterations: int = 100, power: int = 2,
+             task_rows: int = TASK_ROWS) -> DataFrame:
+    """group, term, coefficient, accuracy: one polynomial model for each of any number of groups.
+
+    A group of up to ``task_rows`` rows is trained whole inside one task.  Larger
+    ones are few for the size of the input; they share distributed passes.
+    """
+    spark, kind = rows.sparkSession, dict(rows.dtypes)[group_col]
+    schema = f"`{group_col}` {kind}, term int, coefficient double, accuracy double"
+    rows = rows.where(F.col(group_col).isNotNull()).select(group_col, "x1", "x2", "label")
+    large = rows.groupBy(group_col).count().where(F.col("count") > task_rows).select(group_col).persist()
+
+    def train(key, group):
+        t = terms_matrix(group["x1"].to_numpy(float), group["x2"].to_numpy(float), power)
+        y, theta = group["label"].to_numpy(float), np.zeros(t.shape[1])
+        for _ in range(iterations):
+            theta -= alpha * (t.T @ (1.0 / (1.0 + np.exp(-(t @ theta))) - y)) / len(y)
+        right = (1.0 / (1.0 + np.exp(-(t @ theta))) >= 0.5) == (y == 1.0)
+        return pd.DataFrame({group_col: key[0], "term": np.arange(len(theta), dtype="int32"),
+                             "coefficient": theta, "accuracy": 100.0 * right.mean()})
+
+    if large.isEmpty():
+        return rows.groupBy(group_col).applyInPandas(train, schema)
+    small = rows.join(F.broadcast(large), group_col, "left_anti").groupBy(group_col).applyInPandas(train, schema)
+    keys, result = fit_grouped(rows.join(F.broadcast(large), group_col, "left_semi"), group_col, alpha, iterations,
+                               power, max_groups=1000)
+    last = result.history[-1]
+    shared = [(k, t, float(c), float(last.accuracy[i])) for i, k in enumerate(keys) for t, c in enumerate(last.theta[i])]
+    return small.unionByName(spark.createDataFrame(shared, schema))
+
+
 def history_frame(spark: SparkSession, history: list[StepRecord], model: int = 0) -> DataFrame:
     """Linear history: step, intercept, w1, w2, loss."""
     rows = [(h.step, float(h.theta[model, 0]), float(h.theta[model, 1]),
@@ -187,9 +224,8 @@ def fit_resumable(rows: DataFrame, folder: str, alpha: float = 0.01, iterations:
         if stop_after is not None and rec.step >= stop_after and rec.step < iterations:
             raise Stop()
 
-    data = prepare(_spread(rows, None))
+    data = _prepared(rows)
     try:
-        data.count()
         descend(data, theta0[None, :], alpha, iterations, power=power, lam=lam,
                 start_step=start, on_step=record, keep_history=False)
     except Stop:
@@ -239,16 +275,15 @@ def fit_newton_l2(rows: DataFrame, power: int = 15, lam: float = 7.0, tol: float
     Newton system and backtracks on the cost.  Returns (theta, cost, gradient).
     """
     d = n_terms(power)
-    data = prepare(_spread(rows, None))
+    data = _prepared(rows)
+    partitions = data.rdd.getNumPartitions()
     mask = np.ones(d)
     mask[0] = 0.0
 
     def evaluate(theta):
         parts = data.mapInArrow(_newton_function(theta, power),
-                                "part long, stats array<double>").collect()
-        total = np.zeros(d + d * d + 2)
-        for r in sorted(parts, key=lambda r: r["part"]):
-            total += np.asarray(r["stats"], dtype=float)
+                                "part long, stats array<double>")
+        total = summed_stats(parts, partitions)
         n = total[-1]
         g = total[:d] / n + 2.0 * lam * mask * theta / n
         hess = total[d: d + d * d].reshape(d, d) / n + np.diag(2.0 * lam * mask / n)
@@ -256,7 +291,6 @@ def fit_newton_l2(rows: DataFrame, power: int = 15, lam: float = 7.0, tol: float
         return cost, g, hess
 
     try:
-        data.count()
         theta = np.zeros(d)
         cost, g, hess = evaluate(theta)
         for _ in range(max_iter):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hyperplane.functions.numeric import logistic_prediction, sigmoid, sign_error, sign_prediction
 from hyperplane.operators.boundary import boundary_lines, decision_surface
 from hyperplane.operators.features import bounds_values
-from hyperplane.operators.multimodel import error_counts, loss_sums, polynomial_fit_by_group
+from hyperplane.operators.multimodel import error_counts, loss_sums
 from hyperplane.operators.ranking import number_rows
 from hyperplane.operators.scoring import linear_score, polynomial_score
 from hyperplane.plans.descent import gradient_pass, prepare
@@ -264,37 +264,19 @@ def model_l2_cost(spark: SparkSession, data_dir: str, lam: float = 7.0) -> DataF
     ).withColumn("cost", F.col("loss") + F.col("penalty"))
 
 
-def polynomial_model_file_accuracy(spark: SparkSession, data_dir: str, max_files: int = 100_000) -> DataFrame:
-    """model_id, power, file_name, rows, accuracy, loss of every valid polynomial model per point file.
+def polynomial_model_file_accuracy(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
+    """model_id, power, file_name, rows, accuracy, loss of one polynomial model on each point file.
 
-    Spots files whose data set disagrees with the models fitted elsewhere.
-    Files are numbered (their count is checked before the numbering is
-    shipped with the scan) and all models of one power are scored per scan.
+    Spots files whose data set disagrees with a model that was fitted elsewhere.
     """
-    rows = _points(spark, data_dir)
-    files = [r[0] for r in rows.select("file_name").distinct().orderBy("file_name").collect()]
-    if len(files) > max_files:
-        raise ValueError(f"{len(files)} files exceed {max_files}")
-    numbering = spark.createDataFrame(list(enumerate(files)), "grp long, file_name string")
-    index = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i))])
-    rows = rows.withColumn("_file", index[F.col("file_name")]).cache()
-    models = M.valid_polynomial_models(_models(spark, data_dir)).select(
-        "model_id", "power", "intercept", "weights").cache()
-    parts = []
-    for (p,) in models.select("power").distinct().orderBy("power").collect():
-        chosen = models.filter(F.col("power") == p)
-        fit = polynomial_fit_by_group(rows, chosen, int(p), "_file")
-        parts.append(fit.withColumn("power", F.lit(int(p))))
-    if not parts:
-        return spark.createDataFrame([], "model_id bigint, power int, file_name string, rows bigint, "
-                                         "accuracy double, loss double")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.join(F.broadcast(numbering), "grp").select(
-        "model_id", "power", "file_name", F.col("n_rows").alias("rows"),
-        (F.lit(100.0) * F.col("correct") / F.col("n_rows")).alias("accuracy"),
-        (F.col("loss_sum") / F.col("n_rows")).alias("loss"))
+    model = _polynomial(spark, data_dir, model_id)
+    scored = _points(spark, data_dir).select("file_name", "label", polynomial_score(model).alias("z"))
+    hit = (logistic_prediction(F.col("z")) == F.col("label")).cast("long")
+    loss = F.greatest("z", F.lit(0.0)) + F.log1p(F.exp(-F.abs("z"))) - F.col("label") * F.col("z")
+    return scored.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"), (100.0 * F.avg(hit)).alias("accuracy"), F.avg(loss).alias("loss")
+    ).select(F.lit(model.model_id).cast("long").alias("model_id"), F.lit(model.power).alias("power"),
+             "file_name", "rows", "accuracy", "loss")
 
 
 def model_boundary_lines(spark: SparkSession, data_dir: str, points_per_line: int = 50) -> DataFrame:

@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyperplane.functions.numeric import logistic_prediction, sign_error, sign_prediction
-from hyperplane.functions.polynomial import exponents
 from hyperplane.operators.boundary import boundary_lines, decision_surface
 from hyperplane.operators.features import bounds_values
-from hyperplane.operators.multimodel import polynomial_fit_by_group
 from hyperplane.operators.ranking import assign_folds, holdout_split as mark_holdout
 from hyperplane.operators.scoring import theta_score
 from hyperplane.plans import logistic as L
+from hyperplane.plans.descent import gradient_pass, prepare
 from hyperplane.plans.perceptron import fit_perceptron, history_frame as perceptron_frame
 from hyperplane.plans.random_search import cross_validate, fit_random_linear
 from hyperplane.session import table_path, work_path
@@ -300,15 +299,13 @@ def polynomial_fit_to_loss_job(spark: SparkSession, data_dir: str, power: int =
     points.quarantined_lines(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
     rows = points.valid_points(raw).cache()
     theta, _, _ = L.fit_newton_l2(rows, power, lam, max_iter=30)
-    model = spark.createDataFrame([(0, float(theta[0]), [float(v) for v in theta[1:]])],
-                                  "model_id long, intercept double, weights array<double>")
-    fit = polynomial_fit_by_group(rows.withColumn("_all", F.lit(0)), model, power, "_all").select(
-        (F.col("loss_sum") / F.col("n_rows")).alias("loss"),
-        (100.0 * F.col("correct") / F.col("n_rows")).alias("accuracy")).first()
-    spark.createDataFrame([(fit["accuracy"],)], "accuracy double").write.mode("overwrite").parquet(f"{out}/accuracy")
+    data = prepare(rows)
+    _, loss, n, correct = gradient_pass(data, theta[None, :], power)
+    data.unpersist()
+    spark.createDataFrame([(float(100.0 * correct[0] / n[0]),)], "accuracy double").write.mode("overwrite").parquet(f"{out}/accuracy")
     _write_surface(spark, rows, theta, power, out)
     rows.unpersist()
-    return L.coefficient_frame(spark, theta, power).withColumn("loss", F.lit(fit["loss"]))
+    return L.coefficient_frame(spark, theta, power).withColumn("loss", F.lit(float(loss[0] / n[0])))
 
 
 def _l2_history(rows: DataFrame, power: int, alpha: float, iterations: int, lams):
@@ -360,11 +357,7 @@ def converged_l2_logistic(spark: SparkSession, data_dir: str, power: int = 15, l
 def per_file_polynomial_models(spark: SparkSession, data_dir: str, power: int = 2, alpha: float = 0.01,
                                iterations: int = 100) -> DataFrame:
     """file_name, term, coefficient, accuracy: one power-2 model per point file."""
-    keys, result = L.fit_grouped(_points(spark, data_dir), "file_name", alpha, iterations, power=power)
-    last = result.history[-1]
-    rows = [(k, t, float(last.theta[i, t]), float(last.accuracy[i]))
-            for i, k in enumerate(keys) for t in range(len(exponents(power)))]
-    return spark.createDataFrame(rows, "file_name string, term int, coefficient double, accuracy double")
+    return L.fit_each(_points(spark, data_dir), "file_name", alpha, iterations, power)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -63,10 +63,8 @@ def stream_ingest_point_lines(spark: SparkSession, data_dir: str, folder: str |
         keys = ["file_name", "line_no"]
         new_valid = points.valid_points(batch)
         new_bad = points.quarantined_lines(batch)
-        valid_t.commit(valid_t.read().unionByName(
-            new_valid.join(valid_t.read().select(*keys), keys, "left_anti")))
-        bad_t.commit(bad_t.read().unionByName(
-            new_bad.join(bad_t.read().select(*keys), keys, "left_anti")))
+        valid_t.append(new_valid.join(valid_t.read().select(*keys), keys, "left_anti"))
+        bad_t.append(new_bad.join(bad_t.read().select(*keys), keys, "left_anti"))
         batch.unpersist()
 
     run_to_end(read_stream(spark, data_dir, "point_lines", POINT_SCHEMA), process, f"{base}/_checkpoint")
@@ -223,9 +221,9 @@ def stream_one_hot_employees(spark: SparkSession, data_dir: str, folder: str | N
         good = joined.join(bad_ids, "employee_id", "left_anti").select(
             "employee_id", "source_column", "category", "feature", F.col("position").cast("int"))
         done = hot_t.read().select("employee_id").distinct()
-        hot_t.commit(hot_t.read().unionByName(good.join(done, "employee_id", "left_anti")))
+        hot_t.append(good.join(done, "employee_id", "left_anti"))
         bad_done = bad_t.read().select("employee_id").distinct()
-        bad_t.commit(bad_t.read().unionByName(unknown.join(bad_done, "employee_id", "left_anti")))
+        bad_t.append(unknown.join(bad_done, "employee_id", "left_anti"))
         joined.unpersist()
 
     run_to_end(read_stream(spark, data_dir, "employees", EMPLOYEE_SCHEMA), process, f"{base}/_checkpoint")

@@ -1,10 +1,11 @@
-"""A table kept as immutable versioned snapshots, committed once per micro-batch.
+"""A table kept as immutable versioned files, committed once per micro-batch.
 
 Streaming sinks here are written with ``foreachBatch``.  A micro-batch can be
 replayed after a failure, so each batch's merge is idempotent: applying the
-same batch twice leaves the same rows.  Each commit writes a new snapshot
-folder and then appends its number to a small log table; readers use the
-highest logged version, so a half-written snapshot is never read.
+same batch twice leaves the same rows.  Each commit writes a new folder, either
+a whole snapshot or rows to add to the last version, and then appends its number
+to a small log table; readers use the highest logged version, so a half-written
+folder is never read.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from hyperplane.session import read_if_present
 
-_LOG_SCHEMA = "version int, epoch bigint"
+# ``first`` is the oldest folder that a version consists of; without it, the version is one folder.
+_LOG_SCHEMA = "version int, epoch bigint, first int"
 
 
 class VersionedTable:
@@ -26,18 +28,20 @@ class VersionedTable:
     def _log(self) -> DataFrame | None:
         return read_if_present(self.spark, f"{self.path}/_log", _LOG_SCHEMA)
 
-    def version(self) -> int:
+    def _folders(self) -> range:
+        """The numbers of the folders that the last version consists of."""
         log = self._log()
-        if log is None:
-            return 0
-        last = log.agg(F.max("version")).collect()[0][0]
-        return int(last or 0)
+        last = log and log.agg(F.max(F.struct("version", F.coalesce("first", "version").alias("first")))).first()[0]
+        return range(last["first"], last["version"] + 1) if last else range(1, 1)
+
+    def version(self) -> int:
+        return self._folders().stop - 1
 
     def read(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
+        folders = self._folders()
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v{v:06d}")
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/v{v:06d}" for v in folders))
 
     def committed_epoch(self, epoch: int) -> bool:
         """Whether a micro-batch with this epoch id has already been committed."""
@@ -47,8 +51,16 @@ class VersionedTable:
         return log.filter(log["epoch"] == epoch).limit(1).count() > 0
 
     def commit(self, rows: DataFrame, epoch: int | None = None) -> int:
+        """Make ``rows`` the whole table."""
+        return self._write(rows, epoch, None)
+
+    def append(self, rows: DataFrame, epoch: int | None = None) -> int:
+        """Add ``rows`` to the table; nothing older is written again."""
+        return self._write(rows, epoch, self._folders().start)
+
+    def _write(self, rows: DataFrame, epoch: int | None, first: int | None) -> int:
         v = self.version() + 1
         rows.write.mode("overwrite").parquet(f"{self.path}/v{v:06d}")
-        self.spark.createDataFrame([(v, epoch)], _LOG_SCHEMA).write.mode(
+        self.spark.createDataFrame([(v, epoch, first or v)], _LOG_SCHEMA).write.mode(
             "append").parquet(f"{self.path}/_log")
         return v

@@ -246,19 +246,36 @@ def test_polynomial_model_file_accuracy(spark, small_dir, point_arrays):
     files, x, y = point_arrays
     files = np.array(files)
     models = duck(small_dir).execute(f"WITH {VALID_MODELS_CTES} SELECT model_id, power, intercept, weights "
-                                     "FROM polynomial_models").fetchall()
-    got = {(r["model_id"], r["file_name"]): r for r in MJ.polynomial_model_file_accuracy(spark, small_dir).collect()}
-    assert len(got) == len(models) * len(set(files))
-    for mid, power, b, w in models[:4]:
-        for f in sorted(set(files)):
+                                     "FROM polynomial_models ORDER BY model_id LIMIT 3").fetchall()
+    for mid, power, b, w in models:
+        got = {r["file_name"]: r for r in MJ.polynomial_model_file_accuracy(spark, small_dir, mid).collect()}
+        assert set(got) == set(files)
+        for f in got:
             sel = files == f
             t = terms_matrix(x[sel, 0], x[sel, 1], power)
             z = t @ np.r_[b, w]
             h = 1 / (1 + np.exp(-z))
-            r = got[(mid, f)]
-            assert r["rows"] == sel.sum()
-            assert r["accuracy"] == pytest.approx(100.0 * np.mean((h >= 0.5) == (y[sel] == 1)))
-            assert r["loss"] == pytest.approx(np.mean(np.logaddexp(0, z) - y[sel] * z), rel=1e-9)
+            assert (got[f]["model_id"], got[f]["power"], got[f]["rows"]) == (mid, power, sel.sum())
+            assert got[f]["accuracy"] == pytest.approx(100.0 * np.mean((h >= 0.5) == (y[sel] == 1)))
+            assert got[f]["loss"] == pytest.approx(np.mean(np.logaddexp(0, z) - y[sel] * z), rel=1e-9)
+
+
+def test_accuracies_of_held_out_rows(spark, small_dir, pet_arrays):
+    ids, x, y, _ = pet_arrays
+    t = with_intercept(x)
+
+    def accuracy(train, rows):
+        theta = descent(t[train], y[train], 0.01, 100)[-1]
+        return 100.0 * np.mean((t[rows] @ theta >= 0) == (y[rows] == 1))
+
+    test = {r["id"]: r["is_test"] for r in T.holdout_split(spark, small_dir).collect()}
+    test = np.array([test[i] for i in ids])
+    got = {r["split"]: r["accuracy"] for r in T.train_test_logistic_accuracy(spark, small_dir).collect()}
+    assert got == pytest.approx({"test": accuracy(~test, test), "train": accuracy(~test, ~test)})
+    fold = {r["id"]: r["fold"] for r in T.stratified_folds(spark, small_dir).collect()}
+    fold = np.array([fold[i] for i in ids])
+    got = {r["fold"]: r["accuracy"] for r in T.kfold_logistic_accuracy(spark, small_dir).collect()}
+    assert got == pytest.approx({f: accuracy(fold != f, fold == f) for f in range(5)})
 
 
 def _line_points(b, w1, w2, bounds, points=50):

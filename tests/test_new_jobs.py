@@ -8,7 +8,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from hyperplane.functions.polynomial import terms_matrix
+from hyperplane.plans import descent
 from hyperplane.plans import employee_jobs as E
+from hyperplane.plans import logistic as L
 from hyperplane.plans import pet_jobs as P
 from hyperplane.plans import point_jobs as PT
 from hyperplane.plans import training_jobs as T
@@ -73,3 +75,27 @@ def test_polynomial_fit_beats_long_descent(spark, small_dir):
     for _ in range(5000):
         theta -= 0.6 * terms.T @ (1 / (1 + np.exp(-terms @ theta)) - y) / len(y)
     assert abs(got.loss[0] - loss(got.coefficient.to_numpy())) < 1e-9 and got.loss[0] <= loss(theta) * (1 + 1e-6)
+
+
+def test_thousands_of_groups_with_large_ones_in_shared_passes(spark):
+    rows = spark.range(12_000).selectExpr(
+        "IF(id < 3000, 'large', concat('f', id % 3000)) AS file", "sin(id) AS x1", "cos(id * 3) AS x2",
+        "int(sin(id) > 0.1) AS label").persist()
+    apart = L.fit_each(rows, "file", 0.1, 3, task_rows=1000).toPandas()
+    whole = L.fit_each(rows, "file", 0.1, 3).toPandas()
+    assert len(apart) == len(whole) == 3001 * 6
+    both = apart.merge(whole, on=["file", "term"])
+    np.testing.assert_allclose(both.coefficient_x, both.coefficient_y, atol=1e-12)
+    np.testing.assert_allclose(both.accuracy_x, both.accuracy_y)
+    rows.unpersist()
+
+
+def test_sums_of_many_partitions_are_added_on_executors(spark, monkeypatch):
+    rows = spark.range(0, 900, 1, 30).selectExpr("sin(id) AS x1", "cos(id) AS x2", "id % 2 AS label")
+    data = descent.prepare(rows)
+    want = descent.gradient_pass(data, np.ones((1, 3)))
+    monkeypatch.setattr(descent, "ROWS_TO_DRIVER", 3)
+    monkeypatch.setattr(descent, "ROWS_PER_SUM", 4)
+    for a, b in zip(descent.gradient_pass(data, np.ones((1, 3))), want):
+        np.testing.assert_allclose(a, b, rtol=1e-12)
+    data.unpersist()
