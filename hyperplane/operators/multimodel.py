@@ -3,23 +3,26 @@
 Scoring every stored (or candidate) model on every row is inherent to these
 reports: the work is rows x models.  Rather than a cross join, which would
 materialise every (row, model) pair, the models' coefficients are broadcast
-(their number is checked first) and each task scores its Arrow batches against
-all models with NumPy, keeping only per-model counters.  A task emits one row
-per (group, model); Spark then sums those partial counts.  When there are more
-models than one broadcast may hold, they are processed in chunks, each its own
-scan.
+and each task scores its Arrow batches against all models with NumPy, keeping
+only per-model counters.  A task emits one row per (group, model); Spark then
+sums those partial counts.  Coefficients beyond ``MODEL_BYTES_PER_PASS`` take
+further passes over the rows, which are then computed once and stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hyperplane.functions.batches import row_chunks
+from hyperplane.operators.ranking import number_rows
 
-MAX_MODELS_PER_PASS = 250_000
+# Coefficients that one pass brings to the Spark driver and broadcasts.
+MODEL_BYTES_PER_PASS = 8 << 20
 _MODEL_BLOCK = 256
 
 _OUT_SCHEMA = "model_index long, grp long, errors long, n_rows long"
@@ -74,6 +77,26 @@ def _counter(shared, grouped: bool):
     return count
 
 
+def _score_in_passes(data: DataFrame, models: DataFrame, model_key: str, width: int,
+                     kernel: Callable, schema: str) -> tuple[DataFrame, DataFrame]:
+    """The models' keys by model_index, and the kernel's partial results for every model."""
+    numbered = number_rows(models.select(model_key, "intercept", "weights"), [model_key], name="model_index")
+    n_models = numbered.count()
+    step = max(1, MODEL_BYTES_PER_PASS // (8 * (width + 1)))
+    if n_models > step:
+        data = data.checkpoint()
+    partial = None
+    for start in range(0, max(1, n_models), step):
+        chunk = numbered.filter(F.col("model_index").between(start, start + step - 1)).orderBy(
+            "model_index").select("intercept", "weights").collect()
+        b = np.array([r["intercept"] for r in chunk], dtype=float)
+        w = np.array([r["weights"] for r in chunk], dtype=float).reshape(len(chunk), width)
+        found = data.mapInArrow(kernel(data.sparkSession.sparkContext.broadcast((b, w))), schema).withColumn(
+            "model_index", F.col("model_index") + F.lit(start))
+        partial = found if partial is None else partial.unionByName(found)
+    return numbered.select("model_index", model_key), partial
+
+
 def error_counts(rows: DataFrame, models: DataFrame, group_col: str | None = None,
                  model_key: str = "model_id") -> DataFrame:
     """Sign-rule errors of each model: ``model_key``, [grp,] errors, n_rows.
@@ -84,51 +107,18 @@ def error_counts(rows: DataFrame, models: DataFrame, group_col: str | None = Non
     null is a group of its own) and only groups that occur are reported.
     Without it, every model is reported, with zero counts when there are no rows.
     """
-    spark = rows.sparkSession
-    n_models = models.count()
-    chunks = max(1, -(-n_models // MAX_MODELS_PER_PASS))
-    keyed = models.select(
-        F.col(model_key).alias("_key"), "intercept", "weights",
-        F.pmod(F.hash(F.col(model_key)), F.lit(chunks)).alias("_chunk"),
-    )
     cols = [F.col("x1").cast("double"), F.col("x2").cast("double"), F.col("label").cast("int")]
     if group_col:
         cols.append(F.col(group_col).cast("long"))
-    data = rows.select(*cols)
-    parts = []
-    for chunk in range(chunks):
-        local = keyed.filter(F.col("_chunk") == chunk).orderBy("_key").collect()
-        if not local:
-            continue
-        if len(local) > 2 * MAX_MODELS_PER_PASS:
-            raise RuntimeError("model chunk larger than the broadcast limit")
-        keys = [r["_key"] for r in local]
-        b = np.array([r["intercept"] for r in local], dtype=float)
-        w = np.array([r["weights"] for r in local], dtype=float).reshape(len(local), 2)
-        shared = spark.sparkContext.broadcast((b, w))
-        counted = data.mapInArrow(_counter(shared, bool(group_col)), _OUT_SCHEMA)
-        summed = counted.groupBy("model_index", "grp").agg(
-            F.sum("errors").alias("errors"), F.sum("n_rows").alias("n_rows"))
-        key_table = spark.createDataFrame(
-            [(i, k) for i, k in enumerate(keys)],
-            f"model_index long, {model_key} {dict(models.dtypes)[model_key]}")
-        if group_col:
-            joined = summed.join(F.broadcast(key_table), "model_index")
-        else:
-            joined = key_table.join(summed, "model_index", "left").select(
-                "model_index", model_key, F.lit(0).cast("long").alias("grp"),
-                F.coalesce("errors", F.lit(0)).cast("long").alias("errors"),
-                F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
-        parts.append(joined.drop("model_index"))
-    if not parts:
-        schema = f"{model_key} long, grp long, errors long, n_rows long"
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    if not group_col:
-        out = out.drop("grp")
-    return out
+    keys, counted = _score_in_passes(rows.select(*cols), models, model_key, 2,
+                                     lambda shared: _counter(shared, bool(group_col)), _OUT_SCHEMA)
+    summed = counted.groupBy("model_index", "grp").agg(
+        F.sum("errors").alias("errors"), F.sum("n_rows").alias("n_rows"))
+    if group_col:
+        return keys.join(summed, "model_index").select(model_key, "grp", "errors", "n_rows")
+    return keys.join(summed, "model_index", "left").select(
+        model_key, F.coalesce("errors", F.lit(0)).cast("long").alias("errors"),
+        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
 
 
 def _loss_kernel(shared, power: int | None):
@@ -164,35 +154,13 @@ def loss_sums(rows: DataFrame, models: DataFrame, power: int | None = None,
     All models must share ``power`` (None for linear models with two weights);
     polynomial weights pair with the non-constant terms in the library order.
     """
-    spark = rows.sparkSession
-    n_models = models.count()
-    chunks = max(1, -(-n_models // MAX_MODELS_PER_PASS))
-    keyed = models.select(F.col(model_key).alias("_key"), "intercept", "weights",
-                          F.pmod(F.hash(F.col(model_key)), F.lit(chunks)).alias("_chunk"))
+    width = 2 if power is None else (power + 1) * (power + 2) // 2 - 1
     data = rows.select(F.col("x1").cast("double"), F.col("x2").cast("double"),
                        F.col("label").cast("double"))
-    parts = []
-    for chunk in range(chunks):
-        local = keyed.filter(F.col("_chunk") == chunk).orderBy("_key").collect()
-        if not local:
-            continue
-        keys = [r["_key"] for r in local]
-        b = np.array([r["intercept"] for r in local], dtype=float)
-        w = np.array([r["weights"] for r in local], dtype=float).reshape(len(local), -1)
-        shared = spark.sparkContext.broadcast((b, w))
-        summed = data.mapInArrow(_loss_kernel(shared, power),
-                                 "model_index long, loss_sum double, n_rows long") \
-            .groupBy("model_index").agg(F.sum("loss_sum").alias("loss_sum"),
-                                        F.sum("n_rows").alias("n_rows"))
-        key_table = spark.createDataFrame(
-            [(i, k) for i, k in enumerate(keys)],
-            f"model_index long, {model_key} {dict(models.dtypes)[model_key]}")
-        parts.append(key_table.join(summed, "model_index", "left").select(
-            model_key, F.coalesce("loss_sum", F.lit(0.0)).alias("loss_sum"),
-            F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
-    if not parts:
-        return spark.createDataFrame([], f"{model_key} long, loss_sum double, n_rows long")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keys, partial = _score_in_passes(data, models, model_key, width, lambda shared: _loss_kernel(shared, power),
+                                     "model_index long, loss_sum double, n_rows long")
+    summed = partial.groupBy("model_index").agg(F.sum("loss_sum").alias("loss_sum"),
+                                                F.sum("n_rows").alias("n_rows"))
+    return keys.join(summed, "model_index", "left").select(
+        model_key, F.coalesce("loss_sum", F.lit(0.0)).alias("loss_sum"),
+        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))

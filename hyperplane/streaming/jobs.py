@@ -2,9 +2,9 @@
 
 Each job runs its stream with ``trigger(availableNow=True)`` and a checkpoint
 location below the shared checkpoint folder, so a stopped job restarted with
-the same folders continues where it left off.  Per-batch merges are idempotent
-(keyed upserts and anti-joins), so a replayed batch changes nothing.  Each job
-returns its final sink table as a DataFrame.
+the same folders continues where it left off.  A replayed batch changes nothing:
+sinks skip a batch that they hold already, by its number or by its keys.  Each
+job returns its final result as a DataFrame.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hyperplane.functions.numeric import logistic_prediction, sigmoid
 from hyperplane.operators import onehot
+from hyperplane.operators.multimodel import error_counts
 from hyperplane.operators.scoring import linear_score
 from hyperplane.session import read_if_present, table_path, work_path
 from hyperplane.sources import models as M
@@ -73,33 +74,42 @@ def stream_ingest_point_lines(spark: SparkSession, data_dir: str, folder: str |
 
 # ---------------------------------------------------------------- pet measurements
 
-_CURRENT_SCHEMA = ("measure_id bigint, loaded_at timestamp, clinic_id bigint, species_code int, "
-                   "x1 double, x2 double")
+_DELIVERED_SCHEMA = ("measure_id bigint, loaded_at timestamp, clinic_id bigint, species_code int, "
+                     "x1 double, x2 double, epoch bigint")
 
 
-def _merge_current(table: VersionedTable, batch: DataFrame) -> DataFrame:
-    """Upsert the batch's rows into the current-measurement table (latest loaded_at wins)."""
-    coded = batch.select("measure_id", "loaded_at", "clinic_id",
-                         pets.species_code(F.col("species")).alias("species_code"),
-                         F.col("whisker_length").alias("x1"), F.col("ear_flappiness_index").alias("x2"))
-    both = table.read().unionByName(coded)
+def _current(delivered: DataFrame) -> DataFrame:
+    """The row with the latest loaded_at of each measurement."""
     # Every column is fixed-width, so this stays a hash aggregate (no sort of the state).
-    merged = both.groupBy("measure_id").agg(
-        F.max("loaded_at").alias("loaded_at"),
+    return delivered.groupBy("measure_id").agg(
         *[F.max_by(c, "loaded_at").alias(c) for c in ["clinic_id", "species_code", "x1", "x2"]])
-    table.commit(merged)
-    return table.read()
 
 
-def _pet_stream_job(spark: SparkSession, data_dir: str, name: str, after_merge, folder: str | None):
-    base = folder or work_path(spark, name)
-    current = VersionedTable(spark, f"{base}/current", _CURRENT_SCHEMA)
+def _store_deliveries(spark: SparkSession, data_dir: str, base: str, on_change=None) -> VersionedTable:
+    """Add the stream's measurements to a table below ``base``, each micro-batch once.
+
+    After each batch, ``on_change(before, after, epoch)`` gets the current rows
+    of the measurements in that batch, without and with it.  A replayed batch
+    gets the same two tables again.
+    """
+    delivered = VersionedTable(spark, f"{base}/delivered", _DELIVERED_SCHEMA)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        after_merge(_merge_current(current, batch))
+        if not delivered.committed_epoch(epoch):
+            delivered.append(batch.select(
+                "measure_id", "loaded_at", "clinic_id", pets.species_code(F.col("species")).alias("species_code"),
+                F.col("whisker_length").alias("x1"), F.col("ear_flappiness_index").alias("x2"),
+                F.lit(epoch).cast("long").alias("epoch")), epoch)
+        if on_change:
+            stored = delivered.read()
+            fresh = stored.filter(F.col("epoch") == epoch)
+            earlier = stored.filter(F.col("epoch") < epoch).join(fresh.select("measure_id"), "measure_id", "left_semi")
+            earlier = earlier.persist()
+            on_change(_current(earlier), _current(earlier.unionByName(fresh)), epoch)
+            earlier.unpersist()
 
     run_to_end(read_stream(spark, data_dir, "pet_measurements", PET_SCHEMA), process, f"{base}/_checkpoint")
-    return base
+    return delivered
 
 
 def stream_score_measurements(spark: SparkSession, data_dir: str, model_id: int | None = None,
@@ -107,47 +117,56 @@ def stream_score_measurements(spark: SparkSession, data_dir: str, model_id: int
     """measure_id, probability, prediction for each measurement's latest row with finite features."""
     models = M.read_models(spark, f"{data_dir}/models.parquet")
     model = M.fetch_model(models, model_id if model_id is not None else M.first_valid_model_id(models))
-    base = folder or work_path(spark, "stream_scores")
-    out = VersionedTable(spark, f"{base}/predictions", "measure_id bigint, probability double, prediction int")
-
-    def after(current: DataFrame) -> None:
-        scored = pets.scorable_rows(current).select(
-            "measure_id", sigmoid(linear_score(model)).alias("probability"),
-            logistic_prediction(linear_score(model)).alias("prediction"))
-        out.commit(scored)
-
-    _pet_stream_job(spark, data_dir, "stream_scores_state", after, f"{base}/state")
-    return out.read()
+    delivered = _store_deliveries(spark, data_dir, folder or work_path(spark, "stream_scores"))
+    return pets.scorable_rows(_current(delivered.read())).select(
+        "measure_id", sigmoid(linear_score(model)).alias("probability"),
+        logistic_prediction(linear_score(model)).alias("prediction"))
 
 
 def stream_label_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """clinic_id, label, rows over current measurements (label null unless dog or cat)."""
+    """clinic_id, label, rows over current measurements (label null unless dog or cat).
+
+    Each micro-batch adds its changes to the counts: plus one for a new row,
+    minus one for the row that it replaces.
+    """
     base = folder or work_path(spark, "stream_label_counts")
-    out = VersionedTable(spark, f"{base}/counts", "clinic_id bigint, label int, rows bigint")
+    changes = VersionedTable(spark, f"{base}/changes", "clinic_id bigint, label int, rows bigint")
+    label = F.when(F.col("species_code").isin(0, 1), F.col("species_code")).alias("label")
 
-    def after(current: DataFrame) -> None:
-        label = F.when(F.col("species_code").isin(0, 1), F.col("species_code"))
-        out.commit(current.groupBy("clinic_id", label.alias("label")).agg(F.count(F.lit(1)).alias("rows")))
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("clinic_id", "label").agg(F.sum("rows").alias("rows")).filter("rows <> 0")
 
-    _pet_stream_job(spark, data_dir, "stream_label_state", after, f"{base}/state")
-    return out.read()
+    def add(before: DataFrame, after: DataFrame, epoch: int) -> None:
+        if not changes.committed_epoch(epoch):
+            changes.append(summed(after.select("clinic_id", label, F.lit(1).alias("rows")).unionByName(
+                before.select("clinic_id", label, F.lit(-1).alias("rows")))), epoch)
+
+    _store_deliveries(spark, data_dir, f"{base}/state", add)
+    return summed(changes.read())
 
 
 def stream_error_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """model_id, errors, n_rows of every valid random-search model over current usable rows."""
-    from hyperplane.operators.multimodel import error_counts
+    """model_id, errors, n_rows of every valid random-search model over current usable rows.
 
+    Each micro-batch scores only its own rows and those that they replace.
+    """
     models = M.valid_linear_models(M.read_models(spark, f"{data_dir}/models.parquet")).filter(
-        F.col("family") == "random_search").select("model_id", "intercept", "weights").cache()
+        F.col("family") == "random_search").select("model_id", "intercept", "weights").dropDuplicates(["model_id"])
     base = folder or work_path(spark, "stream_error_counts")
-    out = VersionedTable(spark, f"{base}/counts", "model_id bigint, errors bigint, n_rows bigint")
+    changes = VersionedTable(spark, f"{base}/changes", "model_id bigint, errors bigint, n_rows bigint")
 
-    def after(current: DataFrame) -> None:
-        out.commit(error_counts(pets.usable_rows(current.withColumn("measured_at", F.lit(None))), models)
-                   .select("model_id", "errors", "n_rows"))
+    def usable(rows: DataFrame, sign: int) -> DataFrame:
+        return pets.usable_rows(rows.withColumn("measured_at", F.lit(None))).withColumn("sign", F.lit(sign))
 
-    _pet_stream_job(spark, data_dir, "stream_error_state", after, f"{base}/state")
-    return out.read()
+    def add(before: DataFrame, after: DataFrame, epoch: int) -> None:
+        if not changes.committed_epoch(epoch):
+            counts = error_counts(usable(after, 1).unionByName(usable(before, -1)), models, group_col="sign")
+            changes.append(counts.groupBy("model_id").agg(
+                *[F.sum(F.col("grp") * F.col(c)).alias(c) for c in ["errors", "n_rows"]]), epoch)
+
+    _store_deliveries(spark, data_dir, f"{base}/state", add)
+    totals = changes.read().groupBy("model_id").agg(*[F.sum(c).alias(c) for c in ["errors", "n_rows"]])
+    return models.select("model_id").join(totals, "model_id", "left").fillna(0, ["errors", "n_rows"])
 
 
 def stream_daily_clinic_counts(spark: SparkSession, data_dir: str, lateness: str = "31 days",

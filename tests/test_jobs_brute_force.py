@@ -14,6 +14,8 @@ from hyperplane.plans import model_jobs as MJ
 from hyperplane.plans import pet_jobs as P
 from hyperplane.plans import point_jobs as PT
 from hyperplane.plans import training_jobs as T
+from hyperplane.plans.perceptron import fit_perceptron
+from hyperplane.plans.random_search import candidate_models
 from hyperplane.sources.models import VALID_MODELS_CTES
 from hyperplane.sources.pets import PET_ROWS_CTES
 from hyperplane.sources.points import POINT_ROWS_CTES
@@ -278,6 +280,27 @@ def test_accuracies_of_held_out_rows(spark, small_dir, pet_arrays):
     assert got == pytest.approx({f: accuracy(fold != f, fold == f) for f in range(5)})
 
 
+def test_classifier_errors_on_held_out_rows(spark, small_dir, pet_arrays):
+    ids, x, y, _ = pet_arrays
+    t = with_intercept(x)
+    split = T.holdout_split(spark, small_dir)
+    test = {r["id"]: r["is_test"] for r in split.collect()}
+    test = np.array([test[i] for i in ids])
+
+    def errors(theta, rows):
+        return int(((t[rows] @ theta > 0) != (y[rows] == 1)).sum())
+
+    drawn = candidate_models(spark, 100, 42, "compare").orderBy("model_id").collect()
+    search = min((np.r_[c["intercept"], c["weights"]] for c in drawn), key=lambda theta: errors(theta, ~test))
+    got = {r["method"]: r["errors"] for r in T.compare_classifiers(spark, small_dir).collect()}
+    assert got["random_search"] == errors(search, test)
+    assert got["logistic"] == errors(descent(t[~test], y[~test], 0.01, 100)[-1], test)
+    *_, b, w1, w2 = fit_perceptron(P.assemble_pet_features(spark, small_dir).select(
+        "id", F.col("features")[0].alias("x1"), F.col("features")[1].alias("x2"), "label").join(
+        split.filter("not is_test").select("id"), "id"), 10)[-1]
+    assert got["perceptron"] == errors(np.array([b, w1, w2]), test)
+
+
 def _line_points(b, w1, w2, bounds, points=50):
     (lo1, hi1), (lo2, hi2) = bounds
     g1 = np.r_[lo1 + np.arange(points - 1) * ((hi1 - lo1) / (points - 1)), hi1]

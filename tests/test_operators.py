@@ -13,11 +13,13 @@ from hyperplane.functions.polynomial import terms_expr, terms_matrix
 from hyperplane.operators import onehot
 from hyperplane.operators.boundary import boundary_lines, decision_surface
 from hyperplane.operators.features import clip_columns, union_classes
+from hyperplane.operators import multimodel
 from hyperplane.operators.multimodel import error_counts, loss_sums
 from hyperplane.operators.ranking import assign_folds, holdout_split, number_rows
 from hyperplane.sources import pets, points
 from hyperplane.sources.csv import read_labeled_csv, write_labeled_csv
 from hyperplane.sources.models import LinearModel, validate_models
+from tests.conftest import assert_same_rows, spark_rows
 
 PET_SCHEMA = ("measure_id bigint, pet_id bigint, clinic_id bigint, species string, whisker_length double, "
               "ear_flappiness_index double, measured_at timestamp, loaded_at timestamp, note string")
@@ -184,6 +186,28 @@ def test_error_counts_match_brute_force(spark):
                                (np.logaddexp(0, z) - ys[:, None] * z).sum(0), rtol=1e-10)
 
 
+def test_several_scoring_passes_equal_one(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = spark.createDataFrame([(float(a), float(b), int(a > b), i % 2) for i, (a, b) in
+                                  enumerate(rng.normal(size=(60, 2)))], "x1 double, x2 double, label int, g int")
+
+    def results():
+        out = []
+        for power, width in ((None, 2), (2, 5)):
+            models = spark.createDataFrame([(i * 3, float(i % 4), [float(v) for v in np.sin(np.arange(width) + i)])
+                                            for i in range(25)], "model_id bigint, intercept double, weights array<double>")
+            out.append(spark_rows(loss_sums(rows, models, power)))
+            if power is None:
+                out += [spark_rows(error_counts(rows, models)), spark_rows(error_counts(rows, models, "g"))]
+        return out
+
+    whole = results()
+    assert [len(r) for r in whole] == [25, 25, 50, 25]
+    monkeypatch.setattr(multimodel, "MODEL_BYTES_PER_PASS", 8 * 3 * 10)
+    for got, want in zip(results(), whole):
+        assert_same_rows(got, want)
+
+
 def test_boundary_lines_vertical_and_zero(spark):
     models = spark.createDataFrame([(1, 1.0, 2.0, 0.0), (2, 1.0, 0.0, 0.0), (3, 1.0, 1.0, -1.0)],
                                    "model_id bigint, intercept double, w1 double, w2 double")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hyperplane.plans import logistic as L
@@ -10,6 +12,7 @@ from hyperplane.plans import model_jobs as MJ
 from hyperplane.plans import pet_jobs as P
 from hyperplane.plans import point_jobs as PT
 from hyperplane.streaming import jobs as S
+from hyperplane.streaming.tables import VersionedTable
 from tests.conftest import assert_same_rows, spark_rows
 
 
@@ -42,6 +45,43 @@ def test_stream_error_counts_match_batch(spark, small_dir, tmp_path):
     assert_same_rows(spark_rows(got), spark_rows(want.select("model_id", "errors", "n_rows")))
 
 
+def test_measurement_streams_follow_corrections_and_replays(spark, small_dir, tmp_path, monkeypatch):
+    data, pets = str(tmp_path / "data"), str(tmp_path / "data" / "pet_measurements.parquet")
+    raw = spark.read.parquet(f"{small_dir}/pet_measurements.parquet")
+    models = spark.read.parquet(f"{small_dir}/models.parquet").filter("family = 'random_search'")
+    models.write.parquet(f"{data}/models.parquet")
+    raw.repartition(2).write.parquet(pets)
+    jobs = {"c": S.stream_label_counts, "e": S.stream_error_counts, "s": S.stream_score_measurements}
+    for name, job in jobs.items():
+        job(spark, data, folder=str(tmp_path / name))
+    # Made-up corrections: another clinic, species and length for a third of the measurements.
+    raw.filter("measure_id % 3 = 0").withColumn("loaded_at", F.expr("loaded_at + interval 90 days")).withColumn(
+        "clinic_id", F.lit(3).cast("long")).withColumn("species", F.lit("dog")).withColumn(
+        "whisker_length", F.col("whisker_length") + 1).coalesce(1).write.mode("append").parquet(pets)
+
+    # The batch with the corrections fails after its sink was written, so the next start replays it.
+    write = VersionedTable._write
+
+    def write_then_fail(table, *args):
+        write(table, *args)
+        raise RuntimeError("stopped for the test")
+
+    for name in ("c", "e"):
+        with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+            broken.setattr(VersionedTable, "_write", write_then_fail)
+            jobs[name](spark, data, folder=str(tmp_path / name))
+    got = {name: spark_rows(job(spark, data, folder=str(tmp_path / name))) for name, job in jobs.items()}
+    counts = P.clinic_label_counts(spark, _with_clinics(spark, small_dir, data)).filter("level = 'label'")
+    assert_same_rows(got["c"], spark_rows(counts.select("clinic_id", "label", "rows")))
+    assert_same_rows(got["e"], spark_rows(MJ.model_error_counts(spark, data)))
+    assert_same_rows([r[:2] for r in got["s"]], spark_rows(MJ.probability_predictions(spark, data)), key=[0])
+
+
+def _with_clinics(spark, source, data):
+    spark.read.parquet(f"{source}/clinics.parquet").write.parquet(f"{data}/clinics.parquet")
+    return data
+
+
 def test_stream_one_hot_matches_batch(spark, small_dir, tmp_path):
     from hyperplane.plans import employee_jobs as E
     got = S.stream_one_hot_employees(spark, small_dir, folder=str(tmp_path / "o"))

@@ -12,7 +12,7 @@ from hyperplane.functions.polynomial import terms_matrix
 from hyperplane.plans import logistic as L
 from hyperplane.plans.descent import gradient_pass, prepare
 from hyperplane.plans.perceptron import fit_perceptron
-from hyperplane.plans.random_search import candidate_models, cross_validate, fit_random_linear
+from hyperplane.plans.random_search import candidate_models, cross_validate, cv_candidates, fit_random_linear
 
 
 def _rows(spark, pts, labels, extra=None):
@@ -156,7 +156,17 @@ def test_cross_validation_picks_lowest_mean(spark):
     assert [r["k"] for r in out] == [1, 3, 8]
     best = [r for r in out if r["is_best"]]
     assert len(best) == 1 and best[0]["mean_errors"] == min(r["mean_errors"] for r in out)
-    assert all(0 <= r["mean_errors"] <= 10 for r in out)
+    fold = np.arange(50) % 5
+    cands = cv_candidates(spark, [1, 3, 8], 5, 1).orderBy("k", "fold", "trial").collect()
+    for r in out:
+        held_out = []
+        for f in range(5):
+            wrong = [(c["intercept"] + pts @ np.array(c["weights"]) > 0) != (y == 1)
+                     for c in cands if (c["k"], c["fold"]) == (r["k"], f)]
+            assert len(wrong) == r["k"]
+            best = min(wrong, key=lambda w: w[fold != f].sum())  # the first trial of equals
+            held_out.append(best[fold == f].sum())
+        assert r["mean_errors"] == pytest.approx(np.mean(held_out))
 
 
 def test_partitioning_does_not_change_results(spark):
