@@ -10,7 +10,8 @@ import pytest
 
 import corpus_pipeline
 from hyperplane.llm import (
-    bpe, disclosure, exact_dedup, line_quality, near_dedup, packing, quality_model, sharding, token_shards, url_rules,
+    bpe, components, disclosure, exact_dedup, line_quality, near_dedup, packing, quality_model, sharding, token_shards,
+    url_rules,
 )
 from tests.conftest import assert_same_rows, spark_rows
 
@@ -144,3 +145,25 @@ def test_every_document_is_packed_whole(docs):
     whole = tokens.groupby(pieces.doc_id).sum()
     assert (whole == pieces.groupby("doc_id").doc_tokens.first()).all() and whole[0] == whole[1] == 1
     assert tokens.groupby(pieces.sequence_id).sum().max() <= 64
+
+
+@pytest.mark.parametrize("hubs", [components.HUBS, 8])
+def test_components_match_union_find(spark, monkeypatch, hubs):
+    monkeypatch.setattr(components, "HUBS", hubs)
+    rng = np.random.default_rng(2)
+    edges = [(500, i) for i in range(300, 700)]  # a star, a chain, scattered pairs, a loop, a repeated edge
+    edges += [(i, i + 1) for i in range(1000, 1060)] + [(5, 5), (1, 2), (2, 1), (1, 2)]
+    edges += [(int(a), int(b)) for a, b in rng.integers(2000, 2300, (120, 2))]
+    parent = {}
+
+    def find(node):
+        while parent.setdefault(node, node) != node:
+            node = parent[node]
+        return node
+
+    for a, b in edges:
+        if a != b:
+            low, high = sorted((find(a), find(b)))
+            parent[high] = low
+    got = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted((r["node"], r["component"]) for r in got) == sorted((n, find(n)) for n in parent)
