@@ -6,9 +6,7 @@ part of them.  Documents with too little left are rejected.
 
 Copies of a document share all their lines too, but there a line has the same
 neighbours again and again.  Boilerplate stands between different lines in each
-document, so a line only counts as such where no pair of neighbours is common.
-The price: inner lines of a block that is always repeated whole, such as a menu,
-look like copies and stay.
+document, so documents where a line has the same two neighbours count once.
 """
 
 from __future__ import annotations
@@ -24,8 +22,6 @@ from hyperplane.llm.text_statistics import TextCounts, count_text, line_words
 
 # A line may be in one document in a hundred of its host, and in twenty in any case.
 MAX_SHARE, MIN_DOCUMENTS = 0.01, 20
-# Above this part of its documents with the same two neighbours, a line belongs to copies.
-SAME_NEIGHBOURS = 0.1
 # Words that must be left, and the part of all words.
 MIN_WORDS_LEFT, MIN_PART_LEFT = 30, 0.3
 MIN_WORDS, MAX_REPEATED = 50, 0.5
@@ -66,13 +62,13 @@ def _read_lines(docs: DataFrame, key: str, text: str, host: str) -> DataFrame:
 
 
 def boilerplate_lines(lined: DataFrame) -> DataFrame:
-    """host, line, documents of every line above the limits."""
+    """host, line, documents of every line above the limits; those with equal neighbours count once."""
     hosts = lined.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
     return (
         lined.select("host", F.explode("lines").alias("own"))
-        .groupBy("host", "own.line", "own.neighbours").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("host", "line").agg(F.sum("n").alias("documents"), F.max("n").alias("alike"))
-        .where((F.col("documents") > MIN_DOCUMENTS) & (F.col("alike") <= F.col("documents") * SAME_NEIGHBOURS))
+        .select("host", "own.line", "own.neighbours").distinct()
+        .groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+        .where(F.col("documents") > MIN_DOCUMENTS)
         .join(hosts, "host").where(F.col("documents") > F.col("host_documents") * MAX_SHARE)
         .select("host", "line", "documents")
     )

@@ -108,6 +108,27 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert "arights" not in cleaned[0] and cleaned[0].count("\n") == 1
 
 
+def letters(n):
+    """A number as a word: lines that differ in digits alone count as equal."""
+    return "n" + str(n).translate(str.maketrans("0123456789", "abcdefghij"))
+
+
+def own_words(n, count=60):
+    return " ".join(f"{letters(n)}q{letters(k)}" for k in range(count))
+
+
+def removed_lines(spark, texts):
+    docs = spark.createDataFrame([(n, t, "h") for n, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r["doc_id"]: r for r in line_quality.judge_documents(docs).collect()}
+    return [(found[n]["kept"], sorted(found[n]["removed"] or [])) for n in range(len(texts))]
+
+
+def test_copies_do_not_protect_a_shared_line(spark):
+    # Made up: a footer in 200 documents, 60 of which are copies of one page.
+    texts = [f"{own_words(max(n, 60))}\nwritten by all of us\nend {letters(max(n, 60))}" for n in range(200)]
+    assert removed_lines(spark, texts) == [(True, [1])] * 200
+
+
 def test_terms_that_give_an_entity_away_are_taken_out(spark):
     # Made-up people: one name always stands by one address, in ever new words.
     rows = [(n, f"x{chr(97 + n)}x Quentin y{chr(97 + n)}y q@example.org said" if n < 20 else f"plain words {n} said") for n in range(200)]
