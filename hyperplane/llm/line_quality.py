@@ -4,9 +4,9 @@ Lines are hashed after lower-casing, with digits made equal and white space
 left out.  A line goes from all documents of a host when it is in too large a
 part of them.  Documents with too little left are rejected.
 
-Copies of a document share all their lines too, but there a line has the same
-neighbours again and again.  Boilerplate stands between different lines in each
-document, so documents where a line has the same two neighbours count once.
+Copies of a document share all their lines too, but prove nothing about them:
+near duplicates count as one document.  What differs between documents is
+looked for in their whole text, so shared blocks of many lines go as a whole.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from hyperplane.llm.near_dedup import copy_groups
 from hyperplane.llm.tables import join_groups, map_rows, read_table, staged
 from hyperplane.llm.text_statistics import TextCounts, count_text, line_words
 
@@ -28,8 +29,8 @@ MIN_WORDS, MAX_REPEATED = 50, 0.5
 
 _PLAIN = bytes(48 if 48 <= b < 58 else b + 32 if 65 <= b < 91 else b for b in range(256))
 _COUNTS = ", ".join(f"{name} long" for name in TextCounts._fields)
-_SCHEMA = (f"row long, doc_id long, host string, {_COUNTS}, "
-           "lines array<struct<line: long, neighbours: long, words: long, places: array<int>>>")
+_SCHEMA = (f"row long, doc_id long, host string, text_key long, {_COUNTS}, "
+           "lines array<struct<line: long, words: long, places: array<int>>>")
 
 
 def _signed_hash(value: bytes) -> int:
@@ -37,41 +38,47 @@ def _signed_hash(value: bytes) -> int:
 
 
 def _lines(text: str, words: list[list[bytes]]) -> list[tuple]:
-    """Each different line with words once: hash, hash of its neighbours, words in all, places."""
+    """Each different line with words once: hash, words in all, places."""
     plain = [line.translate(_PLAIN, b" \t\r\x0b\x0c") for line in text.encode("utf-8", "replace").split(b"\n")]
-    filled = [i for i, own in enumerate(words) if own]
-    found: dict[bytes, list] = {}
-    for before, i, after in zip([None, *filled], filled, [*filled[1:], None]):
-        if plain[i] not in found:
-            sides = b"\n".join(b"" if side is None else plain[side] for side in (before, after))
-            found[plain[i]] = [_signed_hash(plain[i]), _signed_hash(sides), 0, []]
-        found[plain[i]][2] += len(words[i])
-        found[plain[i]][3].append(i)
-    return [dict(zip(("line", "neighbours", "words", "places"), f)) for f in found.values()]
+    found: dict[bytes, dict] = {}
+    for i, own in enumerate(words):
+        if own:
+            line = found.setdefault(plain[i], {"line": _signed_hash(plain[i]), "words": 0, "places": []})
+            line["words"] += len(own)
+            line["places"].append(i)
+    return list(found.values())
 
 
 def _read_lines(docs: DataFrame, key: str, text: str, host: str) -> DataFrame:
     def kernel(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for row, k, name, value in rows:
+        for row, k, name, text_key, value in rows:
             words = line_words(value or "")
-            yield row, k, name, *count_text(value or "", words), _lines(value or "", words)
+            yield row, k, name, text_key, *count_text(value or "", words), _lines(value or "", words)
 
     numbered = docs.select(F.monotonically_increasing_id(), F.col(key).cast("long"),
-                           F.coalesce(F.col(host).cast("string"), F.lit("")), text)
+                           F.coalesce(F.col(host).cast("string"), F.lit("")), F.xxhash64(text), text)
     return staged(map_rows(numbered, kernel, _SCHEMA), "document_lines")
 
 
-def boilerplate_lines(lined: DataFrame) -> DataFrame:
-    """host, line, documents of every line above the limits; those with equal neighbours count once."""
+def _above_limits(held: DataFrame, hosts: DataFrame) -> DataFrame:
+    """place, documents of the lines with too many rows in ``held`` (host, place)."""
+    return held.groupBy("host", "place").agg(F.count(F.lit(1)).alias("documents")).where(
+        F.col("documents") > MIN_DOCUMENTS).join(hosts, "host").where(
+        F.col("documents") > F.col("host_documents") * MAX_SHARE).select("place", "documents")
+
+
+def boilerplate_lines(lined: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
+    """row, words, places of every boilerplate line of a document."""
     hosts = lined.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
-    return (
-        lined.select("host", F.explode("lines").alias("own"))
-        .select("host", "own.line", "own.neighbours").distinct()
-        .groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-        .where(F.col("documents") > MIN_DOCUMENTS)
-        .join(hosts, "host").where(F.col("documents") > F.col("host_documents") * MAX_SHARE)
-        .select("host", "line", "documents")
-    )
+    own = lined.select("row", "host", "text_key", F.explode("lines").alias("own")).select(
+        "row", "host", "text_key", F.concat_ws(":", F.col("own.line").cast("string"), "host").alias("place"),
+        "own.words", "own.places")
+    shared = staged(_above_limits(own, hosts), "shared_lines")
+    held = staged(join_groups(own, shared, "place", "documents").drop("documents"), "held_lines")
+    different = held.select("host", "place", "text_key").distinct().join(
+        copy_groups(docs, held, text=text), "text_key").select("host", "place", "copy_group").distinct()
+    common = staged(_above_limits(different, hosts), "common_lines")
+    return join_groups(held, common, "place", "documents").select("row", "words", "places")
 
 
 def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
@@ -83,15 +90,11 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
     like any other.
     """
     lined = _read_lines(docs, key, text, host)
-    common = staged(boilerplate_lines(lined).select(
-        F.concat_ws(":", F.col("line").cast("string"), "host").alias("place"), "documents"), "common_lines")
-    own = lined.select("row", "host", F.explode("lines").alias("own")).select(
-        "row", F.concat_ws(":", F.col("own.line").cast("string"), "host").alias("place"), "own.words", "own.places")
-    removed = join_groups(own, common, "place", "documents").groupBy("row").agg(
+    removed = boilerplate_lines(lined, docs, text).groupBy("row").agg(
         F.sum("words").alias("gone"), F.flatten(F.collect_list("places")).alias("removed"))
     left = F.col("n_words") - F.coalesce("gone", F.lit(0))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    return lined.drop("lines", "host").join(removed, "row", "left").withColumns({
+    return lined.drop("lines", "host", "text_key").join(removed, "row", "left").withColumns({
         "words_left": left, "base_failed": failed,
         "kept": ~failed & (left >= MIN_WORDS_LEFT) & (left >= MIN_PART_LEFT * F.col("n_words")),
     }).drop("row", "gone")

@@ -129,6 +129,15 @@ def test_copies_do_not_protect_a_shared_line(spark):
     assert removed_lines(spark, texts) == [(True, [1])] * 200
 
 
+def test_shared_blocks_go_whole_and_near_copies_stay(spark):
+    # Made up: a three-line header over 100 different texts, and 100 copies of a page with one word changed in each.
+    header = "home and news\nabout this place\nwrite to us"
+    pages = [f"{header}\n{own_words(n)}" for n in range(100)]
+    page = own_words(500, 200).split()
+    copies = [" ".join([*page[:n], letters(n), *page[n + 1:]]).replace(page[150], f"{page[150]}\n") for n in range(100)]
+    assert removed_lines(spark, pages + copies) == [(True, [0, 1, 2])] * 100 + [(True, [])] * 100
+
+
 def test_terms_that_give_an_entity_away_are_taken_out(spark):
     # Made-up people: one name always stands by one address, in ever new words.
     rows = [(n, f"x{chr(97 + n)}x Quentin y{chr(97 + n)}y q@example.org said" if n < 20 else f"plain words {n} said") for n in range(200)]
