@@ -86,8 +86,10 @@ def disclosing_terms(read: DataFrame, threshold: float = DISCLOSURE) -> DataFram
     """entity, term, meetings, disclosure of the pairs at or above the threshold."""
     near = read.where("size(near) > 0").select("row", F.explode("near").alias("at")).select("row", "at.*")
     met = near.select("row", "entity", "term", "wording").distinct()
-    pairs = met.groupBy("entity", "term", "wording").agg(F.count_distinct("row").alias("n")).groupBy(
-        "entity", "term").agg(F.sum("n").alias("meetings"), F.max("n").alias("alike")).where(
+    worded = met.groupBy("entity", "term", "wording").agg(F.count(F.lit(1)).alias("n")).groupBy(
+        "entity", "term").agg(F.max("n").alias("alike"))
+    pairs = met.groupBy("entity", "term").agg(F.count_distinct("row").alias("meetings")).join(
+        worded, ["entity", "term"]).where(
         (F.col("meetings") >= MIN_MEETINGS) & (F.col("alike") <= F.col("meetings") * SAME_WORDING))
     pairs = staged(pairs, "term_meetings")
     entities = near.select("row", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))

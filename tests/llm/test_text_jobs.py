@@ -146,6 +146,18 @@ def test_terms_that_give_an_entity_away_are_taken_out(spark):
     assert clean[0] == "xax  yay <email> said" and clean[50] == "plain words 50 said"
 
 
+def cleaned(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r["doc_id"]: r["text"] for r in disclosure.sanitise_documents(docs).collect()}
+
+
+def test_one_document_discloses_nothing(spark):
+    # Made up: one text names an address five times beside one word.
+    one = " ".join(f"{own_words(n, 9)} Quentin {own_words(n + 50, 9)} q@example.org" for n in range(5))
+    clean = cleaned(spark, [one, *(own_words(n) for n in range(100, 280))])
+    assert clean[0] == one.replace("q@example.org", "<email>")
+
+
 def test_quality_scores_hold_out(spark, small_dir):
     scored = quality_model.quality_scores(spark, small_dir).join(
         spark.read.parquet(f"{small_dir}/labels.parquet"), "doc_id").where("quality IS NOT NULL").toPandas()
