@@ -6,15 +6,15 @@ information with the entity, as a part of the entity's own information,
 
     (ln p(entity | term) - ln p(entity)) / -ln p(entity),
 
-is near 1.  Probabilities are shares of all documents of the corpus.  Terms are
-looked for next to entities, and count as evidence only if they meet the entity
-in different wordings: copies of one document prove nothing.
+is near 1.  Probabilities are shares of all documents of the corpus.  Every word
+of a document meets every entity in it.  A term that discloses goes from all documents, also from
+those without the entity.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,14 +26,13 @@ from hyperplane.llm.personal_data import KINDS, find_personal_data
 from hyperplane.llm.tables import join_groups, map_rows, read_table, staged
 
 DISCLOSURE = 0.8
-# Documents in which term and entity must meet, and the largest part of them with one wording.
-MIN_MEETINGS, SAME_WORDING = 5, 0.34
-# How far from an entity terms are looked for, in characters.
-REACH = 80
+# Documents in which term and entity must meet.
+MIN_MEETINGS = 5
+# Size of the table that tells most other words from disclosing terms; a power of two.
+SLOTS = 1 << 20
 DOCUMENTS_AT_ONCE = 2000
 
 _WORD = re.compile(r"[^\W\d_]{3,}")
-_PLACES = "array<struct<entity: long, term: long, wording: long, start: long, end: long>>"
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
@@ -41,71 +40,91 @@ def _signed(value: str) -> int:
     return xxh3_64_intdigest(value.lower().encode("utf-8", "replace")) - (1 << 63)
 
 
-def _nearby_terms(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Each word near an entity, with a hash of the words beside it."""
-    taken = [(start, end) for _, start, end in spans]
-    found = []
-    for _, start, end in spans:
-        entity = _signed(text[start:end])
-        near = [m for m in _WORD.finditer(text, max(0, start - REACH), end + REACH)
-                if not any(m.start() < b and a < m.end() for a, b in taken)]
-        for before, word, after in zip([None, *near], near, [*near[1:], None]):
-            beside = f"{before and before[0]} {after and after[0]}"
-            found.append({"entity": entity, "term": _signed(word[0]), "wording": _signed(beside),
-                          "start": word.start(), "end": word.end()})
-    return found
+def _hashes(values: Iterable[str]) -> list[int]:
+    return list({_signed(value) for value in values})
+
+
+def _outside(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text without its entities."""
+    parts, done = [], 0
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        parts.append(text[done:start])
+        done = max(done, end)
+    return " ".join([*parts, text[done:]])
 
 
 def _read_documents(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Rows of two kinds: one per document with its spans, and counts of the documents per word."""
     def counted(seen: list[np.ndarray]) -> tuple:
         terms, counts = np.unique(np.concatenate(seen), return_counts=True)
-        return None, None, None, None, terms, counts
+        return None, None, None, None, None, None, terms, counts
 
     def kernel(rows: Iterator[tuple]) -> Iterator[tuple]:
         seen = []
-        for row, k, value in rows:
+        for row, k, text_key, value in rows:
             value = value or ""
             spans = find_personal_data(value)
             words = set(_WORD.findall(value))
             seen.append(np.unique(np.fromiter(map(_signed, words), np.int64, len(words))))
-            yield (row, k, [dict(zip(("kind", "start", "end"), s)) for s in spans],
-                   _nearby_terms(value, spans), None, None)
+            yield (row, k, text_key, [dict(zip(("kind", "start", "end"), s)) for s in spans],
+                   _hashes(value[start:end] for _, start, end in spans),
+                   _hashes(_WORD.findall(_outside(value, spans))) if spans else [], None, None)
             if len(seen) == DOCUMENTS_AT_ONCE:
                 yield counted(seen)
                 seen = []
         if seen:
             yield counted(seen)
 
-    numbered = docs.select(F.monotonically_increasing_id(), F.col(key).cast("long"), text)
-    return staged(map_rows(numbered, kernel, f"row long, doc_id long, spans {_SPANS}, near {_PLACES}, "
+    numbered = docs.select(F.monotonically_increasing_id(), F.col(key).cast("long"), F.xxhash64(text), text)
+    return staged(map_rows(numbered, kernel, f"row long, doc_id long, text_key long, spans {_SPANS}, "
+                                             "entities array<long>, words array<long>, "
                                              "terms array<long>, counts array<long>"), "personal_data")
 
 
 def disclosing_terms(read: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
     """entity, term, meetings, disclosure of the pairs at or above the threshold."""
-    near = read.where("size(near) > 0").select("row", F.explode("near").alias("at")).select("row", "at.*")
-    met = near.select("row", "entity", "term", "wording").distinct()
-    worded = met.groupBy("entity", "term", "wording").agg(F.count(F.lit(1)).alias("n")).groupBy(
-        "entity", "term").agg(F.max("n").alias("alike"))
-    pairs = met.groupBy("entity", "term").agg(F.count_distinct("row").alias("meetings")).join(
-        worded, ["entity", "term"]).where(
-        (F.col("meetings") >= MIN_MEETINGS) & (F.col("alike") <= F.col("meetings") * SAME_WORDING))
-    pairs = staged(pairs, "term_meetings")
-    entities = near.select("row", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    words = read.where("terms IS NOT NULL").select(F.explode(F.arrays_zip("terms", "counts")).alias("w"))
-    terms = words.select("w.terms", "w.counts").join(
-        pairs.select(F.col("term").alias("terms")).distinct(), "terms", "left_semi"
-    ).groupBy(F.col("terms").alias("term")).agg(F.sum("counts").alias("n_term"))
     total = read.where("row IS NOT NULL").count()
+    named = read.where("size(entities) > 0").select("row", "text_key", F.explode("entities").alias("entity"))
     # An entity of every document has no information that a term could disclose.
+    entities = staged(named.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(
+        (F.col("n_entity") >= MIN_MEETINGS) & (F.col("n_entity") < total)), "repeated_entities")
+    held = staged(join_groups(named, entities, "entity", "n_entity"), "held_entities")
+    counted = read.where("terms IS NOT NULL").select(F.explode(F.arrays_zip("terms", "counts")).alias("w"))
+    terms = staged(counted.groupBy(F.col("w.terms").alias("term")).agg(F.sum("w.counts").alias("n_term")).where(
+        F.col("n_term") >= MIN_MEETINGS), "rare_terms")
+    words = read.join(held.select("row").distinct(), "row", "left_semi").select("row", F.explode("words").alias("term"))
+    met = join_groups(words, terms, "term", "n_term").join(held, "row")
+    pairs = met.groupBy("entity", "term", "n_entity", "n_term").agg(
+        F.count(F.lit(1)).alias("meetings"))
     own = F.log(F.lit(float(total)) / F.col("n_entity"))
-    given = F.log(F.least(F.col("meetings") / F.col("n_term"), F.lit(1.0)))
-    return pairs.join(entities, "entity").join(terms, "term").where(F.col("n_entity") < total).withColumn(
-        "disclosure", 1 + given / own).where(F.col("disclosure") >= threshold).select(
+    share = F.col("meetings") / F.col("n_term")
+    return pairs.where((F.col("meetings") >= MIN_MEETINGS)).withColumn(
+        "disclosure", 1 + F.log(share) / own).where(F.col("disclosure") >= threshold).select(
         "entity", "term", "meetings", "disclosure")
 
 
+def _term_places(docs: DataFrame, terms: DataFrame, text: str) -> DataFrame:
+    """text_key, more: the spans of every occurrence of ``terms`` in each different text."""
+    slots = bytearray(SLOTS)
+    for row in terms.select(F.pmod("term", F.lit(SLOTS)).alias("slot")).distinct().collect():
+        slots[row["slot"]] = 1
+    marked = bytes(slots)
+
+    def kernel(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for text_key, value in rows:
+            hashes = {word: _signed(word) for word in set(_WORD.findall(value))}
+            likely = {word: term for word, term in hashes.items() if marked[term % SLOTS]}
+            if likely:
+                for m in _WORD.finditer(value):
+                    if m[0] in likely:
+                        yield text_key, likely[m[0]], m.start(), m.end()
+
+    texts = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text), text)
+    return map_rows(texts, kernel, "text_key long, term long, start long, end long").join(
+        terms, "term", "left_semi").groupBy("text_key").agg(F.sort_array(F.collect_set(F.struct(
+            F.lit("term").alias("kind"), "start", "end"))).alias("more"))
+
+
 def find_disclosures(docs: DataFrame, threshold: float = DISCLOSURE, key: str = "doc_id",
                      text: str = "text") -> DataFrame:
     """doc_id, spans (kind, start, end) of every row: entities by kind, then ``term`` spans.
@@ -114,14 +133,14 @@ def find_disclosures(docs: DataFrame, threshold: float = DISCLOSURE, key: str =
     rows are documents like any other.
     """
     read = _read_documents(docs, key, text)
-    found = staged(disclosing_terms(read, threshold), "disclosing_terms")
-    pair = F.concat_ws(":", F.col("entity").cast("string"), F.col("term").cast("string")).alias("pair")
-    places = read.where("size(near) > 0").select("row", F.explode("near").alias("at")).select("row", "at.*")
-    terms = join_groups(places.select("row", pair, "start", "end"), found.select(pair, "meetings"),
-                        "pair", "meetings").groupBy("row").agg(F.sort_array(F.collect_set(F.struct(
-                            F.lit("term").alias("kind"), "start", "end"))).alias("more"))
-    return read.where("row IS NOT NULL").join(terms, "row", "left").select(
-        "doc_id", F.concat("spans", F.coalesce("more", F.array().cast(_SPANS))).alias("spans"))
+    terms = staged(disclosing_terms(read, threshold).select("term").distinct(), "disclosing_terms")
+    found = read.where("row IS NOT NULL")
+    if terms.isEmpty():
+        return found.select("doc_id", "spans")
+    free = F.filter("more", lambda term: ~F.exists(
+        "spans", lambda own: (term["start"] < own["end"]) & (own["start"] < term["end"])))
+    return found.join(staged(_term_places(docs, terms, text), "term_places"), "text_key", "left").select(
+        "doc_id", F.concat("spans", F.coalesce(free, F.array().cast(_SPANS))).alias("spans"))
 
 
 def masked(text: str, spans: list[dict]) -> str:

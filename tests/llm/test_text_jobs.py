@@ -151,6 +151,15 @@ def cleaned(spark, texts):
     return {r["doc_id"]: r["text"] for r in disclosure.sanitise_documents(docs).collect()}
 
 
+def test_names_go_from_fixed_phrases_and_from_everywhere(spark):
+    # Made-up people: a byline that never changes, a name far from its address, and both names without any address.
+    texts = [f"Orlando {own_words(n)}\nby Quentin Zabriskie at q@example.org" for n in range(12)]
+    texts += [f"{own_words(n)} Quentin and ORLANDO" for n in range(12, 15)] + [own_words(n) for n in range(15, 200)]
+    clean = cleaned(spark, texts)
+    assert clean[0] == f" {own_words(0)}\nby   at <email>" and clean[12] == f"{own_words(12)}  and "
+    assert clean[50] == texts[50]
+
+
 def test_one_document_discloses_nothing(spark):
     # Made up: one text names an address five times beside one word.
     one = " ".join(f"{own_words(n, 9)} Quentin {own_words(n + 50, 9)} q@example.org" for n in range(5))
