@@ -7,7 +7,8 @@ information with the entity, as a part of the entity's own information,
     (ln p(entity | term) - ln p(entity)) / -ln p(entity),
 
 is near 1.  Probabilities are shares of all documents of the corpus.  Every word
-of a document meets every entity in it.  A term that discloses goes from all documents, also from
+of a document meets every entity in it, but near copies of one document count as
+one piece of evidence.  A term that discloses goes from all documents, also from
 those without the entity.
 """
 
@@ -22,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from hyperplane.llm.near_dedup import copy_groups
 from hyperplane.llm.personal_data import KINDS, find_personal_data
 from hyperplane.llm.tables import join_groups, map_rows, read_table, staged
 
 DISCLOSURE = 0.8
-# Documents in which term and entity must meet.
+# Different documents in which term and entity must meet.
 MIN_MEETINGS = 5
+# Shingles in common, in percent, from which documents are copies as evidence.
+COPY_PERCENT = 50
 # Size of the table that tells most other words from disclosing terms; a power of two.
 SLOTS = 1 << 20
 DOCUMENTS_AT_ONCE = 2000
@@ -81,7 +85,8 @@ def _read_documents(docs: DataFrame, key: str, text: str) -> DataFrame:
                                              "terms array<long>, counts array<long>"), "personal_data")
 
 
-def disclosing_terms(read: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
+def disclosing_terms(read: DataFrame, docs: DataFrame, threshold: float = DISCLOSURE,
+                     text: str = "text") -> DataFrame:
     """entity, term, meetings, disclosure of the pairs at or above the threshold."""
     total = read.where("row IS NOT NULL").count()
     named = read.where("size(entities) > 0").select("row", "text_key", F.explode("entities").alias("entity"))
@@ -89,16 +94,17 @@ def disclosing_terms(read: DataFrame, threshold: float = DISCLOSURE) -> DataFram
     entities = staged(named.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(
         (F.col("n_entity") >= MIN_MEETINGS) & (F.col("n_entity") < total)), "repeated_entities")
     held = staged(join_groups(named, entities, "entity", "n_entity"), "held_entities")
+    held = held.join(copy_groups(docs, held, COPY_PERCENT, text), "text_key")
     counted = read.where("terms IS NOT NULL").select(F.explode(F.arrays_zip("terms", "counts")).alias("w"))
     terms = staged(counted.groupBy(F.col("w.terms").alias("term")).agg(F.sum("w.counts").alias("n_term")).where(
         F.col("n_term") >= MIN_MEETINGS), "rare_terms")
     words = read.join(held.select("row").distinct(), "row", "left_semi").select("row", F.explode("words").alias("term"))
     met = join_groups(words, terms, "term", "n_term").join(held, "row")
     pairs = met.groupBy("entity", "term", "n_entity", "n_term").agg(
-        F.count(F.lit(1)).alias("meetings"))
+        F.count(F.lit(1)).alias("meetings"), F.count_distinct("copy_group").alias("different"))
     own = F.log(F.lit(float(total)) / F.col("n_entity"))
     share = F.col("meetings") / F.col("n_term")
-    return pairs.where((F.col("meetings") >= MIN_MEETINGS)).withColumn(
+    return pairs.where((F.col("different") >= MIN_MEETINGS)).withColumn(
         "disclosure", 1 + F.log(share) / own).where(F.col("disclosure") >= threshold).select(
         "entity", "term", "meetings", "disclosure")
 
@@ -133,7 +139,7 @@ def find_disclosures(docs: DataFrame, threshold: float = DISCLOSURE, key: str =
     rows are documents like any other.
     """
     read = _read_documents(docs, key, text)
-    terms = staged(disclosing_terms(read, threshold).select("term").distinct(), "disclosing_terms")
+    terms = staged(disclosing_terms(read, docs, threshold, text).select("term").distinct(), "disclosing_terms")
     found = read.where("row IS NOT NULL")
     if terms.isEmpty():
         return found.select("doc_id", "spans")

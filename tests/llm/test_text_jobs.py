@@ -160,11 +160,14 @@ def test_names_go_from_fixed_phrases_and_from_everywhere(spark):
     assert clean[50] == texts[50]
 
 
-def test_one_document_discloses_nothing(spark):
-    # Made up: one text names an address five times beside one word.
+def test_one_document_and_its_copies_disclose_nothing(spark):
+    # Made up: one text names an address five times beside one word, another has 20 copies with one word changed.
     one = " ".join(f"{own_words(n, 9)} Quentin {own_words(n + 50, 9)} q@example.org" for n in range(5))
-    clean = cleaned(spark, [one, *(own_words(n) for n in range(100, 280))])
+    page = own_words(900, 80).split()
+    copies = [" ".join([*page[:n], letters(n), *page[n + 1:], "z@example.org"]) for n in range(20)]
+    clean = cleaned(spark, [one, *copies, *(own_words(n) for n in range(100, 280))])
     assert clean[0] == one.replace("q@example.org", "<email>")
+    assert all(clean[n + 1] == text.replace("z@example.org", "<email>") for n, text in enumerate(copies))
 
 
 def test_quality_scores_hold_out(spark, small_dir):
