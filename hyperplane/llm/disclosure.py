@@ -28,8 +28,8 @@ from hyperplane.llm.personal_data import KINDS, find_personal_data
 from hyperplane.llm.tables import join_groups, map_rows, read_table, staged
 
 DISCLOSURE = 0.8
-# Different documents in which term and entity must meet.
-MIN_MEETINGS = 5
+# Different documents in which term and entity must meet, and the part of the term's documents that hold the entity.
+MIN_MEETINGS, MIN_SHARE = 5, 0.5
 # Shingles in common, in percent, from which documents are copies as evidence.
 COPY_PERCENT = 50
 # Size of the table that tells most other words from disclosing terms; a power of two.
@@ -95,16 +95,19 @@ def disclosing_terms(read: DataFrame, docs: DataFrame, threshold: float = DISCLO
         (F.col("n_entity") >= MIN_MEETINGS) & (F.col("n_entity") < total)), "repeated_entities")
     held = staged(join_groups(named, entities, "entity", "n_entity"), "held_entities")
     held = held.join(copy_groups(docs, held, COPY_PERCENT, text), "text_key")
+    # Terms of more documents than this cannot reach the least share with any entity.
+    most = (entities.agg(F.max("n_entity")).first()[0] or 0) / MIN_SHARE
     counted = read.where("terms IS NOT NULL").select(F.explode(F.arrays_zip("terms", "counts")).alias("w"))
     terms = staged(counted.groupBy(F.col("w.terms").alias("term")).agg(F.sum("w.counts").alias("n_term")).where(
-        F.col("n_term") >= MIN_MEETINGS), "rare_terms")
+        F.col("n_term").between(MIN_MEETINGS, most)), "rare_terms")
     words = read.join(held.select("row").distinct(), "row", "left_semi").select("row", F.explode("words").alias("term"))
-    met = join_groups(words, terms, "term", "n_term").join(held, "row")
+    met = join_groups(words, terms, "term", "n_term").join(held, "row").where(
+        F.col("n_entity") >= F.col("n_term") * MIN_SHARE)
     pairs = met.groupBy("entity", "term", "n_entity", "n_term").agg(
         F.count(F.lit(1)).alias("meetings"), F.count_distinct("copy_group").alias("different"))
     own = F.log(F.lit(float(total)) / F.col("n_entity"))
     share = F.col("meetings") / F.col("n_term")
-    return pairs.where((F.col("different") >= MIN_MEETINGS)).withColumn(
+    return pairs.where((F.col("different") >= MIN_MEETINGS) & (share >= MIN_SHARE)).withColumn(
         "disclosure", 1 + F.log(share) / own).where(F.col("disclosure") >= threshold).select(
         "entity", "term", "meetings", "disclosure")
 

@@ -170,6 +170,13 @@ def test_one_document_and_its_copies_disclose_nothing(spark):
     assert all(clean[n + 1] == text.replace("z@example.org", "<email>") for n, text in enumerate(copies))
 
 
+def test_terms_mostly_without_the_entity_stay(spark):
+    # Made up: a word in 40 documents, 16 of them with one address, in a corpus where that is far above chance.
+    texts = [f"{own_words(n, 8)} harbour {'h@example.org' if n < 16 else ''}" for n in range(40)]
+    clean = cleaned(spark, [*texts, *(own_words(n, 3) for n in range(40, 4000))])
+    assert "harbour" in clean[0] and "harbour" in clean[39]
+
+
 def test_quality_scores_hold_out(spark, small_dir):
     scored = quality_model.quality_scores(spark, small_dir).join(
         spark.read.parquet(f"{small_dir}/labels.parquet"), "doc_id").where("quality IS NOT NULL").toPandas()
