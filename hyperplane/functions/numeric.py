@@ -45,3 +45,14 @@ def sign_error(z: Column, label: Column) -> Column:
     """1 when the sign rule misclassifies the row: label 1 with z <= 0 or label 0 with z > 0."""
     wrong = ((label == 1) & (z <= 0.0)) | ((label == 0) & (z > 0.0))
     return wrong.cast("int")
+
+
+def utc_date(moment: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    seconds = F.unix_seconds(moment)
+    return F.date_from_unix_date(((seconds - F.pmod(seconds, F.lit(86400))) / 86400).cast("int"))
+
+
+def month_number(day: Column) -> Column:
+    """Months from January of year 0 to the month of a date."""
+    return F.year(day) * 12 + F.month(day) - 1

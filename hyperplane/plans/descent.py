@@ -17,8 +17,14 @@ Membership of a row in a model's training set:
 
 * ``all``     - every row trains every model;
 * ``key``     - the row's integer ``_g`` names the one model it trains;
-* ``exclude`` - the row trains every model except the one named by ``_g``
-  (k-fold training sets).
+* ``exclude`` - the row trains every model except those whose group is ``_g``
+  (k-fold training sets);
+* ``only``    - the row counts for the models whose group is ``_g`` (their
+  held-out rows);
+* ``range``   - the row trains the models from ``_g`` to ``_until``.
+
+``groups`` names the group of each model for ``exclude`` and ``only``; without it,
+the model's own number is its group.
 """
 
 from __future__ import annotations
@@ -62,7 +68,7 @@ def _features(x1: np.ndarray, x2: np.ndarray, power: int | None) -> np.ndarray:
 
 
 def _batch_terms(batch, power: int | None, width: int | None):
-    """Term matrix, labels and group of one Arrow batch.
+    """Term matrix, labels and integer columns of one Arrow batch.
 
     With ``width`` the batch's first column is a features array of that width
     (linear model over all of them); otherwise it holds x1 and x2 columns.
@@ -78,15 +84,23 @@ def _batch_terms(batch, power: int | None, width: int | None):
         t = _features(x1, x2, power)
         rest = 2
     y = batch.column(rest).to_numpy(zero_copy_only=False).astype(float)
-    if batch.num_columns > rest + 1:
-        g = batch.column(rest + 1).to_numpy(zero_copy_only=False).astype(np.int64)
-    else:
-        g = np.zeros(batch.num_rows, dtype=np.int64)
-    return t, y, g
+    keys = [batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(rest + 1, batch.num_columns)]
+    return t, y, keys
+
+
+def _members(keys: list[np.ndarray], groups: np.ndarray, membership: str) -> np.ndarray:
+    """1 where a row (down) counts for a model (across), else 0."""
+    if membership == "range":
+        models = np.arange(len(groups))
+        return ((keys[0][:, None] <= models) & (models <= keys[1][:, None])).astype(float)
+    same = keys[0][:, None] == groups
+    return (same if membership == "only" else ~same).astype(float)
 
 
-def _pass_function(theta: np.ndarray, power: int | None, membership: str, width: int | None = None):
+def _pass_function(theta: np.ndarray, power: int | None, membership: str, width: int | None = None,
+                   groups: np.ndarray | None = None):
     n_models, d = theta.shape
+    groups = np.arange(n_models) if groups is None else groups
 
     def run(batches):
         grad = np.zeros((n_models, d))
@@ -96,8 +110,9 @@ def _pass_function(theta: np.ndarray, power: int | None, membership: str, width:
         context = TaskContext.get()
         part = context.partitionId() if context is not None else 0
         for batch in row_chunks(batches):
-            t, y, g = _batch_terms(batch, power, width)
+            t, y, keys = _batch_terms(batch, power, width)
             if membership == "key":
+                g = keys[0]
                 z = np.einsum("ij,ij->i", t, theta[g])
                 h = 1.0 / (1.0 + np.exp(-z))
                 r = h - y
@@ -110,10 +125,7 @@ def _pass_function(theta: np.ndarray, power: int | None, membership: str, width:
             else:
                 z = t @ theta.T
                 h = 1.0 / (1.0 + np.exp(-z))
-                if membership == "exclude":
-                    mask = (g[:, None] != np.arange(n_models)[None, :]).astype(float)
-                else:
-                    mask = np.ones_like(z)
+                mask = np.ones_like(z) if membership == "all" else _members(keys, groups, membership)
                 r = (h - y[:, None]) * mask
                 grad += (t.T @ r).T
                 loss += ((np.logaddexp(0.0, z) - y[:, None] * z) * mask).sum(axis=0)
@@ -146,29 +158,31 @@ def summed_stats(parts: DataFrame, partitions: int) -> np.ndarray:
     return np.sum([row["stats"] for row in sorted(parts.collect(), key=lambda r: r["part"])], axis=0)
 
 
-def prepare(rows: DataFrame, group: str | None = None, features: str | None = None) -> DataFrame:
+def prepare(rows: DataFrame, group: str | None = None, features: str | None = None,
+            until: str | None = None) -> DataFrame:
     """Persist the narrow training input once for all passes.
 
     Columns: x1, x2 (or the ``features`` array), label and, when models are
-    trained per group, the integer group ``_g``.  Every value is converted to
-    Arrow on every pass, so nothing constant is carried.
+    trained per group, the integer group ``_g``; ``until`` is the last model of a
+    row that trains a range of them.  Every value is converted to Arrow on every
+    pass, so nothing constant is carried.
     """
     cols = ([F.col(features).cast("array<double>").alias("features")] if features else
             [F.col("x1").cast("double"), F.col("x2").cast("double")])
-    groups = [F.col(group).cast("long").alias("_g")] if group else []
+    groups = [F.col(c).cast("long").alias(name) for c, name in ((group, "_g"), (until, "_until")) if c]
     data = rows.select(*cols, F.col("label").cast("double"), *groups)
     return data.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def gradient_pass(data: DataFrame, theta: np.ndarray, power: int | None = None,
-                  membership: str = "all", partitions: int | None = None):
+                  membership: str = "all", partitions: int | None = None, groups: np.ndarray | None = None):
     """One distributed pass: summed gradient (G, d), loss sum, count and correct per model.
 
     ``partitions`` is the number that ``data`` has, for callers with many passes.
     """
     n_models, d = theta.shape
     width = d - 1 if "features" in data.columns else None
-    parts = data.mapInArrow(_pass_function(theta, power, membership, width), _STATS_SCHEMA)
+    parts = data.mapInArrow(_pass_function(theta, power, membership, width, groups), _STATS_SCHEMA)
     total = summed_stats(parts, partitions or data.rdd.getNumPartitions())
     grad = total[: n_models * d].reshape(n_models, d)
     rest = total[n_models * d:]
@@ -178,14 +192,16 @@ def gradient_pass(data: DataFrame, theta: np.ndarray, power: int | None = None,
 def descend(data: DataFrame, theta0: np.ndarray, alpha: float, iterations: int,
             power: int | None = None, membership: str = "all", lam=0.0,
             penalize_intercept: bool = True, start_step: int = 0,
-            on_step=None, keep_history: bool = True) -> DescentResult:
+            on_step=None, keep_history: bool = True, groups: np.ndarray | None = None,
+            trained: np.ndarray | None = None) -> DescentResult:
     """Run ``iterations`` full-batch steps from ``theta0`` (G, d) on prepared data.
 
     Update: theta <- theta - alpha * (sum((h - y) * t) + 2 * lam * mask * theta) / n,
     where mask leaves the intercept out unless ``penalize_intercept``.  The
     reported cost always leaves the intercept out of the penalty.
     ``on_step(record)`` is called after each step's state is known, before the
-    next pass, so callers can persist progress.
+    next pass, so callers can persist progress.  ``trained`` is 1 for the
+    coefficients of each model that change and 0 for those that stay.
     """
     theta = np.array(theta0, dtype=float, copy=True)
     if theta.ndim == 1:
@@ -206,7 +222,7 @@ def descend(data: DataFrame, theta0: np.ndarray, alpha: float, iterations: int,
     result = DescentResult(theta=theta)
     partitions = data.rdd.getNumPartitions()
     for step in range(start_step, iterations + 1):
-        grad, loss_sum, n, correct = gradient_pass(data, theta, power, membership, partitions)
+        grad, loss_sum, n, correct = gradient_pass(data, theta, power, membership, partitions, groups)
         if np.any(n == 0):
             raise ValueError("a model has no training rows")
         loss = loss_sum / n
@@ -219,6 +235,7 @@ def descend(data: DataFrame, theta0: np.ndarray, alpha: float, iterations: int,
         if step == iterations:
             break
         penalty = 2.0 * lam[:, None] * theta * update_mask[None, :]
-        theta = theta - alpha * (grad + penalty) / n[:, None]
+        change = alpha * (grad + penalty) / n[:, None]
+        theta = theta - (change if trained is None else change * trained)
     result.theta = theta
     return result

@@ -3,6 +3,7 @@
 * :func:`fit_logistic` - one model, linear (intercept, w1, w2) or polynomial.
 * :func:`fit_grouped` - one model per group (clinic, file) in the same passes.
 * :func:`fit_each` - one polynomial model for each of any number of groups.
+* :func:`search_grid` - cross-validation over powers and penalty weights.
 * :func:`fit_resumable` - writes every step before the next and restarts from
   the last written step, giving the same history as an unbroken run.
 * :func:`fit_newton_l2` - the L2-regularised model to convergence (Newton's
@@ -11,6 +12,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hyperplane.functions.batches import row_chunks
 from hyperplane.functions.polynomial import exponents, n_terms, terms_matrix
-from hyperplane.plans.descent import DescentResult, StepRecord, descend, prepare, summed_stats
+from hyperplane.plans.descent import DescentResult, StepRecord, descend, gradient_pass, prepare, summed_stats
 from hyperplane.session import read_if_present
 
 MAX_GROUPS_PER_PASS = 100_000
@@ -82,10 +85,10 @@ def _prepared(rows: DataFrame, partitions: int | None = None, **columns) -> Data
 
 def fit_many(rows: DataFrame, n_models: int, membership: str, group: str | None,
              alpha: float, iterations: int, power: int | None = None, lam=0.0,
-             penalize_intercept: bool = True) -> DescentResult:
-    """Several models sharing each pass (``all``, ``key`` or ``exclude`` membership)."""
+             penalize_intercept: bool = True, until: str | None = None) -> DescentResult:
+    """Several models sharing each pass (any membership of :mod:`hyperplane.plans.descent`)."""
     d = 3 if power is None else n_terms(power)
-    data = _prepared(rows, group=group)
+    data = _prepared(rows, group=group, until=until)
     try:
         return descend(data, np.zeros((n_models, d)), alpha, iterations, power=power,
                        membership=membership, lam=lam, penalize_intercept=penalize_intercept)
@@ -93,6 +96,44 @@ def fit_many(rows: DataFrame, n_models: int, membership: str, group: str | None,
         data.unpersist()
 
 
+@dataclass
+class GridSearch:
+    """What :func:`search_grid` finds; arrays have one row per pair of power and penalty weight."""
+
+    pairs: list[tuple[int, float]]
+    rows: np.ndarray       # held-out rows of each fold
+    correct: np.ndarray    # of these, the ones that the model without the fold predicts
+    chosen: int
+    theta: np.ndarray      # coefficients of the chosen pair, trained on all rows
+
+
+def search_grid(rows: DataFrame, powers: list[int], lams: list[float], fold: str, n_folds: int,
+                alpha: float = 0.6, iterations: int = 48) -> GridSearch:
+    """Cross-validate polynomial L2 models over every pair of power and penalty weight.
+
+    The terms of a lower power are the first terms of a higher one, so a single
+    term matrix serves all models and every step is one pass for the whole grid.
+    Each pair also trains on all rows in these passes, so its final model is
+    there when it wins.  Most correct held-out predictions win; of equal pairs,
+    the smaller power and then the larger weight.
+    """
+    pairs = [(p, lam) for p in powers for lam in lams]
+    per_pair, d = n_folds + 1, n_terms(max(powers))
+    groups = np.tile(np.append(np.arange(n_folds), -1), len(pairs))  # no fold is -1: that model leaves nothing out
+    trained = np.repeat([(np.arange(d) < n_terms(p)).astype(float) for p, _ in pairs], per_pair, axis=0)
+    lam = np.repeat([lam for _, lam in pairs], per_pair)
+    data = _prepared(rows, group=fold)
+    try:
+        theta = descend(data, np.zeros((len(groups), d)), alpha, iterations, power=max(powers), membership="exclude",
+                        lam=lam, keep_history=False, groups=groups, trained=trained).theta
+        _, _, n, correct = gradient_pass(data, theta, max(powers), "only", groups=groups)
+    finally:
+        data.unpersist()
+    n, correct = (v.reshape(len(pairs), per_pair)[:, :n_folds].astype(int) for v in (n, correct))
+    chosen = min(range(len(pairs)), key=lambda i: (-correct[i].sum(), pairs[i][0], -pairs[i][1]))
+    return GridSearch(pairs, n, correct, chosen, theta[chosen * per_pair + n_folds, :n_terms(pairs[chosen][0])])
+
+
 def fit_grouped(rows: DataFrame, group_col: str, alpha: float = 0.01, iterations: int = 100,
                 power: int | None = None, max_groups: int = MAX_GROUPS_PER_PASS) -> tuple[list, DescentResult]:
     """One model per distinct non-null ``group_col`` value; returns (group values, result).

@@ -25,6 +25,8 @@ RAW_SCHEMA = ("measure_id bigint, pet_id bigint, clinic_id bigint, species strin
 
 # species_code values: the label, or UNKNOWN for a typed value that is neither dog nor cat.
 UNKNOWN = -1
+# Values that measuring devices store when they have none.
+DEVICE_CODES = (-1.0, 9999.0)
 
 
 def read_pet_measurements(spark: SparkSession, path: str) -> DataFrame:
@@ -88,6 +90,26 @@ def features_finite() -> Column:
     return is_finite(F.col("x1")) & is_finite(F.col("x2"))
 
 
+def without_device_codes() -> Column:
+    """Neither feature is one of the codes that devices store in place of a value."""
+    return ~F.col("x1").isin(*DEVICE_CODES) & ~F.col("x2").isin(*DEVICE_CODES)
+
+
+def versions(raw: DataFrame) -> DataFrame:
+    """Every delivered version of every measurement once, with the time ``replaced_at`` the next one was loaded.
+
+    Columns: measure_id, pet_id, clinic_id, measured_at, loaded_at, replaced_at
+    (null for the current version), species_code, x1, x2.
+    """
+    coded = raw.select(
+        "measure_id", "pet_id", "clinic_id", "measured_at", "loaded_at",
+        species_code(F.col("species")).alias("species_code"),
+        F.col("whisker_length").alias("x1"), F.col("ear_flappiness_index").alias("x2"),
+    ).dropDuplicates(["measure_id", "loaded_at"])
+    later = Window.partitionBy("measure_id").orderBy("loaded_at")
+    return coded.withColumn("replaced_at", F.lead("loaded_at").over(later))
+
+
 def usable_rows(current: DataFrame) -> DataFrame:
     """Labelled rows with both features finite.
 
