@@ -1,19 +1,18 @@
 """Error counts of many linear models in one scan of the rows.
 
-Scoring every stored (or candidate) model on every row is inherent to these
-reports: the work is rows x models.  Rather than a cross join, which would
-materialise every (row, model) pair, the models' coefficients are broadcast
-and each task scores its Arrow batches against all models with NumPy, keeping
-only per-model counters.  A task emits one row per (group, model); Spark then
+Rather than a cross join, which would materialise every (row, model) pair, the
+models' coefficients are broadcast and each task judges its rows under all
+models with NumPy, keeping only per-model counters.  A task emits one row per (group, model); Spark then
 sums those partial counts.  Coefficients beyond ``MODEL_BYTES_PER_PASS`` take
 further passes over the rows, which are then computed once and stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,56 +23,90 @@ from hyperplane.operators.ranking import number_rows
 # Coefficients that one pass brings to the Spark driver and broadcasts.
 MODEL_BYTES_PER_PASS = 8 << 20
 _MODEL_BLOCK = 256
+# Neighbouring rows that are judged together where a model's line passes them by.
+CELL_ROWS = 64
+# Limits on what a task holds: rows sorted into cells, crossed cells scored, counters kept.
+_ROWS_AT_ONCE, _CELLS_AT_ONCE, _COUNTERS_AT_ONCE = 1 << 17, 1 << 14, 1 << 22
 
 _OUT_SCHEMA = "model_index long, grp long, errors long, n_rows long"
 
 
+def sign_errors(x1: np.ndarray, x2: np.ndarray, y: np.ndarray, intercepts: np.ndarray,
+                weights: np.ndarray) -> np.ndarray:
+    """How many rows each model gets wrong under the sign rule, scoring few of them.
+
+    Rows are sorted into cells of ``CELL_ROWS`` neighbours.  A score, as it is
+    rounded, never falls when w1*x1 or w2*x2 rises, so the corners of a cell bound
+    the scores of its rows.  Where a model's line passes a cell by, the cell's
+    label counts say all; only rows of cells that the line crosses are scored.
+    """
+    n, m = len(y), len(intercepts)
+    strip = max(1, -(-n // max(1, int((n / CELL_ROWS) ** 0.5)) // CELL_ROWS)) * CELL_ROWS
+    order = np.argsort(x1, kind="stable")
+    order = order[np.lexsort((x2[order], np.arange(n) // strip))]
+    order = np.append(order, np.repeat(order[-1:], -n % CELL_ROWS))
+    label = y[order]
+    label[n:] = -1  # fills the last cell and counts for nothing
+    a1, a2, label = (v.reshape(-1, CELL_ROWS) for v in (x1[order], x2[order], label))
+    ones, zeros = (label == 1).sum(axis=1), (label == 0).sum(axis=1)
+    low1, high1, low2, high2 = (v[:, None] for v in (a1.min(1), a1.max(1), a2.min(1), a2.max(1)))
+    errors = np.zeros(m, np.int64)
+    for lo in range(0, m, _MODEL_BLOCK):
+        b, (w1, w2) = intercepts[lo:lo + _MODEL_BLOCK], weights[lo:lo + _MODEL_BLOCK].T
+        # z = (intercept + w1*x1) + w2*x2, summed in the same order as the SQL form
+        top = np.where(w1 >= 0, high1, low1) * w1 + b + np.where(w2 >= 0, high2, low2) * w2
+        bottom = np.where(w1 >= 0, low1, high1) * w1 + b + np.where(w2 >= 0, low2, high2) * w2
+        negative, positive = top <= 0, bottom > 0
+        found = ones @ negative + zeros @ positive
+        cell, model = np.nonzero(~(negative | positive))
+        for start in range(0, len(cell), _CELLS_AT_ONCE):
+            c, k = cell[start:start + _CELLS_AT_ONCE], model[start:start + _CELLS_AT_ONCE]
+            z = a1[c] * w1[k, None] + b[k, None] + a2[c] * w2[k, None]
+            wrong = np.where(label[c] == 1, z <= 0, (label[c] == 0) & (z > 0)).sum(axis=1)
+            found = found + np.bincount(k, wrong, len(b)).astype(np.int64)
+        errors[lo:lo + _MODEL_BLOCK] = found
+    return errors
+
+
+def _blocks(batches) -> Iterator[pa.Table]:
+    """The rows of many Arrow batches at a time, so that cells are small and full."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= _ROWS_AT_ONCE:
+            yield pa.Table.from_batches(waiting)
+            waiting, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(waiting)
+
+
 def _counter(shared, grouped: bool):
-    def count(batches):
-        intercepts, weights = shared.value
-        totals: dict[int, np.ndarray] = {}
-        sizes: dict[int, int] = {}
-        m = len(intercepts)
-        for batch in row_chunks(batches):
-            x1 = batch.column(0).to_numpy(zero_copy_only=False).astype(float)
-            x2 = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
-            y = batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
-            if grouped:
-                column = batch.column(3)
-                missing = column.is_null().to_numpy(zero_copy_only=False)
-                g = column.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            else:
-                missing = np.zeros(len(y), dtype=bool)
-                g = np.zeros(len(y), dtype=np.int64)
-            for is_null in (False, True):
-                for grp in np.unique(g[missing == is_null]):
-                    sel = (g == grp) & (missing == is_null)
-                    key = None if is_null else int(grp)
-                    acc = totals.setdefault(key, np.zeros(m, dtype=np.int64))
-                    sizes[key] = sizes.get(key, 0) + int(sel.sum())
-                    for label, wrong_when_positive in ((1, False), (0, True)):
-                        rows = sel & (y == label)
-                        if not rows.any():
-                            continue
-                        a1, a2 = x1[rows], x2[rows]
-                        for lo in range(0, m, _MODEL_BLOCK):
-                            hi = min(m, lo + _MODEL_BLOCK)
-                            # z = (intercept + w1*x1) + w2*x2, summed in the same order as the SQL form
-                            z = np.multiply.outer(a1, weights[lo:hi, 0])
-                            z += intercepts[None, lo:hi]
-                            z += np.multiply.outer(a2, weights[lo:hi, 1])
-                            if wrong_when_positive:
-                                acc[lo:hi] += np.count_nonzero(z > 0.0, axis=0)
-                            else:
-                                acc[lo:hi] += np.count_nonzero(z <= 0.0, axis=0)
-        for grp, acc in totals.items():
+    def counted(totals: dict[int | None, tuple[np.ndarray, int]]) -> Iterator[pa.RecordBatch]:
+        for grp, (errors, n) in totals.items():
+            m = len(errors)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(m, dtype=np.int64)),
-                 pa.array([grp] * m, pa.int64()),
-                 pa.array(acc),
-                 pa.array(np.full(m, sizes[grp], dtype=np.int64))],
+                [pa.array(np.arange(m, dtype=np.int64)), pa.array([grp] * m, pa.int64()), pa.array(errors),
+                 pa.array(np.full(m, n, dtype=np.int64))],
                 names=["model_index", "grp", "errors", "n_rows"],
             )
+
+    def count(batches):
+        intercepts, weights = shared.value
+        totals: dict[int | None, tuple[np.ndarray, int]] = {}
+        for block in _blocks(batches):
+            x1, x2 = (block.column(i).to_numpy().astype(float) for i in (0, 1))
+            y = block.column(2).to_numpy().astype(np.int64)
+            groups = block.column(3).to_pandas() if grouped else pd.Series(np.zeros(len(y), np.int64))
+            for grp, rows in groups.groupby(groups, dropna=False).indices.items():
+                key = None if pd.isna(grp) else int(grp)
+                errors, n = totals.get(key, (0, 0))
+                totals[key] = errors + sign_errors(x1[rows], x2[rows], y[rows], intercepts, weights), n + len(rows)
+            if len(totals) * len(intercepts) > _COUNTERS_AT_ONCE:
+                yield from counted(totals)
+                totals = {}
+        yield from counted(totals)
+
     return count
 
 

@@ -7,10 +7,13 @@ inside whole-stage code generation.  Scores are summed left to right,
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hyperplane.functions.polynomial import exponents
+from hyperplane.functions.batches import ROWS_PER_CHUNK
+from hyperplane.functions.polynomial import exponents, n_terms, terms_matrix
 from hyperplane.sources.models import LinearModel
 
 
@@ -41,3 +44,18 @@ def polynomial_score(model: LinearModel, x1: str = "x1", x2: str = "x2") -> Colu
         F.lit(float(model.intercept)),
         lambda acc, v: acc + v,
     )
+
+
+def polynomial_scores(model: LinearModel, x1: Column, x2: Column) -> Column:
+    """:func:`polynomial_score` for tables of many rows: the powers of a batch are computed once, with NumPy."""
+    power, theta = model.power, model.theta
+    if n_terms(power) != len(theta):
+        raise ValueError(f"power {power} needs {n_terms(power) - 1} weights, got {len(theta) - 1}")
+
+    @F.pandas_udf("double")
+    def score(a: pd.Series, b: pd.Series) -> pd.Series:
+        found = [terms_matrix(a.to_numpy(float)[i:i + ROWS_PER_CHUNK], b.to_numpy(float)[i:i + ROWS_PER_CHUNK], power) @ theta
+                 for i in range(0, len(a), ROWS_PER_CHUNK)]
+        return pd.Series(np.concatenate([np.empty(0), *found]))
+
+    return score(x1, x2)

@@ -37,12 +37,14 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyperplane.functions.batches import row_chunks
+from hyperplane.functions.batches import ROWS_PER_CHUNK, row_chunks
 from hyperplane.functions.polynomial import n_terms, terms_matrix
 
 _STATS_SCHEMA = "part long, stats array<double>"
 # Rows of sums that the Spark driver takes, and that one task adds up before.
 ROWS_TO_DRIVER, ROWS_PER_SUM = 256, 64
+# Numbers in the term matrix that a task builds at once.
+VALUES_AT_ONCE = 1 << 21
 
 
 @dataclass
@@ -109,7 +111,7 @@ def _pass_function(theta: np.ndarray, power: int | None, membership: str, width:
         correct = np.zeros(n_models)
         context = TaskContext.get()
         part = context.partitionId() if context is not None else 0
-        for batch in row_chunks(batches):
+        for batch in row_chunks(batches, max(1, min(ROWS_PER_CHUNK, VALUES_AT_ONCE // d))):
             t, y, keys = _batch_terms(batch, power, width)
             if membership == "key":
                 g = keys[0]

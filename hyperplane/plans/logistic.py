@@ -49,7 +49,7 @@ def fit_logistic(rows: DataFrame, alpha: float = 0.01, iterations: int = 100,
     else:
         d = 3 if power is None else n_terms(power)
     theta = np.zeros((1, d)) if theta0 is None else np.asarray(theta0, dtype=float).reshape(1, d)
-    data = _prepared(rows, partitions, features=features)
+    data = prepared_input(rows, partitions, features=features)
     try:
         return descend(data, theta, alpha, iterations, power=power, lam=lam,
                        penalize_intercept=penalize_intercept, on_step=on_step)
@@ -60,7 +60,7 @@ def fit_logistic(rows: DataFrame, alpha: float = 0.01, iterations: int = 100,
 MIN_ROWS_PER_PARTITION = 3000
 
 
-def _prepared(rows: DataFrame, partitions: int | None = None, **columns) -> DataFrame:
+def prepared_input(rows: DataFrame, partitions: int | None = None, **columns) -> DataFrame:
     """The persisted input of a training run, computed once and partitioned for many passes.
 
     Large inputs keep their own partitioning: a fixed partition count would
@@ -88,7 +88,7 @@ def fit_many(rows: DataFrame, n_models: int, membership: str, group: str | None,
              penalize_intercept: bool = True, until: str | None = None) -> DescentResult:
     """Several models sharing each pass (any membership of :mod:`hyperplane.plans.descent`)."""
     d = 3 if power is None else n_terms(power)
-    data = _prepared(rows, group=group, until=until)
+    data = prepared_input(rows, group=group, until=until)
     try:
         return descend(data, np.zeros((n_models, d)), alpha, iterations, power=power,
                        membership=membership, lam=lam, penalize_intercept=penalize_intercept)
@@ -122,7 +122,7 @@ def search_grid(rows: DataFrame, powers: list[int], lams: list[float], fold: str
     groups = np.tile(np.append(np.arange(n_folds), -1), len(pairs))  # no fold is -1: that model leaves nothing out
     trained = np.repeat([(np.arange(d) < n_terms(p)).astype(float) for p, _ in pairs], per_pair, axis=0)
     lam = np.repeat([lam for _, lam in pairs], per_pair)
-    data = _prepared(rows, group=fold)
+    data = prepared_input(rows, group=fold)
     try:
         theta = descend(data, np.zeros((len(groups), d)), alpha, iterations, power=max(powers), membership="exclude",
                         lam=lam, keep_history=False, groups=groups, trained=trained).theta
@@ -265,7 +265,7 @@ def fit_resumable(rows: DataFrame, folder: str, alpha: float = 0.01, iterations:
         if stop_after is not None and rec.step >= stop_after and rec.step < iterations:
             raise Stop()
 
-    data = _prepared(rows)
+    data = prepared_input(rows)
     try:
         descend(data, theta0[None, :], alpha, iterations, power=power, lam=lam,
                 start_step=start, on_step=record, keep_history=False)
@@ -316,7 +316,7 @@ def fit_newton_l2(rows: DataFrame, power: int = 15, lam: float = 7.0, tol: float
     Newton system and backtracks on the cost.  Returns (theta, cost, gradient).
     """
     d = n_terms(power)
-    data = _prepared(rows)
+    data = prepared_input(rows)
     partitions = data.rdd.getNumPartitions()
     mask = np.ones(d)
     mask[0] = 0.0

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from hyperplane.functions.numeric import logistic_prediction, sigmoid, sign_error, sign_prediction
 from hyperplane.operators.boundary import boundary_lines, decision_surface
 from hyperplane.operators.features import bounds_values
+from hyperplane.operators.contours import contour_segments
 from hyperplane.operators.multimodel import error_counts, loss_sums
 from hyperplane.operators.ranking import number_rows
-from hyperplane.operators.scoring import linear_score, polynomial_score
+from hyperplane.operators.scoring import linear_score, polynomial_scores
 from hyperplane.plans.descent import gradient_pass, prepare
 from hyperplane.session import checkpoint_root, table_path, work_path
 from hyperplane.sources import models as M
@@ -171,7 +172,7 @@ def polynomial_model_scores(spark: SparkSession, data_dir: str, model_id: int |
     """file_name, line_no, z, prediction (h >= 0.5) for every valid point row."""
     model = _polynomial(spark, data_dir, model_id)
     rows = _points(spark, data_dir)
-    return rows.select("file_name", "line_no", polynomial_score(model).alias("z")).withColumn(
+    return rows.select("file_name", "line_no", polynomial_scores(model, F.col("x1"), F.col("x2")).alias("z")).withColumn(
         "prediction", logistic_prediction(F.col("z")))
 
 
@@ -270,7 +271,7 @@ def polynomial_model_file_accuracy(spark: SparkSession, data_dir: str, model_id:
     Spots files whose data set disagrees with a model that was fitted elsewhere.
     """
     model = _polynomial(spark, data_dir, model_id)
-    scored = _points(spark, data_dir).select("file_name", "label", polynomial_score(model).alias("z"))
+    scored = _points(spark, data_dir).select("file_name", "label", polynomial_scores(model, F.col("x1"), F.col("x2")).alias("z"))
     hit = (logistic_prediction(F.col("z")) == F.col("label")).cast("long")
     loss = F.greatest("z", F.lit(0.0)) + F.log1p(F.exp(-F.abs("z"))) - F.col("label") * F.col("z")
     return scored.groupBy("file_name").agg(
@@ -279,6 +280,12 @@ def polynomial_model_file_accuracy(spark: SparkSession, data_dir: str, model_id:
              "file_name", "rows", "accuracy", "loss")
 
 
+def polynomial_contour_lines(spark: SparkSession, data_dir: str, levels=(0.0, 0.01), resolution: int = 50) -> DataFrame:
+    """model_id, level, i, j, side_a, side_b and both ends of each piece of every stored polynomial model's contours."""
+    models = M.valid_polynomial_models(_models(spark, data_dir))
+    return contour_segments(models, bounds_values(_points(spark, data_dir), ["x1", "x2"]), levels, resolution)
+
+
 def model_boundary_lines(spark: SparkSession, data_dir: str, points_per_line: int = 50) -> DataFrame:
     """model_id, point, x1, x2 along every valid linear model's line over the padded pet range."""
     bounds = bounds_values(_usable(spark, data_dir), ["x1", "x2"], pad=1.0)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from hyperplane.functions.numeric import logistic_prediction, sigmoid
 from hyperplane.operators import onehot
+from hyperplane.operators.features import clip_columns
 from hyperplane.operators.multimodel import error_counts
-from hyperplane.operators.scoring import linear_score
+from hyperplane.operators.scoring import linear_score, polynomial_scores
 from hyperplane.session import read_if_present, table_path, work_path
 from hyperplane.sources import models as M
 from hyperplane.sources import pets, points
@@ -72,6 +73,29 @@ def stream_ingest_point_lines(spark: SparkSession, data_dir: str, folder: str |
     return valid_t.read()
 
 
+def stream_score_point_lines(spark: SparkSession, data_dir: str, model_id: int | None = None,
+                             lo: float = -0.9, hi: float = 0.999, folder: str | None = None) -> DataFrame:
+    """file_name, line_no, x1, x2, label, probability, prediction of every delivered valid line.
+
+    Each line is parsed, clamped into [lo, hi] and scored on its own, so the
+    stream keeps no state.  It appends to a Parquet table through Spark's file
+    sink, which shows each micro-batch exactly once, however often a run stops.
+    """
+    models = M.read_models(spark, table_path(data_dir, "models"))
+    if model_id is None:
+        model_id = M.first_valid_model_id(models, polynomial=True)
+    model = M.fetch_model(models, model_id, polynomial=True)
+    base = folder or work_path(spark, "stream_point_scores")
+    lines = points.parse_lines(read_stream(spark, data_dir, "point_lines", POINT_SCHEMA)).where("reason IS NULL")
+    clamped = clip_columns(lines.select("file_name", "line_no", "x1", "x2", "label"), ["x1", "x2"], lo, hi)
+    scored = clamped.withColumn("z", polynomial_scores(model, F.col("x1"), F.col("x2"))).select(
+        "file_name", "line_no", "x1", "x2", "label", sigmoid(F.col("z")).alias("probability"),
+        logistic_prediction(F.col("z")).alias("prediction"))
+    scored.writeStream.format("parquet").option("path", f"{base}/scores").option(
+        "checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(scored.schema).parquet(f"{base}/scores")
+
+
 # ---------------------------------------------------------------- pet measurements
 
 _DELIVERED_SCHEMA = ("measure_id bigint, loaded_at timestamp, clinic_id bigint, species_code int, "
