@@ -10,23 +10,29 @@ from __future__ import annotations
 
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyperplane.llm.tables import ascii_lower, join_groups, read_table, staged
-from hyperplane.session import work_path
+from hyperplane.llm.tables import ascii_lower, free_names, join_groups, read_table, staged
+from hyperplane.session import read_if_present, work_path
 
 
 class DigestIndex:
     """The digests of all texts seen so far, in a Parquet table under ``path``.
 
     The number of buckets is fixed when the table is first made; it defaults to
-    the session's shuffle partitions.
+    the session's shuffle partitions.  It is kept beside the files, so a session
+    whose catalog does not know the table opens it as it was made.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark, self.path = spark, path
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        layout = read_if_present(spark, f"{path}/_layout", "buckets int")
+        if layout is None:
+            layout = spark.createDataFrame(
+                [(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")),)], "buckets int")
+            layout.write.parquet(f"{path}/_layout")
+        self.buckets = layout.first()["buckets"]
         self.name = f"digest_index_{zlib.crc32(path.encode()):08x}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} (digest STRING, keep_id BIGINT) USING parquet "
@@ -45,6 +51,10 @@ class DigestIndex:
          .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.name))
 
 
+def _digest(text: str) -> Column:
+    return F.sha2(ascii_lower(F.coalesce(F.col(text), F.lit(""))), 256)
+
+
 def deduplicate(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, keep_id, group_size, kept, text_sha256: the decision on every row of a delivery.
 
@@ -56,7 +66,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text:
     """
     digests = staged(docs.select(
         F.col(key).cast("long").alias("doc_id"),
-        F.sha2(ascii_lower(F.coalesce(F.col(text), F.lit(""))), 256).alias("digest")), "text_digests")
+        _digest(text).alias("digest")), "text_digests")
     groups = staged(digests.groupBy("digest").agg(
         F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "digest_groups")
     index.append(groups)
@@ -68,8 +78,14 @@ def deduplicate(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text:
 
 def drop_exact_copies(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, that :func:`deduplicate` keeps."""
-    dropped = deduplicate(docs, index, key, text).where("NOT kept").select(F.col("doc_id").alias(key))
-    return docs.join(dropped.hint("merge"), key, "left_anti").select(docs.columns)
+    digest, = free_names(docs, "digest")
+    dropped = staged(deduplicate(docs, index, key, text).where("NOT kept").select(
+        F.col("doc_id").alias(key), F.col("text_sha256").alias(digest)), "dropped_copies")
+    keyed = docs.join(dropped.select(key).hint("merge"), key, "left_anti").where(F.col(key).isNotNull())
+    # Rows without a key are told apart by their text.
+    keyless = docs.where(F.col(key).isNull()).join(
+        dropped.where(F.col(key).isNull()).select(digest).distinct(), _digest(text) == F.col(digest), "left_anti")
+    return keyed.select(docs.columns).unionByName(keyless.select(docs.columns))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
