@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from hyperplane.llm.tables import staged
 
-# At most so many nodes, those with the largest shares of all edge ends, are joined by broadcast.
-HUBS = 50_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """node, component of every node that has an edge; ``edges`` has the long columns a and b.
@@ -18,38 +15,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node points straight at that one: first every larger neighbour of a node is
     tied to the node's lowest neighbour, then every smaller one.  The number of
     rounds grows with the logarithm of the component's size, and a round's
-    edges are written before the next begins.  A node that holds a large share of
-    the edges does not meet them all in one task.
+    edges are written before the next begins.  Where one node holds a large share
+    of the edges, Spark's adaptive skew join splits them.
     """
     down = staged(edges.where("a != b").select(
         F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct(), "edges")
     state = None
     while state != (state := _fingerprint(down)):
         ends = down.unionByName(down.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        hub_size = 2 * state[0] / HUBS
-        lowest = ends.groupBy("high").agg(F.least("high", F.min("low")).alias("root"), F.count("low").alias("n"))
-        larger = _join_nodes(ends.where("low > high"), lowest, hub_size).select(
-            F.col("low").alias("high"), F.col("root").alias("low"))
-        root = larger.groupBy("high").agg(F.min("low").alias("root"), F.count("low").alias("n"))
-        smaller = _join_nodes(larger, root, hub_size).where("low != root").select(
-            F.col("low").alias("high"), F.col("root").alias("low"))
-        down = staged(smaller.unionByName(root.select("high", F.col("root").alias("low"))).distinct(), "edges")
+        lowest = ends.groupBy("high").agg(F.least("high", F.min("low")).alias("root"))
+        larger = staged(ends.where("low > high").join(lowest, "high").select(F.col("low").alias("high"), F.col("root").alias("low")), "edges")
+        roots = larger.groupBy("high").agg(F.min("low").alias("root"))
+        smaller = larger.join(roots, "high").where("low != root").select(F.col("low").alias("high"), F.col("root").alias("low"))
+        down = staged(smaller.unionByName(roots.select("high", F.col("root").alias("low"))).distinct(), "edges")
     roots = down.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return down.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
 
 
-def _join_nodes(ends: DataFrame, nodes: DataFrame, hub_size: float) -> DataFrame:
-    """Each edge end with the root of its node ``high``.
-
-    ``nodes`` counts the edge ends of each node as n.  Nodes with more than
-    ``hub_size`` of them are fewer than ``HUBS``, so these are broadcast and
-    their edges stay where they are.
-    """
-    hubs = F.broadcast(nodes.where(F.col("n") > hub_size))
-    others = ends.join(hubs, "high", "left_anti").join(nodes.where(F.col("n") <= hub_size), "high")
-    return ends.join(hubs, "high").unionByName(others)
-
-
 def _fingerprint(edges: DataFrame) -> tuple:
     """Equal for equal sets of edges."""
     return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low")),

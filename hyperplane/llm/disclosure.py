@@ -14,24 +14,27 @@ those without the entity.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from hyperplane.llm.near_dedup import copy_groups
+from hyperplane.llm.copy_sketches import copy_groups, sketch_texts
 from hyperplane.llm.personal_data import KINDS, find_personal_data
-from hyperplane.llm.tables import join_groups, map_rows, read_table, staged
+from hyperplane.llm.tables import free_names, join_groups, map_rows, read_table, staged
 
 DISCLOSURE = 0.8
 # Different documents in which term and entity must meet, and the part of the term's documents that hold the entity.
-MIN_MEETINGS, MIN_SHARE = 5, 0.5
-# Shingles in common, in percent, from which documents are copies as evidence.
-COPY_PERCENT = 50
+MIN_MEETINGS, MIN_SHARE = 3, 0.5
+# Highest probability that so many meetings are chance, were words and entities spread at random.
+MAX_CHANCE = 1e-6
+# Shingles in common, in percent, from which documents are copies as evidence, and the signature values in a band.
+COPY_PERCENT, BAND_ROWS = 50, 3
 # Size of the table that tells most other words from disclosing terms; a power of two.
 SLOTS = 1 << 20
 DOCUMENTS_AT_ONCE = 2000
@@ -61,7 +64,7 @@ def _read_documents(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Rows of two kinds: one per document with its spans, and counts of the documents per word."""
     def counted(seen: list[np.ndarray]) -> tuple:
         terms, counts = np.unique(np.concatenate(seen), return_counts=True)
-        return None, None, None, None, None, None, terms, counts
+        return *[None] * 8, terms, counts
 
     def kernel(rows: Iterator[tuple]) -> Iterator[tuple]:
         seen = []
@@ -72,7 +75,8 @@ def _read_documents(docs: DataFrame, key: str, text: str) -> DataFrame:
             seen.append(np.unique(np.fromiter(map(_signed, words), np.int64, len(words))))
             yield (row, k, text_key, [dict(zip(("kind", "start", "end"), s)) for s in spans],
                    _hashes(value[start:end] for _, start, end in spans),
-                   _hashes(_WORD.findall(_outside(value, spans))) if spans else [], None, None)
+                   _hashes(_WORD.findall(_outside(value, spans))) if spans else [],
+                   *(sketch_texts([value], BAND_ROWS)[0] if spans else (None, None)), None, None)
             if len(seen) == DOCUMENTS_AT_ONCE:
                 yield counted(seen)
                 seen = []
@@ -81,12 +85,16 @@ def _read_documents(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     numbered = docs.select(F.monotonically_increasing_id(), F.col(key).cast("long"), F.xxhash64(text), text)
     return staged(map_rows(numbered, kernel, f"row long, doc_id long, text_key long, spans {_SPANS}, "
-                                             "entities array<long>, words array<long>, "
+                                             "entities array<long>, words array<long>, marks binary, bands array<long>, "
                                              "terms array<long>, counts array<long>"), "personal_data")
 
 
-def disclosing_terms(read: DataFrame, docs: DataFrame, threshold: float = DISCLOSURE,
-                     text: str = "text") -> DataFrame:
+def _chance(meetings: Column, expected: Column) -> Column:
+    """Logarithm of a bound on the probability of so many meetings where ``expected`` are usual (Chernoff's, for rare events)."""
+    return F.when(meetings > expected, meetings * (1 + F.log(expected / meetings)) - expected).otherwise(0.0)
+
+
+def disclosing_terms(read: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
     """entity, term, meetings, disclosure of the pairs at or above the threshold."""
     total = read.where("row IS NOT NULL").count()
     named = read.where("size(entities) > 0").select("row", "text_key", F.explode("entities").alias("entity"))
@@ -94,7 +102,8 @@ def disclosing_terms(read: DataFrame, docs: DataFrame, threshold: float = DISCLO
     entities = staged(named.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(
         (F.col("n_entity") >= MIN_MEETINGS) & (F.col("n_entity") < total)), "repeated_entities")
     held = staged(join_groups(named, entities, "entity", "n_entity"), "held_entities")
-    held = held.join(copy_groups(docs, held, COPY_PERCENT, text), "text_key")
+    holders = read.join(held.select("row").distinct(), "row", "left_semi")
+    held = held.join(copy_groups(holders, COPY_PERCENT), "text_key")
     # Terms of more documents than this cannot reach the least share with any entity.
     most = (entities.agg(F.max("n_entity")).first()[0] or 0) / MIN_SHARE
     counted = read.where("terms IS NOT NULL").select(F.explode(F.arrays_zip("terms", "counts")).alias("w"))
@@ -107,7 +116,9 @@ def disclosing_terms(read: DataFrame, docs: DataFrame, threshold: float = DISCLO
         F.count(F.lit(1)).alias("meetings"), F.count_distinct("copy_group").alias("different"))
     own = F.log(F.lit(float(total)) / F.col("n_entity"))
     share = F.col("meetings") / F.col("n_term")
-    return pairs.where((F.col("different") >= MIN_MEETINGS) & (share >= MIN_SHARE)).withColumn(
+    chance = _chance(F.col("different"), F.col("n_entity") * F.col("n_term") / F.lit(float(total)))
+    return pairs.where((F.col("different") >= MIN_MEETINGS) & (share >= MIN_SHARE) & (
+        chance <= math.log(MAX_CHANCE))).withColumn(
         "disclosure", 1 + F.log(share) / own).where(F.col("disclosure") >= threshold).select(
         "entity", "term", "meetings", "disclosure")
 
@@ -142,7 +153,7 @@ def find_disclosures(docs: DataFrame, threshold: float = DISCLOSURE, key: str =
     rows are documents like any other.
     """
     read = _read_documents(docs, key, text)
-    terms = staged(disclosing_terms(read, docs, threshold, text).select("term").distinct(), "disclosing_terms")
+    terms = staged(disclosing_terms(read, threshold).select("term").distinct(), "disclosing_terms")
     found = read.where("row IS NOT NULL")
     if terms.isEmpty():
         return found.select("doc_id", "spans")
@@ -181,9 +192,10 @@ def sanitise_documents(docs: DataFrame, threshold: float = DISCLOSURE, key: str
             return masked(value, list(own))
         return pd.Series([one(*row) for row in zip(texts, spans, known)], dtype=object)
 
-    spans = found.groupBy(F.col("doc_id").alias(key)).agg(F.max("spans").alias("_spans"))
-    return docs.join(spans.hint("merge"), key, "left").withColumn(
-        text, clean(F.col(text), F.col("_spans"), F.col(key).isNotNull())).select(docs.columns)
+    own, places = free_names(docs, "own", "places")
+    spans = found.groupBy(F.col("doc_id").alias(own)).agg(F.max("spans").alias(places))
+    return docs.join(spans.hint("merge"), F.col(key) == F.col(own), "left").withColumn(
+        text, clean(F.col(text), F.col(places), F.col(key).isNotNull())).select(docs.columns)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

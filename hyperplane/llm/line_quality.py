@@ -12,13 +12,14 @@ looked for in their whole text, so shared blocks of many lines go as a whole.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from hyperplane.llm.near_dedup import copy_groups
-from hyperplane.llm.tables import join_groups, map_rows, read_table, staged
+from hyperplane.llm.copy_sketches import copy_groups, sketch_texts
+from hyperplane.llm.tables import free_names, join_groups, map_rows, read_table, staged
 from hyperplane.llm.text_statistics import TextCounts, count_text, line_words
 
 # A line may be in one document in a hundred of its host, and in twenty in any case.
@@ -30,7 +31,9 @@ MIN_WORDS, MAX_REPEATED = 50, 0.5
 _PLAIN = bytes(48 if 48 <= b < 58 else b + 32 if 65 <= b < 91 else b for b in range(256))
 _COUNTS = ", ".join(f"{name} long" for name in TextCounts._fields)
 _SCHEMA = (f"row long, doc_id long, host string, text_key long, {_COUNTS}, "
-           "lines array<struct<line: long, words: long, places: array<int>>>")
+           "lines array<struct<line: long, words: long, places: array<int>>>, marks binary, bands array<long>")
+# Shingles in common, in percent, from which documents are copies as evidence, and the signature values in a band.
+COPY_PERCENT, BAND_ROWS = 80, 7
 
 
 def _signed_hash(value: bytes) -> int:
@@ -51,9 +54,10 @@ def _lines(text: str, words: list[list[bytes]]) -> list[tuple]:
 
 def _read_lines(docs: DataFrame, key: str, text: str, host: str) -> DataFrame:
     def kernel(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for row, k, name, text_key, value in rows:
-            words = line_words(value or "")
-            yield row, k, name, text_key, *count_text(value or "", words), _lines(value or "", words)
+        for some in batched(rows, 128):
+            for (*own, value), sketch in zip(some, sketch_texts([row[-1] for row in some], BAND_ROWS)):
+                words = line_words(value or "")
+                yield *own, *count_text(value or "", words), _lines(value or "", words), *sketch
 
     numbered = docs.select(F.monotonically_increasing_id(), F.col(key).cast("long"),
                            F.coalesce(F.col(host).cast("string"), F.lit("")), F.xxhash64(text), text)
@@ -67,16 +71,18 @@ def _above_limits(held: DataFrame, hosts: DataFrame) -> DataFrame:
         F.col("documents") > F.col("host_documents") * MAX_SHARE).select("place", "documents")
 
 
-def boilerplate_lines(lined: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
+def boilerplate_lines(lined: DataFrame) -> DataFrame:
     """row, words, places of every boilerplate line of a document."""
+    lined = lined.withColumn("host", F.xxhash64("host"))
     hosts = lined.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
     own = lined.select("row", "host", "text_key", F.explode("lines").alias("own")).select(
-        "row", "host", "text_key", F.concat_ws(":", F.col("own.line").cast("string"), "host").alias("place"),
+        "row", "host", "text_key", F.xxhash64("own.line", "host").alias("place"),
         "own.words", "own.places")
     shared = staged(_above_limits(own, hosts), "shared_lines")
     held = staged(join_groups(own, shared, "place", "documents").drop("documents"), "held_lines")
+    holders = lined.join(held.select("text_key").distinct(), "text_key", "left_semi")
     different = held.select("host", "place", "text_key").distinct().join(
-        copy_groups(docs, held, text=text), "text_key").select("host", "place", "copy_group").distinct()
+        copy_groups(holders, COPY_PERCENT), "text_key").select("host", "place", "copy_group").distinct()
     common = staged(_above_limits(different, hosts), "common_lines")
     return join_groups(held, common, "place", "documents").select("row", "words", "places")
 
@@ -90,11 +96,11 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
     like any other.
     """
     lined = _read_lines(docs, key, text, host)
-    removed = boilerplate_lines(lined, docs, text).groupBy("row").agg(
+    removed = boilerplate_lines(lined).groupBy("row").agg(
         F.sum("words").alias("gone"), F.flatten(F.collect_list("places")).alias("removed"))
     left = F.col("n_words") - F.coalesce("gone", F.lit(0))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    return lined.drop("lines", "host", "text_key").join(removed, "row", "left").withColumns({
+    return lined.drop("lines", "host", "text_key", "marks", "bands").join(removed, "row", "left").withColumns({
         "words_left": left, "base_failed": failed,
         "kept": ~failed & (left >= MIN_WORDS_LEFT) & (left >= MIN_PART_LEFT * F.col("n_words")),
     }).drop("row", "gone")
@@ -106,11 +112,12 @@ def clean_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ho
     Rows that repeat a key stay or go together.  Rows without a key cannot be
     looked up and are passed on as they are.
     """
-    judged = judge_documents(docs, key, text, host).groupBy(F.col("doc_id").alias(key)).agg(
-        F.bool_and("kept").alias("_kept"), F.max("removed").alias("_removed"))
-    kept_lines = F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains("_removed", i))
-    return docs.join(judged.hint("merge"), key, "left").where(F.coalesce("_kept", F.lit(True))).withColumn(
-        text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(F.array_join(kept_lines, "\n"))
+    own, good, gone = free_names(docs, "own", "good", "gone")
+    judged = judge_documents(docs, key, text, host).groupBy(F.col("doc_id").alias(own)).agg(
+        F.bool_and("kept").alias(good), F.max("removed").alias(gone))
+    kept_lines = F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains(gone, i))
+    return docs.join(judged.hint("merge"), F.col(key) == F.col(own), "left").where(F.coalesce(good, F.lit(True))).withColumn(
+        text, F.when(F.col(gone).isNull(), F.col(text)).otherwise(F.array_join(kept_lines, "\n"))
     ).select(docs.columns)
 
 

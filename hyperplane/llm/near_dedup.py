@@ -144,17 +144,6 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id"
     return docs.join(dropped.hint("merge"), key, "left_anti").select(docs.columns)
 
 
-def copy_groups(docs: DataFrame, wanted: DataFrame, percent: int = 80, text: str = "text") -> DataFrame:
-    """text_key, copy_group of the texts of ``docs`` whose xxhash64 is in ``wanted.text_key``.
-
-    Near duplicates share a group, so evidence can count them once.
-    """
-    texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).join(
-        wanted.select("text_key").distinct(), "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
-    return staged(near_duplicates(staged(texts, "different_texts"), percent, "text_key").select(
-        F.col("doc_id").alias("text_key"), F.col("component_id").alias("copy_group")), "copy_groups")
-
-
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document at a similarity of 0.85."""
     return near_duplicates(read_table(spark, data_dir, "documents"), percent=85)

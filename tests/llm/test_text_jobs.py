@@ -40,6 +40,24 @@ def test_exact_copies_and_a_second_delivery(spark, docs, tmp_path):
     assert {r["doc_id"] for r in exact_dedup.deduplicate(later, index).collect() if r["kept"]} == {51}
 
 
+@pytest.mark.parametrize("before, after", [(8, 3), (3, 8)])
+def test_an_index_outlives_its_catalog(spark, tmp_path, before, after):
+    docs = spark.range(60).selectExpr("id AS doc_id", "concat('Text ', id) AS text")
+    index = exact_dedup.DigestIndex(spark, str(tmp_path / "index"), buckets=before)
+    assert exact_dedup.drop_exact_copies(docs, index).count() == 60
+    spark.sql(f"DROP TABLE {index.name}")
+    later = exact_dedup.DigestIndex(spark, str(tmp_path / "index"), buckets=after)
+    again = docs.selectExpr("doc_id + 100 AS doc_id", "upper(text) AS text")
+    assert later.buckets == before and exact_dedup.drop_exact_copies(again, later).count() == 0
+
+
+def test_rows_without_a_key_go_where_their_text_has_one(spark, tmp_path):
+    # A column of the same name as one that the search uses.
+    docs = spark.createDataFrame([(1, "a b", 7), (None, "A b", 8), (None, "other", 9)], "doc_id long, text string, digest int")
+    kept = exact_dedup.drop_exact_copies(docs, exact_dedup.DigestIndex(spark, str(tmp_path / "index")))
+    assert sorted(r["digest"] for r in kept.collect()) == [7, 9]
+
+
 def test_near_duplicate_groups(docs):
     found = {r["doc_id"]: r for r in near_dedup.near_duplicates(docs).collect()}
     assert {k for k, r in found.items() if r["kept"]} == {0, 1, 2, 3, 6, 8, 10}
@@ -160,6 +178,13 @@ def test_names_go_from_fixed_phrases_and_from_everywhere(spark):
     assert clean[50] == texts[50]
 
 
+def test_a_name_in_three_documents_is_enough(spark):
+    # Made-up people: three different texts with one name and address, and three with two words in common by chance.
+    texts = [f"{own_words(n)} Quentin {own_words(n + 3000, 5)} q@example.org" for n in range(3)]
+    clean = cleaned(spark, [*texts, *(own_words(n, 20) for n in range(3, 1200))])
+    assert "Quentin" not in clean[0] + clean[1] + clean[2] and clean[700] == own_words(700, 20)
+
+
 def test_one_document_and_its_copies_disclose_nothing(spark):
     # Made up: one text names an address five times beside one word, another has 20 copies with one word changed.
     one = " ".join(f"{own_words(n, 9)} Quentin {own_words(n + 50, 9)} q@example.org" for n in range(5))
@@ -208,9 +233,7 @@ def test_every_document_is_packed_whole(docs):
     assert tokens.groupby(pieces.sequence_id).sum().max() <= 64
 
 
-@pytest.mark.parametrize("hubs", [components.HUBS, 8])
-def test_components_match_union_find(spark, monkeypatch, hubs):
-    monkeypatch.setattr(components, "HUBS", hubs)
+def test_components_match_union_find(spark):
     rng = np.random.default_rng(2)
     edges = [(500, i) for i in range(300, 700)]  # a star, a chain, scattered pairs, a loop, a repeated edge
     edges += [(i, i + 1) for i in range(1000, 1060)] + [(5, 5), (1, 2), (2, 1), (1, 2)]
