@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -32,10 +33,13 @@ MAX_WORDS, MIN_COUNT, TOP = 5, 100, 2000
 RANKED, TILE, CROWDED = 1 << 16, 1 << 10, 1 << 17
 # Bits that tell frequent phrases from most others.
 BITS = 1 << 26
-WORDS_AT_ONCE = 1 << 21
+# Words counted at once, and different pairs that a task adds up before it passes them on.
+WORDS_AT_ONCE, PAIRS_KEPT, PAIRS_PER_BATCH = 1 << 20, 1 << 21, 1 << 16
 # Ends of pieces become a word of their own; no word contains a full stop.
 _MARKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b".........")
 
+Counts = tuple[np.ndarray, np.ndarray, np.ndarray]  # left, right, n
+
 
 def piece_words(text: str | None) -> list[bytes]:
     """The words of a text with A-Z in lower case, and a full stop between pieces."""
@@ -89,7 +93,7 @@ class KnownPhrases:
     def __init__(self, phrases: DataFrame):
         slot = F.col("id").bitwiseAND(F.lit(BITS - 1))
         bits = phrases.groupBy(F.shiftright(slot, 6).alias("place")).agg(
-            F.bit_or(F.expr(f"shiftleft(1L, int(id & 63))")).alias("bits")).toArrow()
+            F.bit_or(F.expr("shiftleft(1L, int(id & 63))")).alias("bits")).toArrow()
         self.bits = np.zeros(BITS // 64, np.uint64)
         self.bits[bits["place"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
         top = phrases.orderBy(F.desc("n"), "id").select("id").limit(RANKED).toArrow()["id"].to_numpy().view(np.uint64)
@@ -107,7 +111,7 @@ class KnownPhrases:
         return np.where(self.by_id[place] == ids, self.ranks[place], -1)
 
 
-def count_pairs(ids: np.ndarray, known: KnownPhrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def count_pairs(ids: np.ndarray, known: KnownPhrases) -> Counts:
     """left, right, n of every pair of neighbours in ``ids``; 0 has no neighbours."""
     both = (ids[:-1] != 0) & (ids[1:] != 0)
     left, right = ids[:-1][both], ids[1:][both]
@@ -131,6 +135,28 @@ def count_pairs(ids: np.ndarray, known: KnownPhrases) -> tuple[np.ndarray, np.nd
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
+def _added_up(parts: list[Counts]) -> Counts:
+    left, right, n = (np.concatenate(column) for column in zip(*parts))
+    _, first, which = np.unique(pair_ids(left, right), return_index=True, return_inverse=True)
+    return left[first], right[first], np.bincount(which, n, len(first)).astype(np.int64)
+
+
+def _merged(counts: Iterable[Counts]) -> Iterator[Counts]:
+    """The same counts with each pair as few times as fits in memory."""
+    parts, size, merged = [], 0, 0
+    for part in counts:
+        parts.append(part)
+        size += len(part[2])
+        if size > merged + PAIRS_KEPT // 2:
+            parts = [_added_up(parts)]
+            size = merged = len(parts[0][2])
+            if merged > PAIRS_KEPT:
+                yield parts[0]
+                parts, size, merged = [], 0, 0
+    if parts:
+        yield _added_up(parts)
+
+
 def _counted_pairs(source: DataFrame, read: Callable, joins: int, known: KnownPhrases) -> DataFrame:
     """left, right, n: how often frequent phrases follow each other, one word further on.
 
@@ -138,12 +164,16 @@ def _counted_pairs(source: DataFrame, read: Callable, joins: int, known: KnownPh
     """
     shared = source.sparkSession.sparkContext.broadcast(known)
 
-    def kernel(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for ids in read(rows):
-            for _ in range(joins):
-                ids = pair_ids(ids[:-1], ids[1:])
-            left, right, n = count_pairs(shared.value.only(ids), shared.value)
-            yield from zip(left.view(np.int64).tolist(), right.view(np.int64).tolist(), n.tolist())
+    def counted(ids: np.ndarray) -> Counts:
+        for _ in range(joins):
+            ids = pair_ids(ids[:-1], ids[1:])
+        return count_pairs(shared.value.only(ids), shared.value)
+
+    def kernel(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        for counts in _merged(map(counted, read(rows))):
+            for start in range(0, len(counts[2]), PAIRS_PER_BATCH):
+                yield pa.record_batch([column[start:start + PAIRS_PER_BATCH].view(np.int64) for column in counts],
+                                      names=["left", "right", "n"])
 
     return map_rows(source, kernel, "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("n"))
 

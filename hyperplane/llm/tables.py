@@ -66,7 +66,8 @@ def map_rows(df: DataFrame, kernel: Callable[[Iterator[tuple]], Iterable[tuple]]
     """Run ``kernel`` over each partition: an iterator of row tuples in, row tuples out.
 
     Rows cross between the JVM and Python as Arrow batches; only a few hundred
-    at a time are Python objects, so long texts do not add up in memory.
+    at a time are Python objects, so long texts do not add up in memory.  A kernel
+    with very many narrow rows may give whole Arrow batches in place of tuples.
     """
     spark_schema = T.StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
@@ -85,6 +86,9 @@ def map_rows(df: DataFrame, kernel: Callable[[Iterator[tuple]], Iterable[tuple]]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for row in kernel(rows(batches)):
+            if isinstance(row, pa.RecordBatch):
+                yield row
+                continue
             found.append(row)
             size += 64 + sum(len(v) for v in row if isinstance(v, (bytes, str)))
             if size >= BYTES_AT_ONCE:

@@ -146,7 +146,10 @@ def brute_collocations(rows, top, min_count):
     return found
 
 
-def test_collocations_equal_brute_force(spark):
+@pytest.mark.parametrize("kept", [phrases.PAIRS_KEPT, 8])
+def test_collocations_equal_brute_force(spark, monkeypatch, kept):
+    monkeypatch.setattr(phrases, "PAIRS_KEPT", kept)
+    monkeypatch.setattr(phrases, "WORDS_AT_ONCE", 1000)
     rng = random.Random(3)
     common = "the of New york CITY state a Ä 東京 b-c".split(" ")
     texts = [(n, rng.choice([" ", "\t", "  "]).join(
