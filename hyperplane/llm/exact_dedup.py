@@ -29,8 +29,8 @@ class DigestIndex:
         self.spark, self.path = spark, path
         layout = read_if_present(spark, f"{path}/_layout", "buckets int")
         if layout is None:
-            layout = spark.createDataFrame(
-                [(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")),)], "buckets int")
+            layout = spark.range(1).select(
+                F.lit(buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))).alias("buckets"))
             layout.write.parquet(f"{path}/_layout")
         self.buckets = layout.first()["buckets"]
         self.name = f"digest_index_{zlib.crc32(path.encode()):08x}"
