@@ -25,7 +25,6 @@ from hyperplane.sources import models as M
 from hyperplane.sources import pets, points
 from hyperplane.sources.models import VALID_MODELS_CTES as _M
 from hyperplane.sources.pets import PET_ROWS_CTES as _P
-from hyperplane.streaming.tables import VersionedTable
 
 
 def _models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +106,10 @@ def batch_score_unlabelled(spark: SparkSession, data_dir: str, model_id: int | N
     out = rows.select("measure_id", "clinic_id", h.alias("probability")).withColumn(
         "predicted_species", F.when(F.col("probability") >= 0.5, F.lit("dog")).otherwise(F.lit("cat")))
     target = out_dir or f"{checkpoint_root(spark)}/hyperplane/unlabelled_predictions"
-    predictions = VersionedTable(spark, f"{target}/model_id={model.model_id}",
-                                 ", ".join(f"{name} {kind}" for name, kind in out.dtypes))
-    predictions.commit(out)
-    return predictions.read()
+    # The model's partition is written by its path, so that a run without rows replaces the last one too.
+    partition = f"{target}/model_id={model.model_id}"
+    out.write.mode("overwrite").parquet(partition)
+    return spark.read.schema(out.schema).parquet(partition)
 
 
 def misclassified_rows(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:

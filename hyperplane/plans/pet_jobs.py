@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyperplane.operators import features as feat
-from hyperplane.session import read_if_present, table_path, work_path
+from hyperplane.session import read_if_present, replace_partitions, table_path, work_path
 from hyperplane.sources import pets
 from hyperplane.sources.pets import PET_ROWS_CTES as _P
 from hyperplane.sources.synthetic import GaussianClass, gaussian_classes
@@ -197,74 +197,33 @@ def gaussian_stand_in_job(spark: SparkSession, data_dir: str, seed: int = 11,
 
 # ---------------------------------------------------------------- upserts
 
-# Target rows per bucket.  A table that outgrows twice that is written anew with more buckets.
-ROWS_PER_MERGE_BUCKET = 500_000
-_MANIFEST_SCHEMA = "version int, bucket int, path string, buckets int"
-
-
-def _manifest(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    return read_if_present(spark, f"{table_dir}/_log", _MANIFEST_SCHEMA)
-
-
-def _current_paths(spark: SparkSession, table_dir: str) -> tuple[int, dict[int, str], int | None]:
-    """Latest version, its bucket paths and the table's bucket count (None before the first merge)."""
-    log = _manifest(spark, table_dir)
-    if log is None or log.isEmpty():
-        return 0, {}, None
-    last = log.agg(F.max("version")).collect()[0][0]
-    rows = log.filter(F.col("version") == last).select("bucket", "path", "buckets").collect()
-    return int(last), {int(r["bucket"]): r["path"] for r in rows}, int(rows[0]["buckets"])
+def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> None:
+    """Merge a delivery batch into the current table kept under ``table_dir``.
 
+    The table is plain Parquet, partitioned by ranges of measure_id.  A merge
+    reads the partitions that the batch touches, keeps per measure_id the row
+    with the greatest loaded_at, and puts the result in their place.  Applying
+    a batch again gives the same rows.  Spark moves the finished files at the
+    very end; if its driver is lost in that moment, load the table anew from
+    the deliveries.
+    """
+    batch = batch.select(*pets.RAW_COLUMNS, pets.id_range().alias("id_range"))
+    touched = [r[0] for r in batch.select("id_range").distinct().collect()]  # at most pets.ID_RANGES numbers
+    stored = _current_table(spark, table_dir).where(F.col("id_range").isin(touched))
+    merged = pets.latest_raw_rows(stored.unionByName(batch))
+    # Gathers each range in few files, and splits a range that is too large for one task.
+    replace_partitions(merged.hint("rebalance", F.col("id_range")), table_dir, "id_range")
 
-def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, buckets: int | None = None) -> int:
-    """Merge a delivery batch into the current table kept under ``table_dir``; returns the version.
 
-    The table is split into hash buckets of measure_id; their number is
-    chosen when the table is created (``buckets``, or about
-    ``ROWS_PER_MERGE_BUCKET`` rows each) and kept afterwards.  A merge
-    reads only the buckets the batch touches, keeps per measure_id the row with
-    the greatest loaded_at, and writes those buckets anew; untouched buckets
-    carry over by reference.  A small manifest (version, bucket, path) is
-    appended last, so readers see either the old or the new version.
-    Re-applying a batch gives the same rows.
-    """
-    version, paths, existing = _current_paths(spark, table_dir)
-    if existing is not None:
-        stored = spark.read.parquet(*paths.values()).count() if paths else 0
-        wanted = -(-(stored + batch.count()) // ROWS_PER_MERGE_BUCKET)
-        buckets = wanted if wanted > 2 * existing else existing
-    elif buckets is None:
-        buckets = max(1, -(-batch.count() // ROWS_PER_MERGE_BUCKET))
-    bucket = F.pmod(F.xxhash64("measure_id"), F.lit(buckets))
-    batch = batch.select(*pets.RAW_COLUMNS).withColumn("_bucket", bucket)
-    touched = [int(r[0]) for r in batch.select("_bucket").distinct().collect()]
-    regrouped = existing not in (None, buckets)  # then every row may change its bucket
-    old = [*paths.values()] if regrouped else [paths[b] for b in touched if b in paths]
-    combined = batch
-    if old:
-        combined = spark.read.parquet(*old).select(*pets.RAW_COLUMNS).withColumn(
-            "_bucket", bucket).unionByName(batch)
-    if regrouped:
-        touched, paths = [int(r[0]) for r in combined.select("_bucket").distinct().collect()], {}
-    merged = pets.latest_raw_rows(combined)
-    version += 1
-    target = f"{table_dir}/data/v{version:05d}"
-    merged.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(target)
-    new_paths = dict(paths)
-    for b in touched:
-        new_paths[b] = f"{target}/_bucket={b}"
-    manifest = [(version, b, p, buckets) for b, p in sorted(new_paths.items())]
-    spark.createDataFrame(manifest, _MANIFEST_SCHEMA).coalesce(1).write.mode(
-        "append").parquet(f"{table_dir}/_log")
-    return version
+def _current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    schema = f"{pets.RAW_SCHEMA}, id_range int"
+    stored = read_if_present(spark, table_dir, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
 
 
 def current_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current table: every bucket of the latest committed version."""
-    _, paths, _ = _current_paths(spark, table_dir)
-    if not paths:
-        return spark.createDataFrame([], pets.RAW_SCHEMA)
-    return spark.read.parquet(*paths.values()).select(*pets.RAW_COLUMNS)
+    """The current table: one row per measure_id with every raw column."""
+    return _current_table(spark, table_dir).select(*pets.RAW_COLUMNS)
 
 
 def upsert_pet_measurements(spark: SparkSession, data_dir: str, batches: int = 3,

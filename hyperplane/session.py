@@ -61,6 +61,11 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame |
         return None
 
 
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write ``rows`` partitioned by ``columns``; of the table at ``path``, only partitions that they hold are replaced."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
+
 def table_path(base: str, name: str) -> str:
     """Path of a table ``name`` inside a data folder ``base``."""
     return os.path.join(base, f"{name}.parquet")

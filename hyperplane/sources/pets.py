@@ -28,6 +28,10 @@ UNKNOWN = -1
 # Values that measuring devices store when they have none.
 DEVICE_CODES = (-1.0, 9999.0)
 
+# Ids of one range agree in all but this many low bits.
+ID_RANGE_BITS = 20
+ID_RANGES = 8192
+
 
 def read_pet_measurements(spark: SparkSession, path: str) -> DataFrame:
     """The raw pet measurement table."""
@@ -86,6 +90,16 @@ def latest_raw_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def id_range() -> Column:
+    """Number of the range of about a million neighbouring measurement ids that a row belongs to.
+
+    Partitioned by it, a table gives up only few partitions to a delivery of
+    recent measurements.  Numbers repeat after ``ID_RANGES`` ranges, so there
+    are never more partitions than that, whatever the ids are.
+    """
+    return F.pmod(F.shiftright("measure_id", ID_RANGE_BITS), F.lit(ID_RANGES)).cast("int")
+
+
 def features_finite() -> Column:
     return is_finite(F.col("x1")) & is_finite(F.col("x2"))
 

@@ -2,9 +2,10 @@
 
 Each job runs its stream with ``trigger(availableNow=True)`` and a checkpoint
 location below the shared checkpoint folder, so a stopped job restarted with
-the same folders continues where it left off.  A replayed batch changes nothing:
-sinks skip a batch that they hold already, by its number or by its keys.  Each
-job returns its final result as a DataFrame.
+the same folders continues where it left off.  Each batch is stored as a
+partition of its own, which a replay of the batch replaces.  What a batch costs
+depends on its own rows; rows delivered by several batches are told apart when
+a table is read.  Each job returns its final result as a DataFrame.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from hyperplane.operators.scoring import linear_score, polynomial_scores
 from hyperplane.session import read_if_present, table_path, work_path
 from hyperplane.sources import models as M
 from hyperplane.sources import pets, points
-from hyperplane.streaming.tables import VersionedTable
+from hyperplane.streaming.tables import read_epochs, write_epoch
 
 PET_SCHEMA = ("measure_id bigint, pet_id bigint, clinic_id bigint, species string, "
               "whisker_length double, ear_flappiness_index double, measured_at timestamp, "
@@ -44,9 +45,9 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, schema: str,
     return stream.parquet(path)
 
 
-def run_to_end(stream: DataFrame, process, checkpoint: str) -> None:
+def run_to_end(stream: DataFrame, process, checkpoint: str, output: str = "append") -> None:
     """Process everything available now, batch by batch, then stop."""
-    query = (stream.writeStream.foreachBatch(process)
+    query = (stream.writeStream.outputMode(output).foreachBatch(process)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -55,22 +56,20 @@ def run_to_end(stream: DataFrame, process, checkpoint: str) -> None:
 # ---------------------------------------------------------------- point lines
 
 def stream_ingest_point_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """file_name, line_no, x1, x2, label: valid lines kept once each; rejects quarantined."""
+    """file_name, line_no, x1, x2, label: valid lines kept once each; rejects quarantined.
+
+    Rejected lines stand in the table ``quarantine`` with their reason, once for
+    each batch that delivered them.
+    """
     base = folder or work_path(spark, "stream_points")
-    valid_t = VersionedTable(spark, f"{base}/points", "file_name string, line_no bigint, x1 double, x2 double, label int")
-    bad_t = VersionedTable(spark, f"{base}/quarantine", "file_name string, line_no bigint, reason string, line string")
 
     def process(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        keys = ["file_name", "line_no"]
-        new_valid = points.valid_points(batch)
-        new_bad = points.quarantined_lines(batch)
-        valid_t.append(new_valid.join(valid_t.read().select(*keys), keys, "left_anti"))
-        bad_t.append(new_bad.join(bad_t.read().select(*keys), keys, "left_anti"))
-        batch.unpersist()
+        write_epoch(points.valid_points(batch), f"{base}/points", epoch)
+        write_epoch(points.quarantined_lines(batch), f"{base}/quarantine", epoch)
 
     run_to_end(read_stream(spark, data_dir, "point_lines", POINT_SCHEMA), process, f"{base}/_checkpoint")
-    return valid_t.read()
+    stored = read_epochs(spark, f"{base}/points", "file_name string, line_no bigint, x1 double, x2 double, label int")
+    return stored.drop("epoch").dropDuplicates(["file_name", "line_no"])
 
 
 def stream_score_point_lines(spark: SparkSession, data_dir: str, model_id: int | None = None,
@@ -99,7 +98,7 @@ def stream_score_point_lines(spark: SparkSession, data_dir: str, model_id: int |
 # ---------------------------------------------------------------- pet measurements
 
 _DELIVERED_SCHEMA = ("measure_id bigint, loaded_at timestamp, clinic_id bigint, species_code int, "
-                     "x1 double, x2 double, epoch bigint")
+                     "x1 double, x2 double, id_range int")
 
 
 def _current(delivered: DataFrame) -> DataFrame:
@@ -109,42 +108,54 @@ def _current(delivered: DataFrame) -> DataFrame:
         *[F.max_by(c, "loaded_at").alias(c) for c in ["clinic_id", "species_code", "x1", "x2"]])
 
 
-def _store_deliveries(spark: SparkSession, data_dir: str, base: str, on_change=None) -> VersionedTable:
-    """Add the stream's measurements to a table below ``base``, each micro-batch once.
+def _sum_changes(spark: SparkSession, data_dir: str, base: str, schema: str, changes) -> DataFrame:
+    """Run the measurement stream; returns what each of its micro-batches changed in the counts.
 
-    After each batch, ``on_change(before, after, epoch)`` gets the current rows
-    of the measurements in that batch, without and with it.  A replayed batch
-    gets the same two tables again.
+    ``changes(before, after)`` gets the current rows of the measurements in a
+    batch, without and with the batch, and returns rows of ``schema`` to add up.
+    Earlier deliveries are read only from the id ranges that the batch touches.
     """
-    delivered = VersionedTable(spark, f"{base}/delivered", _DELIVERED_SCHEMA)
-
     def process(batch: DataFrame, epoch: int) -> None:
-        if not delivered.committed_epoch(epoch):
-            delivered.append(batch.select(
-                "measure_id", "loaded_at", "clinic_id", pets.species_code(F.col("species")).alias("species_code"),
-                F.col("whisker_length").alias("x1"), F.col("ear_flappiness_index").alias("x2"),
-                F.lit(epoch).cast("long").alias("epoch")), epoch)
-        if on_change:
-            stored = delivered.read()
-            fresh = stored.filter(F.col("epoch") == epoch)
-            earlier = stored.filter(F.col("epoch") < epoch).join(fresh.select("measure_id"), "measure_id", "left_semi")
-            earlier = earlier.persist()
-            on_change(_current(earlier), _current(earlier.unionByName(fresh)), epoch)
-            earlier.unpersist()
+        write_epoch(batch.select(
+            "measure_id", "loaded_at", "clinic_id", pets.species_code(F.col("species")).alias("species_code"),
+            F.col("whisker_length").alias("x1"), F.col("ear_flappiness_index").alias("x2"),
+            pets.id_range().alias("id_range")), f"{base}/delivered", epoch, "id_range")
+        stored = read_epochs(spark, f"{base}/delivered", _DELIVERED_SCHEMA)
+        fresh = stored.where(F.col("epoch") == epoch)
+        touched = [r[0] for r in fresh.select("id_range").distinct().collect()]  # at most pets.ID_RANGES numbers
+        earlier = stored.where((F.col("epoch") < epoch) & F.col("id_range").isin(touched)).join(
+            fresh.select("measure_id"), "measure_id", "left_semi").persist()
+        write_epoch(changes(_current(earlier), _current(earlier.unionByName(fresh))), f"{base}/changes", epoch)
+        earlier.unpersist()
 
     run_to_end(read_stream(spark, data_dir, "pet_measurements", PET_SCHEMA), process, f"{base}/_checkpoint")
-    return delivered
+    return read_epochs(spark, f"{base}/changes", schema)
 
 
 def stream_score_measurements(spark: SparkSession, data_dir: str, model_id: int | None = None,
                               folder: str | None = None) -> DataFrame:
-    """measure_id, probability, prediction for each measurement's latest row with finite features."""
+    """measure_id, probability, prediction for each measurement's latest row with finite features.
+
+    Each micro-batch scores and stores its own rows.  A later correction takes
+    the place of a prediction, and removes it if a feature is no longer finite.
+    """
     models = M.read_models(spark, f"{data_dir}/models.parquet")
     model = M.fetch_model(models, model_id if model_id is not None else M.first_valid_model_id(models))
-    delivered = _store_deliveries(spark, data_dir, folder or work_path(spark, "stream_scores"))
-    return pets.scorable_rows(_current(delivered.read())).select(
-        "measure_id", sigmoid(linear_score(model)).alias("probability"),
-        logistic_prediction(linear_score(model)).alias("prediction"))
+    base = folder or work_path(spark, "stream_scores")
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        rows = batch.select("measure_id", "loaded_at", F.col("whisker_length").alias("x1"),
+                            F.col("ear_flappiness_index").alias("x2"))
+        z = F.when(pets.features_finite(), linear_score(model))
+        write_epoch(rows.select("measure_id", "loaded_at", sigmoid(z).alias("probability"),
+                                F.when(z.isNotNull(), logistic_prediction(z)).alias("prediction")),
+                    f"{base}/predictions", epoch)
+
+    run_to_end(read_stream(spark, data_dir, "pet_measurements", PET_SCHEMA), process, f"{base}/_checkpoint")
+    stored = read_epochs(spark, f"{base}/predictions",
+                         "measure_id bigint, loaded_at timestamp, probability double, prediction int")
+    return stored.groupBy("measure_id").agg(
+        *[F.max_by(c, "loaded_at").alias(c) for c in ["probability", "prediction"]]).where("probability IS NOT NULL")
 
 
 def stream_label_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -153,20 +164,17 @@ def stream_label_counts(spark: SparkSession, data_dir: str, folder: str | None =
     Each micro-batch adds its changes to the counts: plus one for a new row,
     minus one for the row that it replaces.
     """
-    base = folder or work_path(spark, "stream_label_counts")
-    changes = VersionedTable(spark, f"{base}/changes", "clinic_id bigint, label int, rows bigint")
     label = F.when(F.col("species_code").isin(0, 1), F.col("species_code")).alias("label")
 
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy("clinic_id", "label").agg(F.sum("rows").alias("rows")).filter("rows <> 0")
 
-    def add(before: DataFrame, after: DataFrame, epoch: int) -> None:
-        if not changes.committed_epoch(epoch):
-            changes.append(summed(after.select("clinic_id", label, F.lit(1).alias("rows")).unionByName(
-                before.select("clinic_id", label, F.lit(-1).alias("rows")))), epoch)
+    def changes(before: DataFrame, after: DataFrame) -> DataFrame:
+        return summed(after.select("clinic_id", label, F.lit(1).alias("rows")).unionByName(
+            before.select("clinic_id", label, F.lit(-1).alias("rows"))))
 
-    _store_deliveries(spark, data_dir, f"{base}/state", add)
-    return summed(changes.read())
+    return summed(_sum_changes(spark, data_dir, folder or work_path(spark, "stream_label_counts"),
+                               "clinic_id bigint, label int, rows bigint", changes))
 
 
 def stream_error_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -176,60 +184,46 @@ def stream_error_counts(spark: SparkSession, data_dir: str, folder: str | None =
     """
     models = M.valid_linear_models(M.read_models(spark, f"{data_dir}/models.parquet")).filter(
         F.col("family") == "random_search").select("model_id", "intercept", "weights").dropDuplicates(["model_id"])
-    base = folder or work_path(spark, "stream_error_counts")
-    changes = VersionedTable(spark, f"{base}/changes", "model_id bigint, errors bigint, n_rows bigint")
 
     def usable(rows: DataFrame, sign: int) -> DataFrame:
         return pets.usable_rows(rows.withColumn("measured_at", F.lit(None))).withColumn("sign", F.lit(sign))
 
-    def add(before: DataFrame, after: DataFrame, epoch: int) -> None:
-        if not changes.committed_epoch(epoch):
-            counts = error_counts(usable(after, 1).unionByName(usable(before, -1)), models, group_col="sign")
-            changes.append(counts.groupBy("model_id").agg(
-                *[F.sum(F.col("grp") * F.col(c)).alias(c) for c in ["errors", "n_rows"]]), epoch)
+    def changes(before: DataFrame, after: DataFrame) -> DataFrame:
+        counts = error_counts(usable(after, 1).unionByName(usable(before, -1)), models, group_col="sign")
+        return counts.groupBy("model_id").agg(
+            *[F.sum(F.col("grp") * F.col(c)).alias(c) for c in ["errors", "n_rows"]])
 
-    _store_deliveries(spark, data_dir, f"{base}/state", add)
-    totals = changes.read().groupBy("model_id").agg(*[F.sum(c).alias(c) for c in ["errors", "n_rows"]])
+    stored = _sum_changes(spark, data_dir, folder or work_path(spark, "stream_error_counts"),
+                          "model_id bigint, errors bigint, n_rows bigint", changes)
+    totals = stored.groupBy("model_id").agg(*[F.sum(c).alias(c) for c in ["errors", "n_rows"]])
     return models.select("model_id").join(totals, "model_id", "left").fillna(0, ["errors", "n_rows"])
 
 
-def stream_daily_clinic_counts(spark: SparkSession, data_dir: str, lateness: str = "31 days",
+def stream_daily_clinic_counts(spark: SparkSession, data_dir: str, lateness_days: int = 31,
                                folder: str | None = None) -> DataFrame:
     """clinic_id, day, rows, closed: labelled measurements per clinic and measurement day.
 
     Each measure_id counts once.  A day is closed once the watermark (latest
-    measurement time seen, minus ``lateness``) has passed its end; closed days
-    no longer change and their state is dropped.
+    measurement time seen, minus ``lateness_days``) has passed its end; closed days
+    no longer change and their state is dropped.  Each micro-batch stores the
+    counts that it changed; the latest count of a clinic and day holds.
     """
     base = folder or work_path(spark, "stream_daily_counts")
-    out = VersionedTable(spark, f"{base}/days",
-                         "clinic_id bigint, day date, rows bigint, closed boolean")
     stream = read_stream(spark, data_dir, "pet_measurements", PET_SCHEMA)
-    labelled = (stream.withWatermark("measured_at", lateness)
+    labelled = (stream.withWatermark("measured_at", f"{lateness_days} days")
                 .dropDuplicatesWithinWatermark(["measure_id"])
                 .filter(pets.species_code(F.col("species")).isin(0, 1)))
     counts = labelled.groupBy(F.window("measured_at", "1 day").alias("w"), "clinic_id").agg(
         F.count(F.lit(1)).alias("rows"))
-    seconds = int(lateness.split()[0]) * 86400
 
     def process(batch: DataFrame, epoch: int) -> None:
-        fresh = batch.select("clinic_id", F.to_date(F.col("w.start")).alias("day"),
-                             F.col("rows").cast("long"), F.col("w.end").alias("_end"))
-        keys = ["clinic_id", "day"]
-        old = out.read()
-        kept = old.join(fresh.select(*keys), [old[k].eqNullSafe(fresh[k]) for k in keys], "left_anti")
-        seen = kept.select("day").unionByName(fresh.select("day")).agg(F.max("day")).collect()[0][0]
-        merged = kept.unionByName(fresh.drop("_end").withColumn("closed", F.lit(False)))
-        if seen is not None:
-            limit = F.date_add(F.lit(seen), -(seconds // 86400))
-            merged = merged.withColumn("closed", F.col("day") < limit)
-        out.commit(merged)
-
-    query = (counts.writeStream.outputMode("update").foreachBatch(process)
-             .option("checkpointLocation", f"{base}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return out.read()
+        write_epoch(batch.select("clinic_id", F.to_date("w.start").alias("day"), "rows"), f"{base}/days", epoch)
+
+    run_to_end(counts, process, f"{base}/_checkpoint", "update")
+    stored = read_epochs(spark, f"{base}/days", "clinic_id bigint, day date, rows bigint")
+    newest = stored.agg(F.max("day")).first()[0]
+    return stored.groupBy("clinic_id", "day").agg(F.max_by("rows", "epoch").alias("rows")).withColumn(
+        "closed", F.col("day") < F.date_sub(F.lit(newest), lateness_days))
 
 
 # ---------------------------------------------------------------- employees
@@ -251,25 +245,22 @@ def stream_one_hot_employees(spark: SparkSession, data_dir: str, folder: str | N
     vocab = spark.read.schema(schema).parquet(f"{base}/vocabulary").select(
         F.col("source_column").alias("v_column"), F.col("category").alias("v_category"), "position", "feature")
     vocab_side = onehot.small_enough(vocab)
-    hot_t = VersionedTable(spark, f"{base}/encoded",
-                           "employee_id bigint, source_column string, category string, feature string, position int")
-    bad_t = VersionedTable(spark, f"{base}/quarantine", "employee_id bigint, source_column string, category string")
 
     def process(batch: DataFrame, epoch: int) -> None:
         cells = onehot.long_categories(batch, cols, "employee_id")
         cond = (F.col("source_column") == F.col("v_column")) & F.col("category").eqNullSafe(F.col("v_category"))
         joined = cells.join(vocab_side, cond, "left").persist()
         unknown = joined.filter(F.col("position").isNull()).select("employee_id", "source_column", "category")
-        bad_ids = unknown.select("employee_id").distinct()
-        good = joined.join(bad_ids, "employee_id", "left_anti").select(
+        good = joined.join(unknown.select("employee_id").distinct(), "employee_id", "left_anti").select(
             "employee_id", "source_column", "category", "feature", F.col("position").cast("int"))
-        done = hot_t.read().select("employee_id").distinct()
-        hot_t.append(good.join(done, "employee_id", "left_anti"))
-        bad_done = bad_t.read().select("employee_id").distinct()
-        bad_t.append(unknown.join(bad_done, "employee_id", "left_anti"))
+        write_epoch(good, f"{base}/encoded", epoch)
+        write_epoch(unknown, f"{base}/quarantine", epoch)
         joined.unpersist()
 
     run_to_end(read_stream(spark, data_dir, "employees", EMPLOYEE_SCHEMA), process, f"{base}/_checkpoint")
-    return hot_t.read()
-
-
+    stored = read_epochs(spark, f"{base}/encoded",
+                         "employee_id bigint, source_column string, category string, feature string, position int")
+    # A record delivered again is taken as it came first.
+    cell = F.struct("category", "feature", "position")
+    return stored.groupBy("employee_id", "source_column").agg(F.min_by(cell, "epoch").alias("cell")).select(
+        "employee_id", "source_column", "cell.*")

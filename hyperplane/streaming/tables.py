@@ -1,11 +1,8 @@
-"""A table kept as immutable versioned files, committed once per micro-batch.
+"""Micro-batches kept as Parquet partitions, one ``epoch`` for each batch.
 
-Streaming sinks here are written with ``foreachBatch``.  A micro-batch can be
-replayed after a failure, so each batch's merge is idempotent: applying the
-same batch twice leaves the same rows.  Each commit writes a new folder, either
-a whole snapshot or rows to add to the last version, and then appends its number
-to a small log table; readers use the highest logged version, so a half-written
-folder is never read.
+A batch that failed is delivered again under the same number, with the same
+rows.  Spark's dynamic partition overwrite then puts its rows in place of those
+written before, so every batch counts once.  No batch touches what others wrote.
 """
 
 from __future__ import annotations
@@ -13,54 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyperplane.session import read_if_present
+from hyperplane.session import read_if_present, replace_partitions
 
-# ``first`` is the oldest folder that a version consists of; without it, the version is one folder.
-_LOG_SCHEMA = "version int, epoch bigint, first int"
 
+def write_epoch(rows: DataFrame, path: str, epoch: int, *within: str) -> None:
+    """Store a batch's rows as partition ``epoch``, partitioned further by the columns ``within``."""
+    replace_partitions(rows.withColumn("epoch", F.lit(epoch).cast("long")), path, "epoch", *within)
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
 
-    def _log(self) -> DataFrame | None:
-        return read_if_present(self.spark, f"{self.path}/_log", _LOG_SCHEMA)
-
-    def _folders(self) -> range:
-        """The numbers of the folders that the last version consists of."""
-        log = self._log()
-        last = log and log.agg(F.max(F.struct("version", F.coalesce("first", "version").alias("first")))).first()[0]
-        return range(last["first"], last["version"] + 1) if last else range(1, 1)
-
-    def version(self) -> int:
-        return self._folders().stop - 1
-
-    def read(self) -> DataFrame:
-        folders = self._folders()
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/v{v:06d}" for v in folders))
-
-    def committed_epoch(self, epoch: int) -> bool:
-        """Whether a micro-batch with this epoch id has already been committed."""
-        log = self._log()
-        if log is None:
-            return False
-        return log.filter(log["epoch"] == epoch).limit(1).count() > 0
-
-    def commit(self, rows: DataFrame, epoch: int | None = None) -> int:
-        """Make ``rows`` the whole table."""
-        return self._write(rows, epoch, None)
-
-    def append(self, rows: DataFrame, epoch: int | None = None) -> int:
-        """Add ``rows`` to the table; nothing older is written again."""
-        return self._write(rows, epoch, self._folders().start)
-
-    def _write(self, rows: DataFrame, epoch: int | None, first: int | None) -> int:
-        v = self.version() + 1
-        rows.write.mode("overwrite").parquet(f"{self.path}/v{v:06d}")
-        self.spark.createDataFrame([(v, epoch, first or v)], _LOG_SCHEMA).write.mode(
-            "append").parquet(f"{self.path}/_log")
-        return v
+def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all batches with their ``epoch``; none before the first batch."""
+    schema = f"{schema}, epoch bigint"
+    stored = read_if_present(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored

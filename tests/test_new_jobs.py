@@ -15,6 +15,7 @@ from hyperplane.plans import pet_jobs as P
 from hyperplane.plans import point_jobs as PT
 from hyperplane.plans import training_jobs as T
 from hyperplane.sources import points
+from hyperplane.sources.pets import latest_raw_rows
 from hyperplane.streaming import jobs as S
 from tests.conftest import assert_same_rows, spark_rows
 
@@ -38,14 +39,15 @@ def test_long_damaged_number_is_rejected_quickly(spark):
     assert time.time() - began < 15
 
 
-def test_upsert_table_takes_more_buckets_as_it_grows(spark, small_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(P, "ROWS_PER_MERGE_BUCKET", 300)
+def test_upsert_table_stays_whole_where_id_ranges_share_a_partition(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("hyperplane.sources.pets.ID_RANGE_BITS", 5)
+    monkeypatch.setattr("hyperplane.sources.pets.ID_RANGES", 4)
     raw = spark.read.parquet(f"{small_dir}/pet_measurements.parquet")
     table = str(tmp_path / "pets")
     P.merge_batch(spark, table, raw.where("measure_id % 50 = 0"))
     P.merge_batch(spark, table, raw)
-    got = P.current_snapshot(spark, table)
-    assert got.count() == raw.select("measure_id").distinct().count() == got.select("measure_id").distinct().count()
+    P.merge_batch(spark, table, raw.limit(0))
+    assert_same_rows(spark_rows(P.current_snapshot(spark, table)), spark_rows(latest_raw_rows(raw)))
 
 
 def test_disc_ring_counts_and_radii(spark, small_dir):

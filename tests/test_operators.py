@@ -239,21 +239,22 @@ def test_model_validation_reasons(spark):
                    6: "ok", 7: "bad_width"}
 
 
-def test_bucketed_upsert_touches_only_its_buckets(spark, tmp_path, small_dir):
-    from hyperplane.plans.pet_jobs import _current_paths, current_snapshot, merge_batch
+def test_upsert_rewrites_only_the_id_ranges_of_its_batch(spark, tmp_path, small_dir, monkeypatch):
+    from hyperplane.plans.pet_jobs import current_snapshot, merge_batch
 
+    monkeypatch.setattr("hyperplane.sources.pets.ID_RANGE_BITS", 7)
     raw = spark.read.parquet(f"{small_dir}/pet_measurements.parquet")
     folder = str(tmp_path / "current")
-    merge_batch(spark, folder, raw, buckets=8)
-    _, before, _ = _current_paths(spark, folder)
+    merge_batch(spark, folder, raw)
+    before = set(current_snapshot(spark, folder).inputFiles())
     # A made-up correction of one measurement, loaded later than anything delivered.
     one = raw.orderBy("measure_id").limit(1).withColumn("loaded_at", F.lit("2030-01-01").cast("timestamp")) \
         .withColumn("whisker_length", F.lit(123.0))
     merge_batch(spark, folder, one)
     merge_batch(spark, folder, one)
-    _, after, count = _current_paths(spark, folder)
-    assert count == 8
-    assert sum(before[b] != after[b] for b in before) == 1
+    after = set(current_snapshot(spark, folder).inputFiles())
+    assert len({f.split("/")[-2] for f in before}) > 2
+    assert len({f.split("/")[-2] for f in before ^ after}) == 1
     snap = current_snapshot(spark, folder)
     assert snap.count() == raw.select("measure_id").distinct().count()
     first = raw.agg(F.min("measure_id")).collect()[0][0]

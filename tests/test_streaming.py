@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +14,6 @@ from hyperplane.plans import model_jobs as MJ
 from hyperplane.plans import pet_jobs as P
 from hyperplane.plans import point_jobs as PT
 from hyperplane.streaming import jobs as S
-from hyperplane.streaming.tables import VersionedTable
 from tests.conftest import assert_same_rows, spark_rows
 
 
@@ -47,6 +48,7 @@ def test_stream_error_counts_match_batch(spark, small_dir, tmp_path):
 
 def test_measurement_streams_follow_corrections_and_replays(spark, small_dir, tmp_path, monkeypatch):
     data, pets = str(tmp_path / "data"), str(tmp_path / "data" / "pet_measurements.parquet")
+    monkeypatch.setattr("hyperplane.sources.pets.ID_RANGE_BITS", 7)
     raw = spark.read.parquet(f"{small_dir}/pet_measurements.parquet")
     models = spark.read.parquet(f"{small_dir}/models.parquet").filter("family = 'random_search'")
     models.write.parquet(f"{data}/models.parquet")
@@ -59,16 +61,17 @@ def test_measurement_streams_follow_corrections_and_replays(spark, small_dir, tm
         "clinic_id", F.lit(3).cast("long")).withColumn("species", F.lit("dog")).withColumn(
         "whisker_length", F.col("whisker_length") + 1).coalesce(1).write.mode("append").parquet(pets)
 
-    # The batch with the corrections fails after its sink was written, so the next start replays it.
-    write = VersionedTable._write
+    # The batch with the corrections fails after each of its writes, so the next start replays it.
+    write = S.write_epoch
 
-    def write_then_fail(table, *args):
-        write(table, *args)
-        raise RuntimeError("stopped for the test")
+    def write_then_fail(rows, path, *args):
+        write(rows, path, *args)
+        if path.endswith(last_write):
+            raise RuntimeError("stopped for the test")
 
-    for name in ("c", "e"):
+    for name, last_write in [("c", "delivered"), ("c", "changes"), ("e", "changes"), ("s", "predictions")]:
         with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-            broken.setattr(VersionedTable, "_write", write_then_fail)
+            broken.setattr(S, "write_epoch", write_then_fail)
             jobs[name](spark, data, folder=str(tmp_path / name))
     got = {name: spark_rows(job(spark, data, folder=str(tmp_path / name))) for name, job in jobs.items()}
     counts = P.clinic_label_counts(spark, _with_clinics(spark, small_dir, data)).filter("level = 'label'")
@@ -82,6 +85,33 @@ def _with_clinics(spark, source, data):
     return data
 
 
+def test_correction_without_a_number_removes_the_prediction(spark, small_dir, tmp_path):
+    data, pets = str(tmp_path / "data"), str(tmp_path / "data" / "pet_measurements.parquet")
+    spark.read.parquet(f"{small_dir}/models.parquet").write.parquet(f"{data}/models.parquet")
+    # Made-up measurements: the first is corrected to a missing length, the second from one.
+    schema = S.PET_SCHEMA
+
+    def row(key, length, day):
+        return key, key, 1, "dog", length, 0.5, None, datetime(2024, 1, day), None
+
+    spark.createDataFrame([row(1, 2.0, 1), row(2, None, 1), row(3, 1.0, 1)], schema).write.parquet(pets)
+    S.stream_score_measurements(spark, data, folder=str(tmp_path / "s"))
+    spark.createDataFrame([row(1, None, 2), row(2, 2.0, 2)], schema).write.mode("append").parquet(pets)
+    got = S.stream_score_measurements(spark, data, folder=str(tmp_path / "s"))
+    assert sorted(r["measure_id"] for r in got.collect()) == [2, 3]
+
+
+def test_records_delivered_again_are_encoded_and_ingested_once(spark, small_dir, tmp_path):
+    data = str(tmp_path / "data")
+    runs = {"employees": S.stream_one_hot_employees, "point_lines": S.stream_ingest_point_lines}
+    for table, job in runs.items():
+        rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+        rows.write.parquet(f"{data}/{table}.parquet")
+        first = spark_rows(job(spark, data, folder=str(tmp_path / table)))
+        rows.limit(50).write.mode("append").parquet(f"{data}/{table}.parquet")
+        assert_same_rows(spark_rows(job(spark, data, folder=str(tmp_path / table))), first)
+
+
 def test_stream_one_hot_matches_batch(spark, small_dir, tmp_path):
     from hyperplane.plans import employee_jobs as E
     got = S.stream_one_hot_employees(spark, small_dir, folder=str(tmp_path / "o"))
@@ -94,6 +124,9 @@ def test_daily_counts_cover_every_labelled_measurement(spark, small_dir, tmp_pat
     labelled = P.clinic_label_counts(spark, small_dir).filter(
         (F.col("level") == "label") & F.col("label").isNotNull()).agg(F.sum("rows")).collect()[0][0]
     assert total == labelled
+    assert got.select("clinic_id", "day").distinct().count() == got.count()
+    newest = got.agg(F.max("day")).first()[0]
+    assert all(r["closed"] == ((newest - r["day"]).days > 31) for r in got.collect())
 
 
 def test_grouped_training_in_chunks_equals_one_pass(spark):
