@@ -69,12 +69,11 @@ def test_row_count(n: int, test_size: float) -> int:
 def holdout_split(df: DataFrame, test_size: float = 0.2, seed: int = 42,
                   key: str = "id") -> DataFrame:
     """Mark exactly ceil(test_size * n) rows, chosen by keyed hash, as ``is_test``."""
-    n = df.count()
+    ranked = hash_rank(df, seed, "holdout", key=key)
+    n = ranked.count()  # the ranked rows are stored, so the input is not read again
     if n == 0:
         raise ValueError("cannot split an empty table")
-    n_test = test_row_count(n, test_size)
-    ranked = hash_rank(df, seed, "holdout", key=key)
-    return ranked.withColumn("is_test", F.col("rank") < F.lit(n_test)).drop("rank")
+    return ranked.withColumn("is_test", F.col("rank") < F.lit(test_row_count(n, test_size))).drop("rank")
 
 
 def assign_folds(df: DataFrame, n_splits: int = 5, seed: int = 42, key: str = "id",

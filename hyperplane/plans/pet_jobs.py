@@ -70,10 +70,11 @@ def ingest_pet_measurements(spark: SparkSession, data_dir: str,
     table read back.
     """
     raw = pets.read_pet_measurements(spark, table_path(data_dir, "pet_measurements"))
-    clean, rejected = pets.ingest(raw)
     out = out_dir or work_path(spark, "pet_ingest")
-    clean.write.mode("overwrite").parquet(f"{out}/current")
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked = pets.checked_measurements(raw).persist()  # both tables come from one pass over the deliveries
+    pets.accepted(checked).write.mode("overwrite").parquet(f"{out}/current")
+    pets.rejected(checked).write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.unpersist()
     return spark.read.parquet(f"{out}/current")
 
 

@@ -152,43 +152,40 @@ def pet_rows(spark: SparkSession, path: str) -> DataFrame:
     return usable_rows(current_measurements(read_pet_measurements(spark, path)))
 
 
-def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split current measurements into the clean table and the quarantine.
+def checked_measurements(raw: DataFrame) -> DataFrame:
+    """The current row of every measurement with the ``reason`` to reject it, null where there is none.
 
-    Clean: measure_id, clinic_id, measured_at, label (null when unlabelled), x1, x2.
-    Quarantine: measure_id, reason, species (raw text).  A row is quarantined
-    for a null, NaN or infinite feature ('bad_feature') or, failing that, for a
-    typed species that is neither dog nor cat ('unknown_species').
+    A row is rejected for a null, NaN or infinite feature ('bad_feature') or,
+    failing that, for a typed species that is neither dog nor cat
+    ('unknown_species').  Only rejected rows keep the raw text of ``species``,
+    so little text crosses the shuffle.
     """
-    current = current_measurements(raw)
+    coded = raw.select(
+        "measure_id", "loaded_at", "clinic_id", "measured_at", "species",
+        species_code(F.col("species")).alias("species_code"),
+        F.col("whisker_length").alias("x1"), F.col("ear_flappiness_index").alias("x2"))
     reason = (
         F.when(~features_finite(), F.lit("bad_feature"))
         .when(F.col("species_code") == UNKNOWN, F.lit("unknown_species"))
     )
-    tagged = current.withColumn("reason", reason)
-    clean = tagged.filter(F.col("reason").isNull()).select(
-        "measure_id", "clinic_id", "measured_at",
-        F.col("species_code").alias("label"), "x1", "x2",
-    )
-    return clean, quarantine(raw)
+    return latest_raw_rows(coded.withColumn("reason", reason).withColumn(
+        "species", F.when(F.col("reason").isNotNull(), F.col("species"))))
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """measure_id, clinic_id, measured_at, label (null when unlabelled), x1, x2 of the rows without a fault."""
+    return checked.filter(F.col("reason").isNull()).select(
+        "measure_id", "clinic_id", "measured_at", F.col("species_code").alias("label"), "x1", "x2")
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """measure_id, reason, species (raw text) of the rows with a fault."""
+    return checked.filter(F.col("reason").isNotNull()).select("measure_id", "reason", "species")
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Current measurements rejected at ingest, with the reason and raw species text."""
-    latest = latest_raw_rows(
-        raw.select("measure_id", "loaded_at", "species", "whisker_length", "ear_flappiness_index")
-    )
-    code = species_code(F.col("species"))
-    finite = is_finite(F.col("whisker_length")) & is_finite(F.col("ear_flappiness_index"))
-    reason = (
-        F.when(~finite, F.lit("bad_feature"))
-        .when(code == UNKNOWN, F.lit("unknown_species"))
-    )
-    return (
-        latest.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select("measure_id", "reason", "species")
-    )
+    return rejected(checked_measurements(raw))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -65,7 +65,8 @@ def test_current_measurements_latest_wins(spark):
            "measured_at", "loaded_at", "note"]])
     usable = {r["id"]: (r["x1"], r["label"]) for r in pets.usable_rows(pets.current_measurements(raw)).collect()}
     assert usable == {1: (5.0, 1)}
-    clean, rejected = pets.ingest(raw)
+    checked = pets.checked_measurements(raw)
+    clean, rejected = pets.accepted(checked), pets.rejected(checked)
     assert sorted((r[0], r[1]) for r in rejected.select("measure_id", "reason").collect()) == [
         (2, "bad_feature"), (4, "unknown_species")]
     assert sorted(r["measure_id"] for r in clean.collect()) == [1, 3]
@@ -112,6 +113,8 @@ def test_split_sizes_and_partition_invariance(spark):
     b = holdout_split(base.repartition(7), 0.2, 42).orderBy("id").collect()
     assert a == b
     assert sum(r["is_test"] for r in a) == math.ceil(0.2 * 23)
+    with pytest.raises(ValueError, match="empty"):
+        holdout_split(base.limit(0))
     folds = assign_folds(base.repartition(5), 5, 42).collect()
     for label in (0, 1):
         m = sum(1 for r in folds if r["label"] == label)
