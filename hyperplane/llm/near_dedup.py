@@ -1,8 +1,11 @@
 """Groups of near-duplicate documents.
 
-SuperMinHash signatures are cut into bands.  Documents that share a band fall
-into one candidate cluster, and within a cluster the full shingle sets decide
-which documents are linked.  Clusters hold little more than the true groups.  Documents with equal sets are one candidate.
+SuperMinHash signatures are cut into bands, and documents that share a band are
+candidates.  The smallest document of a band is its hub.  Each document is first
+compared, by full shingle sets, with the smallest of its hubs; this joins nearly
+all copies in time linear in their number.  Where a band then still holds
+documents of different groups, these are compared with each other, and the
+largest group only with the rest.  Documents with equal sets are one candidate.
 
 With 40 bands of 7 values a pair at the similarity 0.8 is missed with a
 probability of 8 in 100,000, a pair at 0.85 of 2 in 10 million.
@@ -23,7 +26,7 @@ from hyperplane.llm.shingles import mix, shingle_set, superminhash
 from hyperplane.llm.tables import join_groups, map_rows, read_table, staged
 
 BANDS, ROWS = 40, 7
-# A cluster with more shingles than this is compared block by block, each pair of blocks in one task.
+# Shingles of the documents that one task compares; more of them are cut into blocks.
 BLOCK_SHINGLES = 1 << 17
 
 
@@ -36,12 +39,22 @@ def band_keys(signatures: np.ndarray, bands: int = BANDS) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def linked_pairs(sets: list[np.ndarray], blocks: list[int], percent: int) -> Iterator[tuple[int, int]]:
+def is_linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether ``100 * intersection >= percent * union`` holds for two sorted sets."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
+def linked_pairs(sets: list[np.ndarray], blocks: list[int], percent: int,
+                 groups: list[int] | None = None) -> Iterator[tuple[int, int]]:
     """Index pairs that join all linked sets; pairs that add no connection are left out.
 
     Sets are linked when ``100 * intersection >= percent * union``.  If there are
-    two different ``blocks``, only sets of different blocks are compared.  A set
-    with too many shingles of its own cannot be linked with any other.
+    two different ``blocks``, only sets of different blocks are compared.  Sets of
+    equal ``groups`` are joined already.  A set with too many shingles of its own
+    cannot be linked with any other.
     """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -56,7 +69,7 @@ def linked_pairs(sets: list[np.ndarray], blocks: list[int], percent: int) -> Ite
     starts = np.searchsorted(shingle[by_shingle], np.arange(len(count) + 1))
     own = np.searchsorted(owner, np.arange(len(sets) + 1))
     block, across = np.array(blocks), len(set(blocks)) > 1
-    group = np.arange(len(sets))
+    group = np.arange(len(sets)) if groups is None else np.array(groups)
     for i in np.flatnonzero(able & (block == block.min())):
         mine = shingle[own[i]:own[i + 1]]
         both = np.bincount(np.concatenate([holders[starts[s]:starts[s + 1]] for s in mine]),
@@ -83,31 +96,92 @@ def _sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
                            "doc_id long, n_shingles long, digest binary, bands array<long>"), "shingle_sketches")
 
 
-def _links(texts: DataFrame, sketches: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
-    """a, b: enough verified links to connect every group within the candidate clusters.
+def _hub_links(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """a, b: the rows of ``members`` (node, hub, n_shingles) whose texts are linked.
+
+    A task holds the hub's set and reads the members one by one.  A hub with many
+    members is sent to several tasks.  ``texts`` (node, text) meets the members in
+    a sort-merge join at every size, as both grow with the corpus.
+    """
+    hubs = staged(members.groupBy("hub").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"),
+        F.count(F.lit(1)).alias("members")), "hub_sizes")
+    tasks = join_groups(members, hubs, "hub", "members").select(
+        "hub", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), "node").unionByName(
+        hubs.select("hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("hub").alias("node")))
+
+    def kernel(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (hub, _), some in groupby(rows, key=lambda row: row[:2]):
+            own = []  # more than one where rows repeat the hub's key; as the smallest node it comes first
+            for _, _, node, text in some:
+                found = shingle_set(text)
+                if node == hub:
+                    own.append(found)
+                elif any(is_linked(one, found, percent) for one in own):
+                    yield node, hub
+
+    gathered = texts.join(tasks.hint("merge"), "node").select("hub", "part", "node", "text")
+    return map_rows(gathered.repartition("hub", "part").sortWithinPartitions("hub", "part", "node"), kernel, "a long, b long")
+
 
-    ``texts`` has the columns node and text.  It meets the clusters in a
-    sort-merge join at every size, as both grow with the corpus.
+def _group_links(texts: DataFrame, members: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """a, b: groups that linked documents join, enough of them to connect all that belong together.
+
+    ``members`` (node, n_shingles, group) are compared within the clusters of
+    groups.  Where a cluster is too large for one task, its largest group is cut
+    into blocks that only meet the other groups' blocks, not each other.
     """
-    members = sketches.select(F.col("doc_id").alias("node"), "n_shingles").join(clusters, "node")
-    blocks = staged(members.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"),
-        F.count(F.lit(1)).alias("members")), "cluster_blocks")
-    cut = join_groups(members, blocks, "component", "members").withColumn(
-        "block", F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sizes = members.groupBy("group").agg(F.sum("n_shingles").alias("shingles"), F.count(F.lit(1)).alias("members")).join(
+        clusters.select(F.col("node").alias("group"), "component"), "group")
+    whole = sizes.groupBy("component").agg(
+        F.max(F.struct("shingles", "group")).alias("largest"), F.sum("shingles").alias("total"))
+    small = F.col("total") <= BLOCK_SHINGLES
+    rest = F.ceil((F.col("total") - F.col("largest.shingles")) / BLOCK_SHINGLES)
+    most = F.ceil(F.col("largest.shingles") / BLOCK_SHINGLES)
+    apart = F.col("group") == F.col("largest.group")
+    layout = staged(sizes.join(whole, "component").select(
+        "group", "component", "members",
+        F.when(apart & ~small, rest).otherwise(0).cast("int").alias("first"),
+        F.when(small, 1).when(apart, most).otherwise(rest).cast("int").alias("span"),
+        F.when(small, 1).when(apart, rest).otherwise(rest + most).cast("int").alias("others")), "group_blocks")
+    cut = join_groups(members, layout, "group", "members").withColumn(
+        "block", (F.col("first") + F.pmod(F.xxhash64("node"), "span")).cast("int")
+    ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
     place = ["component", "low", "high"]
     tasks = cut.select("component", F.least("block", "other").alias("low"),
-                       F.greatest("block", "other").alias("high"), "block", "node")
+                       F.greatest("block", "other").alias("high"), "block", "group", "node")
 
     def kernel(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, some in groupby(rows, key=lambda row: row[:3]):
-            *_, block, nodes, values = zip(*some)
-            for i, j in linked_pairs(list(map(shingle_set, values)), block, percent):
-                yield nodes[i], nodes[j]
-
-    gathered = texts.join(tasks.hint("merge"), "node").select(*place, "block", "node", "text")
-    return map_rows(gathered.repartition(*place).sortWithinPartitions(*place, "node"), kernel, "a long, b long")
+            *_, block, group, values = zip(*some)
+            for i, j in linked_pairs(list(map(shingle_set, values)), block, percent, group):
+                yield group[i], group[j]
+
+    gathered = texts.join(tasks.hint("merge"), "node").select(*place, "block", "group", "text")
+    return map_rows(gathered.repartition(*place).sortWithinPartitions(*place, "group"), kernel, "a long, b long")
+
+
+def _linked_groups(texts: DataFrame, banded: DataFrame, percent: int) -> DataFrame:
+    """node, component of the nodes that are linked with others; ``banded`` has node, n_shingles and band."""
+    hubs = staged(banded.groupBy("band").agg(
+        F.min("node").alias("hub"), F.max("node").alias("last"), F.count(F.lit(1)).alias("members")).where(
+        "hub < last").drop("last"), "band_hubs")
+    shared = staged(join_groups(banded, hubs, "band", "members").select("node", "n_shingles", "band", "hub"), "shared_bands")
+    members = shared.groupBy("node").agg(F.min("hub").alias("hub"), F.max("n_shingles").alias("n_shingles")).where("hub < node")
+    groups = connected_components(_hub_links(texts, members, percent))
+    placed = staged(shared.join(groups, "node", "left").select(
+        "node", "n_shingles", "band", F.coalesce("component", "node").alias("group")), "grouped_bands")
+    mixed = staged(placed.groupBy("band").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("members")).where(
+        "low < high").drop("high"), "mixed_bands")
+    open_members = staged(join_groups(placed, mixed, "band", "members").select(
+        "node", "n_shingles", "group", "low").distinct(), "open_members")
+    clusters = connected_components(open_members.select(F.col("group").alias("a"), F.col("low").alias("b")))
+    joined = connected_components(_group_links(
+        texts, open_members.select("node", "n_shingles", "group").distinct(), clusters, percent))
+    named = placed.select("node", "group").distinct().join(
+        joined.select(F.col("node").alias("group"), "component"), "group", "left")
+    return named.select("node", F.coalesce("component", "group").alias("component"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -122,13 +196,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     sketches = _sketches(docs, key, text)
     sets = staged(sketches.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies")), "equal_sets")
-    banded = sketches.select(F.col("doc_id").alias("node"), "bands").join(sets.select("node"), "node").select(
-        "node", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    clusters = connected_components(banded.join(hubs, "band").select(
-        F.col("node").alias("a"), F.col("hub").alias("b")))
+    banded = sketches.select(F.col("doc_id").alias("node"), "n_shingles", "bands").join(sets.select("node"), "node").select(
+        "node", "n_shingles", F.explode("bands").alias("band"))
     texts = docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
-    groups = connected_components(_links(texts, sketches, clusters, percent))
+    groups = _linked_groups(texts, banded, percent)
     named = staged(sets.join(groups, "node", "left").select(
         "digest", "copies", F.coalesce("component", "node").alias("component_id")), "named_sets")
     narrow = sketches.select("doc_id", "n_shingles", "digest")

@@ -64,6 +64,38 @@ def test_near_duplicate_groups(docs):
     assert found[9]["component_id"] == 8 and found[None]["component_id"] == 6 and found[0]["n_shingles"] == 0
 
 
+@pytest.mark.parametrize("block", [1 << 17, 300])
+def test_near_duplicate_groups_equal_comparing_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
+    draw = random.Random(3)
+    texts = []
+    for family in range(6):
+        base = [f"f{family % 5}w{i}" for i in range(90)]  # the last family resembles the first
+        for _ in range(6 + 30 * (family == 0)):
+            words = list(base)
+            for place in draw.sample(range(90), draw.choice([0, 1, 1, 2, 3, 4])):
+                words[place] = f"x{draw.randrange(9)}"
+            texts.append(" ".join(words))
+    texts += ["", None, "short text", "Short TEXT"]
+    draw.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def shingles(text):
+        words = (text or "").lower().split()
+        return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+    sets, name = list(map(shingles, texts)), list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and 100 * len(a & b) >= 80 * len(a | b):
+                low, high = sorted((name[i], name[j]))
+                name = [low if n == high else n for n in name]
+    found = {r["doc_id"]: r for r in near_dedup.near_duplicates(docs).collect()}
+    assert [found[i]["component_id"] for i in range(len(texts))] == name
+    assert [found[i]["n_shingles"] for i in range(len(texts))] == list(map(len, sets))
+    assert 10 < len(set(name)) < len(texts) - 20
+
+
 def test_tokens_survive_their_files(spark, docs, tmp_path):
     token_shards.write_shards(docs, str(tmp_path / "ids"), shards=3)
     rows = token_shards.document_offsets(token_shards.read_shards(spark, str(tmp_path / "ids"))).collect()
