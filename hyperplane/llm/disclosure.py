@@ -95,32 +95,42 @@ def _chance(meetings: Column, expected: Column) -> Column:
 
 
 def disclosing_terms(read: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
-    """entity, term, meetings, disclosure of the pairs at or above the threshold."""
+    """term: the terms that disclose some entity at or above the threshold.
+
+    Entities found in just the same documents meet the same terms, so one of them
+    stands for all, and likewise for terms.  A directory of thousands of addresses
+    and words therefore does not pair each with each.
+    """
     total = read.where("row IS NOT NULL").count()
+    rows = F.bit_xor(F.xxhash64("row"))  # equal for equal sets of documents
     named = read.where("size(entities) > 0").select("row", "text_key", F.explode("entities").alias("entity"))
     # An entity of every document has no information that a term could disclose.
-    entities = staged(named.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(
+    entities = staged(named.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), rows.alias("entity_rows")).where(
         (F.col("n_entity") >= MIN_MEETINGS) & (F.col("n_entity") < total)), "repeated_entities")
-    held = staged(join_groups(named, entities, "entity", "n_entity"), "held_entities")
+    held = staged(join_groups(named, entities, "entity", "n_entity").select(
+        "row", "text_key", "n_entity", "entity_rows").distinct(), "held_entities")
     holders = read.join(held.select("row").distinct(), "row", "left_semi")
-    held = held.join(copy_groups(holders, COPY_PERCENT), "text_key")
     # Terms of more documents than this cannot reach the least share with any entity.
     most = (entities.agg(F.max("n_entity")).first()[0] or 0) / MIN_SHARE
     counted = read.where("terms IS NOT NULL").select(F.explode(F.arrays_zip("terms", "counts")).alias("w"))
     terms = staged(counted.groupBy(F.col("w.terms").alias("term")).agg(F.sum("w.counts").alias("n_term")).where(
         F.col("n_term").between(MIN_MEETINGS, most)), "rare_terms")
-    words = read.join(held.select("row").distinct(), "row", "left_semi").select("row", F.explode("words").alias("term"))
-    met = join_groups(words, terms, "term", "n_term").join(held, "row").where(
+    words = staged(join_groups(holders.select("row", F.explode("words").alias("term")), terms, "term", "n_term"), "held_terms")
+    # Nor can terms that too few documents with any entity hold.
+    likely = staged(words.groupBy("term", "n_term").agg(F.count(F.lit(1)).alias("n_held"), rows.alias("term_rows")).where(
+        (F.col("n_held") >= MIN_MEETINGS) & (F.col("n_held") >= F.col("n_term") * MIN_SHARE)), "likely_terms")
+    chosen = likely.groupBy("term_rows", "n_term").agg(F.min("term").alias("term"))
+    met = words.join(chosen.select("term", "term_rows"), "term").join(
+        held.join(copy_groups(holders, COPY_PERCENT), "text_key"), "row").where(
         F.col("n_entity") >= F.col("n_term") * MIN_SHARE)
-    pairs = met.groupBy("entity", "term", "n_entity", "n_term").agg(
+    pairs = met.groupBy("entity_rows", "term_rows", "n_entity", "n_term").agg(
         F.count(F.lit(1)).alias("meetings"), F.count_distinct("copy_group").alias("different"))
     own = F.log(F.lit(float(total)) / F.col("n_entity"))
     share = F.col("meetings") / F.col("n_term")
     chance = _chance(F.col("different"), F.col("n_entity") * F.col("n_term") / F.lit(float(total)))
-    return pairs.where((F.col("different") >= MIN_MEETINGS) & (share >= MIN_SHARE) & (
-        chance <= math.log(MAX_CHANCE))).withColumn(
-        "disclosure", 1 + F.log(share) / own).where(F.col("disclosure") >= threshold).select(
-        "entity", "term", "meetings", "disclosure")
+    disclosing = pairs.where((F.col("different") >= MIN_MEETINGS) & (share >= MIN_SHARE) & (
+        chance <= math.log(MAX_CHANCE)) & (1 + F.log(share) / own >= threshold))
+    return likely.join(disclosing.select("term_rows", "n_term").distinct(), ["term_rows", "n_term"]).select("term")
 
 
 def _term_places(docs: DataFrame, terms: DataFrame, text: str) -> DataFrame:
@@ -153,7 +163,7 @@ def find_disclosures(docs: DataFrame, threshold: float = DISCLOSURE, key: str =
     rows are documents like any other.
     """
     read = _read_documents(docs, key, text)
-    terms = staged(disclosing_terms(read, threshold).select("term").distinct(), "disclosing_terms")
+    terms = staged(disclosing_terms(read, threshold), "disclosing_terms")
     found = read.where("row IS NOT NULL")
     if terms.isEmpty():
         return found.select("doc_id", "spans")

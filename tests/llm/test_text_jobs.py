@@ -96,6 +96,43 @@ def test_near_duplicate_groups_equal_comparing_all_pairs(spark, monkeypatch, blo
     assert 10 < len(set(name)) < len(texts) - 20
 
 
+def test_disclosing_terms_equal_comparing_all_pairs(spark):
+    # Made-up people and addresses; most names keep to one address, some stray.
+    draw = random.Random(11)
+    names = ["".join(draw.choices("abcdefgh", k=7)) for _ in range(40)]
+    texts = []
+    for i in range(600):
+        words = ["".join(draw.choices("klmnopqrst", k=4)) for _ in range(30)]
+        if i % 3 == 0:
+            person = draw.randrange(20)
+            words[5] = f"p{person}@example.com"
+            words[9:12] = [names[person], names[person if i % 2 else draw.randrange(40)].upper(), names[20 + person // 2]]
+            if person < 4:
+                words[20] = f"q{person}@example.org"  # found in the same documents as the first address
+        elif i % 10 == 1:
+            words[3] = names[draw.randrange(10)]
+        texts.append(" ".join(words))
+    held, where = {}, {}
+    for i, text in enumerate(texts):
+        for word in text.lower().split():
+            if "@" in word:
+                held.setdefault(word, set()).add(i)
+            else:
+                where.setdefault(word, set()).add(i)
+    want = set()
+    for found in held.values():
+        for word, own in where.items():
+            both, expected = len(found & own), len(found) * len(own) / len(texts)
+            if both >= 3 and 2 * both >= len(own) and (
+                    both * (1 + np.log(expected / both)) - expected <= np.log(1e-6)) and (
+                    1 + np.log(both / len(own)) / np.log(len(texts) / len(found)) >= 0.8):
+                want.add(word)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {texts[r["doc_id"]][s["start"]:s["end"]].lower()
+           for r in disclosure.find_disclosures(docs).collect() for s in r["spans"] if s["kind"] == "term"}
+    assert got == want and 5 < len(want) < 40
+
+
 def test_tokens_survive_their_files(spark, docs, tmp_path):
     token_shards.write_shards(docs, str(tmp_path / "ids"), shards=3)
     rows = token_shards.document_offsets(token_shards.read_shards(spark, str(tmp_path / "ids"))).collect()
