@@ -1,10 +1,11 @@
-"""Error counts of many linear models in one scan of the rows.
+"""Error counts and losses of many stored models on the rows of one table.
 
 Rather than a cross join, which would materialise every (row, model) pair, the
-models' coefficients are broadcast and each task judges its rows under all
-models with NumPy, keeping only per-model counters.  A task emits one row per (group, model); Spark then
-sums those partial counts.  Coefficients beyond ``MODEL_BYTES_PER_PASS`` take
-further passes over the rows, which are then computed once and stored.
+models' coefficients are broadcast.  Rows that lie close together in the plane
+meet in one task, which judges all models by few of them
+(:mod:`hyperplane.operators.regions`) and emits one row per (group, model); Spark
+then sums those partial results.  Coefficients beyond ``MODEL_BYTES_PER_PASS``
+take further passes over the rows, which are then computed once and stored.
 """
 
 from __future__ import annotations
@@ -17,59 +18,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyperplane.functions.batches import row_chunks
 from hyperplane.operators.ranking import number_rows
+from hyperplane.operators.regions import logistic_losses, sign_errors
 
 # Coefficients that one pass brings to the Spark driver and broadcasts.
-MODEL_BYTES_PER_PASS = 8 << 20
-_MODEL_BLOCK = 256
-# Neighbouring rows that are judged together where a model's line passes them by.
-CELL_ROWS = 64
-# Limits on what a task holds: rows sorted into cells, crossed cells scored, counters kept.
-_ROWS_AT_ONCE, _CELLS_AT_ONCE, _COUNTERS_AT_ONCE = 1 << 17, 1 << 14, 1 << 22
+MODEL_BYTES_PER_PASS = 32 << 20
+# Strips of the plane that rows are sorted into before they are cut across.
+STRIPS = 8
+# Limits on what a task holds and passes on: rows judged together, counters kept, results in a batch.
+_ROWS_AT_ONCE, _COUNTERS_AT_ONCE, _RESULTS_PER_BATCH = 1 << 21, 1 << 22, 1 << 16
 
 _OUT_SCHEMA = "model_index long, grp long, errors long, n_rows long"
 
 
-def sign_errors(x1: np.ndarray, x2: np.ndarray, y: np.ndarray, intercepts: np.ndarray,
-                weights: np.ndarray) -> np.ndarray:
-    """How many rows each model gets wrong under the sign rule, scoring few of them.
-
-    Rows are sorted into cells of ``CELL_ROWS`` neighbours.  A score, as it is
-    rounded, never falls when w1*x1 or w2*x2 rises, so the corners of a cell bound
-    the scores of its rows.  Where a model's line passes a cell by, the cell's
-    label counts say all; only rows of cells that the line crosses are scored.
-    """
-    n, m = len(y), len(intercepts)
-    strip = max(1, -(-n // max(1, int((n / CELL_ROWS) ** 0.5)) // CELL_ROWS)) * CELL_ROWS
-    order = np.argsort(x1, kind="stable")
-    order = order[np.lexsort((x2[order], np.arange(n) // strip))]
-    order = np.append(order, np.repeat(order[-1:], -n % CELL_ROWS))
-    label = y[order]
-    label[n:] = -1  # fills the last cell and counts for nothing
-    a1, a2, label = (v.reshape(-1, CELL_ROWS) for v in (x1[order], x2[order], label))
-    ones, zeros = (label == 1).sum(axis=1), (label == 0).sum(axis=1)
-    low1, high1, low2, high2 = (v[:, None] for v in (a1.min(1), a1.max(1), a2.min(1), a2.max(1)))
-    errors = np.zeros(m, np.int64)
-    for lo in range(0, m, _MODEL_BLOCK):
-        b, (w1, w2) = intercepts[lo:lo + _MODEL_BLOCK], weights[lo:lo + _MODEL_BLOCK].T
-        # z = (intercept + w1*x1) + w2*x2, summed in the same order as the SQL form
-        top = np.where(w1 >= 0, high1, low1) * w1 + b + np.where(w2 >= 0, high2, low2) * w2
-        bottom = np.where(w1 >= 0, low1, high1) * w1 + b + np.where(w2 >= 0, low2, high2) * w2
-        negative, positive = top <= 0, bottom > 0
-        found = ones @ negative + zeros @ positive
-        cell, model = np.nonzero(~(negative | positive))
-        for start in range(0, len(cell), _CELLS_AT_ONCE):
-            c, k = cell[start:start + _CELLS_AT_ONCE], model[start:start + _CELLS_AT_ONCE]
-            z = a1[c] * w1[k, None] + b[k, None] + a2[c] * w2[k, None]
-            wrong = np.where(label[c] == 1, z <= 0, (label[c] == 0) & (z > 0)).sum(axis=1)
-            found = found + np.bincount(k, wrong, len(b)).astype(np.int64)
-        errors[lo:lo + _MODEL_BLOCK] = found
-    return errors
-
-
 def _blocks(batches) -> Iterator[pa.Table]:
-    """The rows of many Arrow batches at a time, so that cells are small and full."""
+    """The rows of many Arrow batches at a time."""
     waiting, rows = [], 0
     for batch in batches:
         waiting.append(batch)
@@ -81,15 +44,17 @@ def _blocks(batches) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
+def _in_batches(columns: list, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """One table in pieces that Spark takes at a time."""
+    yield from pa.table(columns, names).to_batches(max_chunksize=_RESULTS_PER_BATCH)
+
+
 def _counter(shared, grouped: bool):
     def counted(totals: dict[int | None, tuple[np.ndarray, int]]) -> Iterator[pa.RecordBatch]:
         for grp, (errors, n) in totals.items():
             m = len(errors)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(m, dtype=np.int64)), pa.array([grp] * m, pa.int64()), pa.array(errors),
-                 pa.array(np.full(m, n, dtype=np.int64))],
-                names=["model_index", "grp", "errors", "n_rows"],
-            )
+            yield from _in_batches([np.arange(m), pa.array([grp], pa.int64()).take(pa.array(np.zeros(m, np.int8))),
+                                    errors, np.full(m, n)], ["model_index", "grp", "errors", "n_rows"])
 
     def count(batches):
         intercepts, weights = shared.value
@@ -110,9 +75,18 @@ def _counter(shared, grouped: bool):
     return count
 
 
+def _placed(rows: DataFrame) -> DataFrame:
+    """``rows`` with those that lie close together in one task."""
+    strips = rows.repartitionByRange(STRIPS, "x1").withColumn("strip", F.spark_partition_id())
+    return strips.repartitionByRange("strip", "x2").drop("strip")
+
+
 def _score_in_passes(data: DataFrame, models: DataFrame, model_key: str, width: int,
                      kernel: Callable, schema: str) -> tuple[DataFrame, DataFrame]:
-    """The models' keys by model_index, and the kernel's partial results for every model."""
+    """The models' keys by model_index, and the kernel's partial results for every model.
+
+    Both are dealt out by model_index, so that sums and joins by it move nothing again.
+    """
     numbered = number_rows(models.select(model_key, "intercept", "weights"), [model_key], name="model_index")
     n_models = numbered.count()
     step = max(1, MODEL_BYTES_PER_PASS // (8 * (width + 1)))
@@ -121,13 +95,13 @@ def _score_in_passes(data: DataFrame, models: DataFrame, model_key: str, width:
     partial = None
     for start in range(0, max(1, n_models), step):
         chunk = numbered.filter(F.col("model_index").between(start, start + step - 1)).orderBy(
-            "model_index").select("intercept", "weights").collect()
-        b = np.array([r["intercept"] for r in chunk], dtype=float)
-        w = np.array([r["weights"] for r in chunk], dtype=float).reshape(len(chunk), width)
+            "model_index").select("intercept", "weights").toArrow()
+        b = chunk["intercept"].to_numpy().astype(float)
+        w = chunk["weights"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(b), width)
         found = data.mapInArrow(kernel(data.sparkSession.sparkContext.broadcast((b, w))), schema).withColumn(
             "model_index", F.col("model_index") + F.lit(start))
         partial = found if partial is None else partial.unionByName(found)
-    return numbered.select("model_index", model_key), partial
+    return numbered.select("model_index", model_key), partial.repartition("model_index")
 
 
 def error_counts(rows: DataFrame, models: DataFrame, group_col: str | None = None,
@@ -142,8 +116,8 @@ def error_counts(rows: DataFrame, models: DataFrame, group_col: str | None = Non
     """
     cols = [F.col("x1").cast("double"), F.col("x2").cast("double"), F.col("label").cast("int")]
     if group_col:
-        cols.append(F.col(group_col).cast("long"))
-    keys, counted = _score_in_passes(rows.select(*cols), models, model_key, 2,
+        cols.append(F.col(group_col).cast("long").alias("grp"))
+    keys, counted = _score_in_passes(_placed(rows.select(*cols)), models, model_key, 2,
                                      lambda shared: _counter(shared, bool(group_col)), _OUT_SCHEMA)
     summed = counted.groupBy("model_index", "grp").agg(
         F.sum("errors").alias("errors"), F.sum("n_rows").alias("n_rows"))
@@ -155,27 +129,16 @@ def error_counts(rows: DataFrame, models: DataFrame, group_col: str | None = Non
 
 
 def _loss_kernel(shared, power: int | None):
-    from hyperplane.functions.polynomial import terms_matrix
-
     def run(batches):
         intercepts, weights = shared.value
-        m = len(intercepts)
-        loss = np.zeros(m)
-        n = 0
-        for batch in row_chunks(batches):
-            x1 = batch.column(0).to_numpy(zero_copy_only=False).astype(float)
-            x2 = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
-            y = batch.column(2).to_numpy(zero_copy_only=False).astype(float)
-            t = np.stack([x1, x2], axis=1) if power is None else terms_matrix(x1, x2, power)[:, 1:]
+        loss, n = np.zeros(len(intercepts)), 0
+        for block in _blocks(batches):
+            x1, x2, y = (block.column(i).to_numpy() for i in range(3))
+            loss += logistic_losses(x1, x2, y, intercepts, weights, power)
             n += len(y)
-            for lo in range(0, m, _MODEL_BLOCK):
-                hi = min(m, lo + _MODEL_BLOCK)
-                z = intercepts[None, lo:hi] + t @ weights[lo:hi].T
-                loss[lo:hi] += (np.logaddexp(0.0, z) - y[:, None] * z).sum(axis=0)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(m, dtype=np.int64)), pa.array(loss),
-             pa.array(np.full(m, n, dtype=np.int64))],
-            names=["model_index", "loss_sum", "n_rows"])
+        if n:
+            yield from _in_batches([np.arange(len(loss)), loss, np.full(len(loss), n)],
+                                   ["model_index", "loss_sum", "n_rows"])
 
     return run
 
@@ -188,8 +151,7 @@ def loss_sums(rows: DataFrame, models: DataFrame, power: int | None = None,
     polynomial weights pair with the non-constant terms in the library order.
     """
     width = 2 if power is None else (power + 1) * (power + 2) // 2 - 1
-    data = rows.select(F.col("x1").cast("double"), F.col("x2").cast("double"),
-                       F.col("label").cast("double"))
+    data = _placed(rows.select(F.col("x1").cast("double"), F.col("x2").cast("double"), F.col("label").cast("int")))
     keys, partial = _score_in_passes(data, models, model_key, width, lambda shared: _loss_kernel(shared, power),
                                      "model_index long, loss_sum double, n_rows long")
     summed = partial.groupBy("model_index").agg(F.sum("loss_sum").alias("loss_sum"),

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hyperplane.operators import regions
 from hyperplane.operators.contours import cell_segments
-from hyperplane.operators.multimodel import sign_errors
+from hyperplane.operators.regions import logistic_losses, sign_errors
 from hyperplane.plans import clinic_jobs, model_jobs
 from hyperplane.plans.logistic import fit_newton_l2
 from hyperplane.plans.quasi_newton import fit_quasi_newton_l2
@@ -33,6 +34,36 @@ def test_cells_count_every_error(n):
     np.testing.assert_array_equal(got, want)
 
 
+@pytest.mark.parametrize("power, width, n", [(None, 2, 20000), (3, 9, 20000), (15, 135, 100000)])
+def test_points_stand_for_rows_in_losses(power, width, n, monkeypatch):
+    rng = np.random.default_rng(width)
+    x1, x2 = rng.uniform(-0.9, 0.999, (2, n))
+    if power is None:
+        x1, x2 = x1 * 8, np.where(rng.random(n) < 0.001, 9999.0, x2 * 8)
+    y = (x1 + rng.normal(size=n) > 0).astype(int)
+    weights, intercepts = rng.normal(size=(20, width)), rng.normal(size=20)
+    weights[:3] *= 10
+    weights[3] = 0
+    z = regions.terms(x1, x2, power) @ weights.T + intercepts
+    want = (np.logaddexp(0, z) - y[:, None] * z).sum(axis=0)
+    scored = []
+    count = regions._weighted_loss
+
+    def counted(t, weight, b, w):
+        scored.append(len(t) * len(b))
+        return count(t, weight, b, w)
+
+    monkeypatch.setattr(regions, "_weighted_loss", counted)
+    np.testing.assert_allclose(logistic_losses(x1, x2, y, intercepts, weights, power), want, rtol=1e-10)
+    assert sum(scored) < z.size * 0.9  # all scores were computed before
+
+
+def test_losses_of_few_rows_and_saturated_scores():
+    x1, x2, y = np.array([1.0, 2.0, -3.0]), np.array([0.5, -1.0, 2.0]), np.array([1, 0, 1])
+    weights, intercepts = np.array([[500.0, 0.0], [0.0, 0.0]]), np.zeros(2)
+    np.testing.assert_allclose(logistic_losses(x1, x2, y, intercepts, weights), [1000 + 1500, 3 * np.log(2)])
+
+
 def test_quasi_newton_reaches_newtons_minimum(spark):
     rng = np.random.default_rng(3)
     x = rng.uniform(-0.9, 0.999, (800, 2))
