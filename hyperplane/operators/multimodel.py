@@ -75,10 +75,12 @@ def _counter(shared, grouped: bool):
     return count
 
 
-def _placed(rows: DataFrame) -> DataFrame:
-    """``rows`` with those that lie close together in one task."""
+def _placed(rows: DataFrame, group_col: str | None = None) -> DataFrame:
+    """``rows`` with those of one group, and there those that lie close together, in one task."""
     strips = rows.repartitionByRange(STRIPS, "x1").withColumn("strip", F.spark_partition_id())
-    return strips.repartitionByRange("strip", "x2").drop("strip")
+    if not group_col:
+        return strips.repartitionByRange("strip", "x2").drop("strip")
+    return strips.repartitionByRange(group_col, "strip", "x2").sortWithinPartitions(group_col).drop("strip")
 
 
 def _score_in_passes(data: DataFrame, models: DataFrame, model_key: str, width: int,
@@ -117,7 +119,7 @@ def error_counts(rows: DataFrame, models: DataFrame, group_col: str | None = Non
     cols = [F.col("x1").cast("double"), F.col("x2").cast("double"), F.col("label").cast("int")]
     if group_col:
         cols.append(F.col(group_col).cast("long").alias("grp"))
-    keys, counted = _score_in_passes(_placed(rows.select(*cols)), models, model_key, 2,
+    keys, counted = _score_in_passes(_placed(rows.select(*cols), "grp" if group_col else None), models, model_key, 2,
                                      lambda shared: _counter(shared, bool(group_col)), _OUT_SCHEMA)
     summed = counted.groupBy("model_index", "grp").agg(
         F.sum("errors").alias("errors"), F.sum("n_rows").alias("n_rows"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hyperplane.operators import regions
+from hyperplane.operators import multimodel, regions
 from hyperplane.operators.contours import cell_segments
 from hyperplane.operators.regions import logistic_losses, sign_errors
 from hyperplane.plans import clinic_jobs, model_jobs
@@ -64,6 +64,13 @@ def test_losses_of_few_rows_and_saturated_scores():
     np.testing.assert_allclose(logistic_losses(x1, x2, y, intercepts, weights), [1000 + 1500, 3 * np.log(2)])
 
 
+def test_groups_share_few_tasks(spark):
+    rows = spark.range(0, 40000, numPartitions=20).selectExpr(
+        "cast(id % 997 as double) x1", "cast(id % 1009 as double) x2", "int(id % 2) label", "id % 10 grp")
+    held = multimodel._placed(rows, "grp").groupBy(F.spark_partition_id(), "grp").count().count()
+    assert held < 30  # in the order of the table, each of 20 tasks held all ten groups
+
+
 def test_quasi_newton_reaches_newtons_minimum(spark):
     rng = np.random.default_rng(3)
     x = rng.uniform(-0.9, 0.999, (800, 2))
