@@ -1,7 +1,7 @@
 """Full-batch gradient descent for logistic models, one distributed pass per step.
 
 Every step needs the exact gradient over all rows, so each step is one Spark
-job over the same persisted input: tasks turn their Arrow batches into NumPy
+job over the same persisted input, which is packed once: tasks read it as NumPy
 arrays, score them against the current coefficients of every model being
 trained, and return per-model partial sums (gradient, loss, row count, correct
 predictions).  Only those few numbers per partition travel to the Spark driver,
@@ -37,12 +37,14 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyperplane.functions.batches import ROWS_PER_CHUNK, row_chunks
+from hyperplane.functions.batches import ROWS_PER_CHUNK, pack_rows, packed_chunks
 from hyperplane.functions.polynomial import n_terms, terms_matrix
 
 _STATS_SCHEMA = "part long, stats array<double>"
 # Rows of sums that the Spark driver takes, and that one task adds up before.
 ROWS_TO_DRIVER, ROWS_PER_SUM = 256, 64
+# Rows that a task reads in each pass: enough to outweigh its fixed cost, and at most as many as it has seconds for.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 3000, 2_000_000
 # Numbers in the term matrix that a task builds at once.
 VALUES_AT_ONCE = 1 << 21
 
@@ -69,40 +71,28 @@ def _features(x1: np.ndarray, x2: np.ndarray, power: int | None) -> np.ndarray:
     return terms_matrix(x1, x2, power)
 
 
-def _batch_terms(batch, power: int | None, width: int | None):
-    """Term matrix, labels and integer columns of one Arrow batch.
-
-    With ``width`` the batch's first column is a features array of that width
-    (linear model over all of them); otherwise it holds x1 and x2 columns.
-    """
-    if width is not None:
-        values = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(float)
-        x = values.reshape(batch.num_rows, width)
-        t = np.column_stack([np.ones(batch.num_rows), x])
-        rest = 1
-    else:
-        x1 = batch.column(0).to_numpy(zero_copy_only=False).astype(float)
-        x2 = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
-        t = _features(x1, x2, power)
-        rest = 2
-    y = batch.column(rest).to_numpy(zero_copy_only=False).astype(float)
-    keys = [batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(rest + 1, batch.num_columns)]
-    return t, y, keys
-
-
 def _members(keys: list[np.ndarray], groups: np.ndarray, membership: str) -> np.ndarray:
-    """1 where a row (down) counts for a model (across), else 0."""
+    """Whether a row (across) counts for a model (down)."""
     if membership == "range":
-        models = np.arange(len(groups))
-        return ((keys[0][:, None] <= models) & (models <= keys[1][:, None])).astype(float)
-    same = keys[0][:, None] == groups
-    return (same if membership == "only" else ~same).astype(float)
+        models = np.arange(len(groups))[:, None]
+        return (keys[0] <= models) & (models <= keys[1])
+    same = keys[0] == groups[:, None]
+    return same if membership == "only" else ~same
+
 
+def logistic_terms(z: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability 1 / (1 + e^-z) and loss ln(1 + e^z) - y*z of each score, from a single exponential."""
+    with np.errstate(over="ignore", divide="ignore"):
+        e = np.exp(-z)
+        # ln(1 + e^z) = max(z, 0) + ln(1 + e^-|z|)
+        return 1.0 / (1.0 + e), np.maximum(z, 0.0) - y * z + np.log1p(np.minimum(e, 1.0 / e))
 
-def _pass_function(theta: np.ndarray, power: int | None, membership: str, width: int | None = None,
+
+def _pass_function(theta: np.ndarray, power: int | None, membership: str, wide: bool = False, n_keys: int = 0,
                    groups: np.ndarray | None = None):
     n_models, d = theta.shape
     groups = np.arange(n_models) if groups is None else groups
+    kinds = [float] * (2 if wide else 3) + [int] * n_keys
 
     def run(batches):
         grad = np.zeros((n_models, d))
@@ -111,28 +101,37 @@ def _pass_function(theta: np.ndarray, power: int | None, membership: str, width:
         correct = np.zeros(n_models)
         context = TaskContext.get()
         part = context.partitionId() if context is not None else 0
-        for batch in row_chunks(batches, max(1, min(ROWS_PER_CHUNK, VALUES_AT_ONCE // d))):
-            t, y, keys = _batch_terms(batch, power, width)
+        for columns in packed_chunks(batches, kinds, max(1, min(ROWS_PER_CHUNK, VALUES_AT_ONCE // d))):
+            *x, y = columns[:len(kinds) - n_keys]
+            keys = columns[len(x) + 1:]
+            t = np.column_stack([np.ones(len(y)), *x]) if wide else _features(*x, power)
             if membership == "key":
                 g = keys[0]
                 z = np.einsum("ij,ij->i", t, theta[g])
-                h = 1.0 / (1.0 + np.exp(-z))
+                h, losses = logistic_terms(z, y)
                 r = h - y
                 for k in range(d):
                     grad[:, k] += np.bincount(g, weights=r * t[:, k], minlength=n_models)
-                loss += np.bincount(g, weights=np.logaddexp(0.0, z) - y * z, minlength=n_models)
+                loss += np.bincount(g, weights=losses, minlength=n_models)
                 count += np.bincount(g, minlength=n_models)
                 correct += np.bincount(g, weights=((h >= 0.5) == (y == 1.0)).astype(float),
                                        minlength=n_models)
             else:
-                z = t @ theta.T
-                h = 1.0 / (1.0 + np.exp(-z))
-                mask = np.ones_like(z) if membership == "all" else _members(keys, groups, membership)
-                r = (h - y[:, None]) * mask
-                grad += (t.T @ r).T
-                loss += ((np.logaddexp(0.0, z) - y[:, None] * z) * mask).sum(axis=0)
-                count += mask.sum(axis=0)
-                correct += (((h >= 0.5) == (y[:, None] == 1.0)) * mask).sum(axis=0)
+                # One model after the other in memory: sums along rows are the faster ones.
+                z = theta @ t.T
+                h, losses = logistic_terms(z, y)
+                r, right = h - y, (h >= 0.5) == (y == 1.0)
+                if membership == "all":
+                    loss += losses.sum(axis=1)
+                    count += len(y)
+                    correct += np.count_nonzero(right, axis=1)
+                else:
+                    mask = _members(keys, groups, membership)
+                    r = np.where(mask, r, 0.0)
+                    loss += np.where(mask, losses, 0.0).sum(axis=1)
+                    count += np.count_nonzero(mask, axis=1)
+                    correct += np.count_nonzero(right & mask, axis=1)
+                grad += r @ t
         stats = np.concatenate([grad.ravel(), loss, count, correct])
         yield pa.RecordBatch.from_arrays(
             [pa.array([part], pa.int64()), pa.array([stats.tolist()], pa.list_(pa.float64()))],
@@ -143,12 +142,15 @@ def _pass_function(theta: np.ndarray, power: int | None, membership: str, width:
 
 
 def _add_up(batches):
-    """One row with the sum of a task's rows, added in the order of their parts."""
-    rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
-    if rows:
-        total = np.sum([stats for _, stats in sorted(rows)], axis=0)
+    """One row with the sum of a task's rows, added in the order in which they come."""
+    total = None
+    for batch in batches:
+        for stats in batch.column(1):
+            numbers = stats.values.to_numpy()
+            total = numbers.copy() if total is None else np.add(total, numbers, out=total)
+    if total is not None:
         yield pa.RecordBatch.from_arrays(
-            [pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([total.tolist()], pa.list_(pa.float64()))],
+            [pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([total], pa.list_(pa.float64()))],
             names=["part", "stats"])
 
 
@@ -156,7 +158,7 @@ def summed_stats(parts: DataFrame, partitions: int) -> np.ndarray:
     """The sum of ``stats`` over ``parts``, which has one row for each of so many partitions."""
     while partitions > ROWS_TO_DRIVER:
         partitions = -(-partitions // ROWS_PER_SUM)
-        parts = parts.repartition(partitions, "part").mapInArrow(_add_up, _STATS_SCHEMA)
+        parts = parts.repartition(partitions, "part").sortWithinPartitions("part").mapInArrow(_add_up, _STATS_SCHEMA)
     return np.sum([row["stats"] for row in sorted(parts.collect(), key=lambda r: r["part"])], axis=0)
 
 
@@ -166,14 +168,33 @@ def prepare(rows: DataFrame, group: str | None = None, features: str | None = No
 
     Columns: x1, x2 (or the ``features`` array), label and, when models are
     trained per group, the integer group ``_g``; ``until`` is the last model of a
-    row that trains a range of them.  Every value is converted to Arrow on every
-    pass, so nothing constant is carried.
+    row that trains a range of them.  Many rows are packed into one
+    (:func:`hyperplane.functions.batches.pack_rows`), which ``n_rows`` counts.
     """
     cols = ([F.col(features).cast("array<double>").alias("features")] if features else
             [F.col("x1").cast("double"), F.col("x2").cast("double")])
     groups = [F.col(c).cast("long").alias(name) for c, name in ((group, "_g"), (until, "_until")) if c]
     data = rows.select(*cols, F.col("label").cast("double"), *groups)
-    return data.persist(StorageLevel.MEMORY_AND_DISK)
+    return pack_rows(data).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def spread(data: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Persisted packed rows, dealt out evenly over as few tasks as keep all cores busy.
+
+    A task's fixed cost is that of hundreds of thousands of rows, and a run pays
+    it in every pass.  There is one task per core, or a multiple of that where
+    tasks would get more than ``MAX_ROWS_PER_TASK`` rows.
+    """
+    n, current = data.agg(F.coalesce(F.sum("n_rows"), F.lit(0))).first()[0], data.rdd.getNumPartitions()
+    if partitions is None:
+        cores = data.sparkSession.sparkContext.defaultParallelism
+        partitions = min(cores * max(1, -(-n // (cores * MAX_ROWS_PER_TASK))), max(1, -(-n // MIN_ROWS_PER_TASK)))
+    if partitions == current:
+        return data
+    dealt = data.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    dealt.count()
+    data.unpersist()
+    return dealt
 
 
 def gradient_pass(data: DataFrame, theta: np.ndarray, power: int | None = None,
@@ -183,8 +204,9 @@ def gradient_pass(data: DataFrame, theta: np.ndarray, power: int | None = None,
     ``partitions`` is the number that ``data`` has, for callers with many passes.
     """
     n_models, d = theta.shape
-    width = d - 1 if "features" in data.columns else None
-    parts = data.mapInArrow(_pass_function(theta, power, membership, width, groups), _STATS_SCHEMA)
+    n_keys = len({"_g", "_until"} & set(data.columns))
+    parts = data.mapInArrow(_pass_function(theta, power, membership, "features" in data.columns, n_keys, groups),
+                            _STATS_SCHEMA)
     total = summed_stats(parts, partitions or data.rdd.getNumPartitions())
     grad = total[: n_models * d].reshape(n_models, d)
     rest = total[n_models * d:]

@@ -21,9 +21,9 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyperplane.functions.batches import row_chunks
+from hyperplane.functions.batches import packed_chunks
 from hyperplane.functions.polynomial import exponents, n_terms, terms_matrix
-from hyperplane.plans.descent import DescentResult, StepRecord, descend, gradient_pass, prepare, summed_stats
+from hyperplane.plans.descent import DescentResult, StepRecord, descend, gradient_pass, prepare, spread, summed_stats
 from hyperplane.session import read_if_present
 
 MAX_GROUPS_PER_PASS = 100_000
@@ -57,30 +57,9 @@ def fit_logistic(rows: DataFrame, alpha: float = 0.01, iterations: int = 100,
         data.unpersist()
 
 
-MIN_ROWS_PER_PARTITION = 3000
-
-
 def prepared_input(rows: DataFrame, partitions: int | None = None, **columns) -> DataFrame:
-    """The persisted input of a training run, computed once and partitioned for many passes.
-
-    Large inputs keep their own partitioning: a fixed partition count would
-    make partitions grow with the data, so they are left untouched once they
-    have at least one partition per core.  Smaller inputs are spread over the
-    cores, but with at least ``MIN_ROWS_PER_PARTITION`` rows per task, since a
-    task's fixed cost outweighs its work below that (one pass over 6,000 rows
-    takes ~0.15 s on 2 tasks and ~0.19 s on 8).
-    """
-    data = prepare(rows, **columns)
-    n, current = data.count(), data.rdd.getNumPartitions()
-    if partitions is None:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        partitions = current if current >= cores else min(cores, max(1, -(-n // MIN_ROWS_PER_PARTITION)))
-    if partitions == current:
-        return data
-    spread = data.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
-    spread.count()
-    data.unpersist()
-    return spread
+    """The persisted input of a training run, computed once and partitioned for many passes."""
+    return spread(prepare(rows, **columns), partitions)
 
 
 def fit_many(rows: DataFrame, n_models: int, membership: str, group: str | None,
@@ -286,10 +265,7 @@ def _newton_function(theta: np.ndarray, power: int):
         hess = np.zeros((d, d))
         loss = 0.0
         n = 0.0
-        for batch in row_chunks(batches):
-            x1 = batch.column(0).to_numpy(zero_copy_only=False).astype(float)
-            x2 = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
-            y = batch.column(2).to_numpy(zero_copy_only=False).astype(float)
+        for x1, x2, y in packed_chunks(batches, [float, float, float]):
             t = terms_matrix(x1, x2, power)
             z = t @ theta
             h = 1.0 / (1.0 + np.exp(-z))

@@ -73,7 +73,7 @@ def fit_quasi_newton_l2(rows: DataFrame, lam: float, power: int | None = None, f
     """
     data = prepared_input(rows, features=features)
     try:
-        d = len(data.first()["features"]) + 1 if features else 3 if power is None else n_terms(power)
+        d = len(rows.select(features).first()[0]) + 1 if features else 3 if power is None else n_terms(power)
         free, partitions = np.arange(d) > 0, data.rdd.getNumPartitions()
 
         def evaluate(theta: np.ndarray) -> tuple[float, np.ndarray]:

@@ -182,3 +182,20 @@ def test_partitioning_does_not_change_results(spark):
     a = sorted(tuple(r) for r in error_counts(rows.repartition(1), models).collect())
     b = sorted(tuple(r) for r in error_counts(rows.repartition(5), models).collect())
     assert a == b
+
+
+def test_passes_take_few_tasks_whatever_partitions_the_rows_come_in(spark):
+    rows = spark.range(0, 24_000, 1, 60).selectExpr("sin(id) AS x1", "cos(id) AS x2", "id % 2 AS label", "id % 3 AS fold")
+    data = L.prepared_input(rows, group="fold")
+    assert data.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    theta = np.array([[0.1, 0.5, -0.3], [0.0, 40.0, 900.0]])
+    gradient, loss, n, correct = gradient_pass(data, theta, membership="exclude")
+    data.unpersist()
+    x = np.arange(24_000)
+    t, y = np.column_stack([np.ones(24_000), np.sin(x), np.cos(x)]), x % 2
+    for fold in (0, 1):
+        own = x % 3 != fold
+        z = t[own] @ theta[fold]
+        np.testing.assert_allclose(gradient[fold], t[own].T @ (np.exp(-np.logaddexp(0, -z)) - y[own]), atol=1e-8)
+        np.testing.assert_allclose(loss[fold], (np.logaddexp(0, z) - y[own] * z).sum(), rtol=1e-12)
+        assert (n[fold], correct[fold]) == (16_000, ((z >= 0) == (y[own] == 1)).sum())
