@@ -43,6 +43,8 @@ from hyperplane.functions.polynomial import n_terms, terms_matrix
 _STATS_SCHEMA = "part long, stats array<double>"
 # Rows of sums that the Spark driver takes, and that one task adds up before.
 ROWS_TO_DRIVER, ROWS_PER_SUM = 256, 64
+# Numbers in these rows, all together, where a row is a small part of them.
+NUMBERS_TO_DRIVER = 1 << 19
 # Rows that a task reads in each pass: enough to outweigh its fixed cost, and at most as many as it has seconds for.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 3000, 2_000_000
 # Numbers in the term matrix that a task builds at once.
@@ -154,9 +156,9 @@ def _add_up(batches):
             names=["part", "stats"])
 
 
-def summed_stats(parts: DataFrame, partitions: int) -> np.ndarray:
-    """The sum of ``stats`` over ``parts``, which has one row for each of so many partitions."""
-    while partitions > ROWS_TO_DRIVER:
+def summed_stats(parts: DataFrame, partitions: int, numbers: int) -> np.ndarray:
+    """The sum of ``stats``, so many numbers, over ``parts``, which has one row for each of so many partitions."""
+    while partitions > max(1, min(ROWS_TO_DRIVER, NUMBERS_TO_DRIVER // numbers)):
         partitions = -(-partitions // ROWS_PER_SUM)
         parts = parts.repartition(partitions, "part").sortWithinPartitions("part").mapInArrow(_add_up, _STATS_SCHEMA)
     return np.sum([row["stats"] for row in sorted(parts.collect(), key=lambda r: r["part"])], axis=0)
@@ -207,7 +209,7 @@ def gradient_pass(data: DataFrame, theta: np.ndarray, power: int | None = None,
     n_keys = len({"_g", "_until"} & set(data.columns))
     parts = data.mapInArrow(_pass_function(theta, power, membership, "features" in data.columns, n_keys, groups),
                             _STATS_SCHEMA)
-    total = summed_stats(parts, partitions or data.rdd.getNumPartitions())
+    total = summed_stats(parts, partitions or data.rdd.getNumPartitions(), n_models * (d + 3))
     grad = total[: n_models * d].reshape(n_models, d)
     rest = total[n_models * d:]
     return grad, rest[:n_models], rest[n_models: 2 * n_models], rest[2 * n_models:]

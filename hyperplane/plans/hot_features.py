@@ -54,5 +54,5 @@ class HotRows:
             yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int64()),
                                               pa.array([stats], pa.list_(pa.float64()))], names=["part", "stats"])
 
-        total = summed_stats(self.data.mapInArrow(run, "part long, stats array<double>"), self.partitions)
+        total = summed_stats(self.data.mapInArrow(run, "part long, stats array<double>"), self.partitions, width + 3)
         return total[:width], *map(float, total[width:])

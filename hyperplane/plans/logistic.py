@@ -300,7 +300,7 @@ def fit_newton_l2(rows: DataFrame, power: int = 15, lam: float = 7.0, tol: float
     def evaluate(theta):
         parts = data.mapInArrow(_newton_function(theta, power),
                                 "part long, stats array<double>")
-        total = summed_stats(parts, partitions)
+        total = summed_stats(parts, partitions, d + d * d + 2)
         n = total[-1]
         g = total[:d] / n + 2.0 * lam * mask * theta / n
         hess = total[d: d + d * d].reshape(d, d) / n + np.diag(2.0 * lam * mask / n)

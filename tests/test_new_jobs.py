@@ -101,3 +101,11 @@ def test_sums_of_many_partitions_are_added_on_executors(spark, monkeypatch):
     for a, b in zip(descent.gradient_pass(data, np.ones((1, 3))), want):
         np.testing.assert_allclose(a, b, rtol=1e-12)
     data.unpersist()
+
+
+def test_long_rows_of_sums_reach_the_driver_in_small_numbers(spark, monkeypatch):
+    parts = spark.range(0, 40, 1, 40).selectExpr("id AS part", "array_repeat(double(id), 50000) AS stats")
+    taken, collect = [], type(parts).collect
+    monkeypatch.setattr(type(parts), "collect", lambda df: taken.append(collect(df)) or taken[-1])
+    assert (descent.summed_stats(parts, 40, 50_000) == 780).all()
+    assert sum(len(row["stats"]) for rows in taken for row in rows) <= descent.NUMBERS_TO_DRIVER
