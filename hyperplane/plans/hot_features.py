@@ -16,8 +16,8 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyperplane.functions.batches import row_chunks
-from hyperplane.plans.descent import summed_stats
+from hyperplane.functions.batches import pack_rows, packed_chunks
+from hyperplane.plans.descent import logistic_terms, spread, summed_stats
 
 
 @dataclass
@@ -32,24 +32,23 @@ class HotRows:
     @classmethod
     def of(cls, rows: DataFrame, dense: list[str], position: str, indicators: int, label: str = "label") -> HotRows:
         """``position`` numbers each row's indicator from 0 to ``indicators`` - 1."""
-        data = rows.select(F.col(label).cast("double"), F.col(position).cast("long"),
-                           *[F.col(c).cast("double") for c in dense]).persist(StorageLevel.MEMORY_AND_DISK)
+        data = spread(pack_rows(rows.select(F.col(label).cast("double"), F.col(position).cast("long"), *[
+            F.col(c).cast("double") for c in dense])).persist(StorageLevel.MEMORY_AND_DISK))
         return cls(data, len(dense), 1 + len(dense) + indicators, data.rdd.getNumPartitions())
 
     def evaluate(self, theta: np.ndarray) -> tuple[np.ndarray, float, float, float]:
         """Summed gradient, summed loss, rows, and rows with (h >= 0.5) equal to the label."""
-        first, width = self.dense + 1, self.width
+        first, width, kinds = self.dense + 1, self.width, [float, int] + [float] * self.dense
 
         def run(batches):
             gradient, rest = np.zeros(width), np.zeros(3)
-            for batch in row_chunks(batches):
-                y, position, *dense = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            for y, position, *dense in packed_chunks(batches, kinds):
                 t = np.column_stack([np.ones(len(y)), *dense])
                 z = t @ theta[:first] + theta[first + position]
-                h = 1.0 / (1.0 + np.exp(-z))
+                h, losses = logistic_terms(z, y)
                 gradient[:first] += t.T @ (h - y)
                 gradient[first:] += np.bincount(position, h - y, width - first)
-                rest += (np.logaddexp(0.0, z) - y * z).sum(), len(y), ((h >= 0.5) == (y == 1.0)).sum()
+                rest += losses.sum(), len(y), ((h >= 0.5) == (y == 1.0)).sum()
             stats = np.concatenate([gradient, rest])
             yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int64()),
                                               pa.array([stats], pa.list_(pa.float64()))], names=["part", "stats"])
