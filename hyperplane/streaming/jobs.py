@@ -97,35 +97,36 @@ def stream_score_point_lines(spark: SparkSession, data_dir: str, model_id: int |
 
 # ---------------------------------------------------------------- pet measurements
 
-_DELIVERED_SCHEMA = ("measure_id bigint, loaded_at timestamp, clinic_id bigint, species_code int, "
-                     "x1 double, x2 double, id_range int")
+_FIELDS = {"clinic_id": "bigint", "species_code": "int", "x1": "double", "x2": "double"}
 
 
-def _current(delivered: DataFrame) -> DataFrame:
+def _current(delivered: DataFrame, fields: list[str]) -> DataFrame:
     """The row with the latest loaded_at of each measurement."""
     # Every column is fixed-width, so this stays a hash aggregate (no sort of the state).
-    return delivered.groupBy("measure_id").agg(
-        *[F.max_by(c, "loaded_at").alias(c) for c in ["clinic_id", "species_code", "x1", "x2"]])
+    return delivered.groupBy("measure_id").agg(*[F.max_by(c, "loaded_at").alias(c) for c in fields])
 
 
-def _sum_changes(spark: SparkSession, data_dir: str, base: str, schema: str, changes) -> DataFrame:
+def _sum_changes(spark: SparkSession, data_dir: str, base: str, schema: str, fields: list[str], changes) -> DataFrame:
     """Run the measurement stream; returns what each of its micro-batches changed in the counts.
 
     ``changes(before, after)`` gets the current rows of the measurements in a
     batch, without and with the batch, and returns rows of ``schema`` to add up.
-    Earlier deliveries are read only from the id ranges that the batch touches.
+    Only the ``fields`` that it needs are stored and moved.  Earlier deliveries are read only from the id ranges that the batch touches.
     """
+    delivered = ", ".join(["measure_id bigint, loaded_at timestamp", *(f"{c} {_FIELDS[c]}" for c in fields), "id_range int"])
+
     def process(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch.select(
+        coded = batch.select(
             "measure_id", "loaded_at", "clinic_id", pets.species_code(F.col("species")).alias("species_code"),
-            F.col("whisker_length").alias("x1"), F.col("ear_flappiness_index").alias("x2"),
-            pets.id_range().alias("id_range")), f"{base}/delivered", epoch, "id_range")
-        stored = read_epochs(spark, f"{base}/delivered", _DELIVERED_SCHEMA)
+            F.col("whisker_length").alias("x1"), F.col("ear_flappiness_index").alias("x2"), pets.id_range().alias("id_range"))
+        write_epoch(coded.select("measure_id", "loaded_at", *fields, "id_range"), f"{base}/delivered", epoch, "id_range")
+        stored = read_epochs(spark, f"{base}/delivered", delivered)
         fresh = stored.where(F.col("epoch") == epoch)
         touched = [r[0] for r in fresh.select("id_range").distinct().collect()]  # at most pets.ID_RANGES numbers
-        earlier = stored.where((F.col("epoch") < epoch) & F.col("id_range").isin(touched)).join(
-            fresh.select("measure_id"), "measure_id", "left_semi").persist()
-        write_epoch(changes(_current(earlier), _current(earlier.unionByName(fresh))), f"{base}/changes", epoch)
+        fresh, earlier = (rows.select("measure_id", "loaded_at", *fields) for rows in (
+            fresh, stored.where((F.col("epoch") < epoch) & F.col("id_range").isin(touched))))
+        earlier = earlier.join(fresh.select("measure_id"), "measure_id", "left_semi").persist()
+        write_epoch(changes(_current(earlier, fields), _current(earlier.unionByName(fresh), fields)), f"{base}/changes", epoch)
         earlier.unpersist()
 
     run_to_end(read_stream(spark, data_dir, "pet_measurements", PET_SCHEMA), process, f"{base}/_checkpoint")
@@ -174,7 +175,7 @@ def stream_label_counts(spark: SparkSession, data_dir: str, folder: str | None =
             before.select("clinic_id", label, F.lit(-1).alias("rows"))))
 
     return summed(_sum_changes(spark, data_dir, folder or work_path(spark, "stream_label_counts"),
-                               "clinic_id bigint, label int, rows bigint", changes))
+                               "clinic_id bigint, label int, rows bigint", ["clinic_id", "species_code"], changes))
 
 
 def stream_error_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -186,7 +187,8 @@ def stream_error_counts(spark: SparkSession, data_dir: str, folder: str | None =
         F.col("family") == "random_search").select("model_id", "intercept", "weights").dropDuplicates(["model_id"])
 
     def usable(rows: DataFrame, sign: int) -> DataFrame:
-        return pets.usable_rows(rows.withColumn("measured_at", F.lit(None))).withColumn("sign", F.lit(sign))
+        found = pets.usable_rows(rows.select("*", F.lit(None).alias("clinic_id"), F.lit(None).alias("measured_at")))
+        return found.withColumn("sign", F.lit(sign))
 
     def changes(before: DataFrame, after: DataFrame) -> DataFrame:
         counts = error_counts(usable(after, 1).unionByName(usable(before, -1)), models, group_col="sign")
@@ -194,7 +196,7 @@ def stream_error_counts(spark: SparkSession, data_dir: str, folder: str | None =
             *[F.sum(F.col("grp") * F.col(c)).alias(c) for c in ["errors", "n_rows"]])
 
     stored = _sum_changes(spark, data_dir, folder or work_path(spark, "stream_error_counts"),
-                          "model_id bigint, errors bigint, n_rows bigint", changes)
+                          "model_id bigint, errors bigint, n_rows bigint", ["species_code", "x1", "x2"], changes)
     totals = stored.groupBy("model_id").agg(*[F.sum(c).alias(c) for c in ["errors", "n_rows"]])
     return models.select("model_id").join(totals, "model_id", "left").fillna(0, ["errors", "n_rows"])
 

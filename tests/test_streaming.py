@@ -138,3 +138,9 @@ def test_grouped_training_in_chunks_equals_one_pass(spark):
     keys2, chunked = L.fit_grouped(rows, "g", 0.1, 3, max_groups=3)
     assert keys == keys2
     np.testing.assert_allclose(whole.theta, chunked.theta, atol=1e-15)
+
+
+def test_label_counts_keep_no_features(spark, small_dir, tmp_path):
+    S.stream_label_counts(spark, small_dir, folder=str(tmp_path)).collect()
+    stored = spark.read.parquet(f"{tmp_path}/delivered")
+    assert set(stored.columns) == {"measure_id", "loaded_at", "clinic_id", "species_code", "epoch", "id_range"}
