@@ -211,9 +211,10 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> None:
     batch = batch.select(*pets.RAW_COLUMNS, pets.id_range().alias("id_range"))
     touched = [r[0] for r in batch.select("id_range").distinct().collect()]  # at most pets.ID_RANGES numbers
     stored = _current_table(spark, table_dir).where(F.col("id_range").isin(touched))
-    merged = pets.latest_raw_rows(stored.unionByName(batch))
-    # Gathers each range in few files, and splits a range that is too large for one task.
-    replace_partitions(merged.hint("rebalance", F.col("id_range")), table_dir, "id_range")
+    # Rows move once: a task merges whole stretches of neighbouring ids and writes a file for each.
+    stretch = F.shiftright("measure_id", pets.ID_RANGE_BITS).alias("stretch")
+    rows = stored.unionByName(batch).select("*", stretch).repartition("stretch")
+    replace_partitions(pets.latest_raw_rows(rows, "stretch").drop("stretch"), table_dir, "id_range")
 
 
 def _current_table(spark: SparkSession, table_dir: str) -> DataFrame:

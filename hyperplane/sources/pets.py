@@ -76,13 +76,15 @@ def current_measurements(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_raw_rows(raw: DataFrame) -> DataFrame:
+def latest_raw_rows(raw: DataFrame, *within: str) -> DataFrame:
     """The current delivered row per measure_id with every raw column unchanged.
 
     Used where raw text must survive (quarantine, upserts); it shuffles whole
     rows once and keeps the first row per key by ``loaded_at`` descending.
+    Rows that are dealt out by the columns ``within``, which are the same in all
+    rows of a measurement, stay where they are.
     """
-    w = Window.partitionBy("measure_id").orderBy(F.col("loaded_at").desc())
+    w = Window.partitionBy(*within, "measure_id").orderBy(F.col("loaded_at").desc())
     return (
         raw.withColumn("_rank", F.row_number().over(w))
         .filter(F.col("_rank") == 1)

@@ -109,3 +109,11 @@ def test_long_rows_of_sums_reach_the_driver_in_small_numbers(spark, monkeypatch)
     monkeypatch.setattr(type(parts), "collect", lambda df: taken.append(collect(df)) or taken[-1])
     assert (descent.summed_stats(parts, 40, 50_000) == 780).all()
     assert sum(len(row["stats"]) for rows in taken for row in rows) <= descent.NUMBERS_TO_DRIVER
+
+
+def test_upsert_moves_rows_once(spark, small_dir, tmp_path, monkeypatch):
+    moved = []
+    monkeypatch.setattr(P, "replace_partitions", lambda rows, *_: moved.append(
+        rows._jdf.queryExecution().executedPlan().toString().count("Exchange ")))
+    P.merge_batch(spark, str(tmp_path / "pets"), spark.read.parquet(f"{small_dir}/pet_measurements.parquet"))
+    assert moved == [1]
