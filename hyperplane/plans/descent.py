@@ -67,7 +67,7 @@ class DescentResult:
     history: list[StepRecord] = field(default_factory=list)
 
 
-def _features(x1: np.ndarray, x2: np.ndarray, power: int | None) -> np.ndarray:
+def features_matrix(x1: np.ndarray, x2: np.ndarray, power: int | None) -> np.ndarray:
     if power is None:
         return np.stack([np.ones_like(x1), x1, x2], axis=1)
     return terms_matrix(x1, x2, power)
@@ -106,7 +106,7 @@ def _pass_function(theta: np.ndarray, power: int | None, membership: str, wide:
         for columns in packed_chunks(batches, kinds, max(1, min(ROWS_PER_CHUNK, VALUES_AT_ONCE // d))):
             *x, y = columns[:len(kinds) - n_keys]
             keys = columns[len(x) + 1:]
-            t = np.column_stack([np.ones(len(y)), *x]) if wide else _features(*x, power)
+            t = np.column_stack([np.ones(len(y)), *x]) if wide else features_matrix(*x, power)
             if membership == "key":
                 g = keys[0]
                 z = np.einsum("ij,ij->i", t, theta[g])

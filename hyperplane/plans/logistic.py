@@ -2,7 +2,7 @@
 
 * :func:`fit_logistic` - one model, linear (intercept, w1, w2) or polynomial.
 * :func:`fit_grouped` - one model per group (clinic, file) in the same passes.
-* :func:`fit_each` - one polynomial model for each of any number of groups.
+* :func:`fit_each` - one model for each of any number of groups.
 * :func:`search_grid` - cross-validation over powers and penalty weights.
 * :func:`fit_resumable` - writes every step before the next and restarts from
   the last written step, giving the same history as an unbroken run.
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from hyperplane.functions.batches import packed_chunks
 from hyperplane.functions.polynomial import exponents, n_terms, terms_matrix
-from hyperplane.plans.descent import DescentResult, StepRecord, descend, gradient_pass, prepare, spread, summed_stats
+from hyperplane.plans.descent import (
+    DescentResult, StepRecord, descend, features_matrix, gradient_pass, logistic_terms, prepare, spread, summed_stats,
+)
 from hyperplane.session import read_if_present
 
 MAX_GROUPS_PER_PASS = 100_000
@@ -144,26 +146,27 @@ def fit_grouped(rows: DataFrame, group_col: str, alpha: float = 0.01, iterations
     return keys, DescentResult(theta=np.vstack([r.theta for r in results]), history=history)
 
 
-def fit_each(rows: DataFrame, group_col: str, alpha: float = 0.01, iterations: int = 100, power: int = 2,
+def fit_each(rows: DataFrame, group_col: str, alpha: float = 0.01, iterations: int = 100, power: int | None = 2,
              task_rows: int = TASK_ROWS) -> DataFrame:
-    """group, term, coefficient, accuracy: one polynomial model for each of any number of groups.
+    """group, term, coefficient, accuracy, loss, n_rows: one model for each of any number of groups.
 
     A group of up to ``task_rows`` rows is trained whole inside one task.  Larger
     ones are few for the size of the input; they share distributed passes.
     """
     spark, kind = rows.sparkSession, dict(rows.dtypes)[group_col]
-    schema = f"`{group_col}` {kind}, term int, coefficient double, accuracy double"
+    schema = f"`{group_col}` {kind}, term int, coefficient double, accuracy double, loss double, n_rows long"
     rows = rows.where(F.col(group_col).isNotNull()).select(group_col, "x1", "x2", "label")
     large = rows.groupBy(group_col).count().where(F.col("count") > task_rows).select(group_col).persist()
 
     def train(key, group):
-        t = terms_matrix(group["x1"].to_numpy(float), group["x2"].to_numpy(float), power)
+        t = features_matrix(group["x1"].to_numpy(float), group["x2"].to_numpy(float), power)
         y, theta = group["label"].to_numpy(float), np.zeros(t.shape[1])
         for _ in range(iterations):
-            theta -= alpha * (t.T @ (1.0 / (1.0 + np.exp(-(t @ theta))) - y)) / len(y)
-        right = (1.0 / (1.0 + np.exp(-(t @ theta))) >= 0.5) == (y == 1.0)
+            theta -= alpha * (t.T @ (logistic_terms(t @ theta, y)[0] - y)) / len(y)
+        h, losses = logistic_terms(t @ theta, y)
         return pd.DataFrame({group_col: key[0], "term": np.arange(len(theta), dtype="int32"),
-                             "coefficient": theta, "accuracy": 100.0 * right.mean()})
+                             "coefficient": theta, "accuracy": 100.0 * ((h >= 0.5) == (y == 1.0)).mean(),
+                             "loss": losses.mean(), "n_rows": len(y)})
 
     if large.isEmpty():
         return rows.groupBy(group_col).applyInPandas(train, schema)
@@ -171,7 +174,8 @@ def fit_each(rows: DataFrame, group_col: str, alpha: float = 0.01, iterations: i
     keys, result = fit_grouped(rows.join(F.broadcast(large), group_col, "left_semi"), group_col, alpha, iterations,
                                power, max_groups=1000)
     last = result.history[-1]
-    shared = [(k, t, float(c), float(last.accuracy[i])) for i, k in enumerate(keys) for t, c in enumerate(last.theta[i])]
+    shared = [(k, t, float(c), float(last.accuracy[i]), float(last.loss[i]), int(last.n_rows[i]))
+              for i, k in enumerate(keys) for t, c in enumerate(last.theta[i])]
     return small.unionByName(spark.createDataFrame(shared, schema))
 
 

@@ -190,17 +190,19 @@ def logistic_history_lines(spark: SparkSession, data_dir: str, alpha: float = 0.
 
 def per_clinic_logistic_models(spark: SparkSession, data_dir: str, alpha: float = 0.01,
                                iterations: int = 100, out_dir: str | None = None) -> DataFrame:
-    """clinic_id, intercept, w1, w2, loss, n_rows: one model per clinic, trained together."""
-    keys, result = L.fit_grouped(_usable(spark, data_dir), "clinic_id", alpha, iterations)
-    last = result.history[-1]
-    rows = [(int(k), *[float(v) for v in last.theta[i]], float(last.loss[i]), int(last.n_rows[i]))
-            for i, k in enumerate(keys)]
-    out = out_dir or work_path(spark, "clinic_models")
-    _write_models(spark, [(int(k), "logistic", None, float(last.theta[i, 0]),
-                           [float(last.theta[i, 1]), float(last.theta[i, 2])]) for i, k in enumerate(keys)],
-                  out)
-    return spark.createDataFrame(
-        rows, "clinic_id bigint, intercept double, w1 double, w2 double, loss double, n_rows bigint")
+    """clinic_id, intercept, w1, w2, loss, n_rows: one model per clinic, each trained where its rows are."""
+    found = L.fit_each(_usable(spark, data_dir), "clinic_id", alpha, iterations, power=None)
+    report = work_path(spark, "clinic_training")
+    found.groupBy("clinic_id").agg(
+        *[F.max(F.when(F.col("term") == i, F.col("coefficient"))).alias(name)
+          for i, name in enumerate(["intercept", "w1", "w2"])],
+        F.max("loss").alias("loss"), F.max("n_rows").alias("n_rows")).write.parquet(report)
+    trained = spark.read.parquet(report)
+    trained.select(F.col("clinic_id").alias("model_id"), F.lit("logistic").alias("family"),
+                   F.lit(None).cast("int").alias("power"), "intercept", F.array("w1", "w2").alias("weights"),
+                   F.current_timestamp().alias("created_at")).write.mode("overwrite").parquet(
+        out_dir or work_path(spark, "clinic_models"))
+    return trained
 
 
 def train_test_logistic_accuracy(spark: SparkSession, data_dir: str, test_size: float = 0.2,
@@ -357,7 +359,8 @@ def converged_l2_logistic(spark: SparkSession, data_dir: str, power: int = 15, l
 def per_file_polynomial_models(spark: SparkSession, data_dir: str, power: int = 2, alpha: float = 0.01,
                                iterations: int = 100) -> DataFrame:
     """file_name, term, coefficient, accuracy: one power-2 model per point file."""
-    return L.fit_each(_points(spark, data_dir), "file_name", alpha, iterations, power)
+    return L.fit_each(_points(spark, data_dir), "file_name", alpha, iterations, power).select(
+        "file_name", "term", "coefficient", "accuracy")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -13,6 +13,7 @@ from hyperplane.plans import logistic as L
 from hyperplane.plans.descent import gradient_pass, prepare
 from hyperplane.plans.perceptron import fit_perceptron
 from hyperplane.plans.random_search import candidate_models, cross_validate, cv_candidates, fit_random_linear
+from hyperplane.plans.training_jobs import per_clinic_logistic_models
 
 
 def _rows(spark, pts, labels, extra=None):
@@ -199,3 +200,11 @@ def test_passes_take_few_tasks_whatever_partitions_the_rows_come_in(spark):
         np.testing.assert_allclose(gradient[fold], t[own].T @ (np.exp(-np.logaddexp(0, -z)) - y[own]), atol=1e-8)
         np.testing.assert_allclose(loss[fold], (np.logaddexp(0, z) - y[own] * z).sum(), rtol=1e-12)
         assert (n[fold], correct[fold]) == (16_000, ((z >= 0) == (y[own] == 1)).sum())
+
+
+def test_clinics_train_without_shared_passes(spark, small_dir, monkeypatch):
+    def shared_pass(*_, **__):
+        raise AssertionError("a clinic's model needs the rows of that clinic only")
+
+    monkeypatch.setattr("hyperplane.plans.logistic.descend", shared_pass)
+    assert per_clinic_logistic_models(spark, small_dir, iterations=2).count() > 1
