@@ -6,12 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyperplane.functions.numeric import sigmoid, utc_date
+from hyperplane.functions.numeric import utc_date
 from hyperplane.operators.onehot import fit_vocabulary, small_enough
-from hyperplane.operators.ranking import number_rows
-from hyperplane.operators.scoring import theta_score
+from hyperplane.plans.group_effects import GroupedRows
 from hyperplane.plans.hot_features import HotRows
-from hyperplane.plans.quasi_newton import minimise
 from hyperplane.session import table_path, work_path
 from hyperplane.sources import pets
 
@@ -52,7 +50,7 @@ def clinic_one_hot_logistic_job(spark: SparkSession, data_dir: str, alpha: float
                                  "feature string, coefficient double")
 
 
-def clinic_day_effects_job(spark: SparkSession, data_dir: str, lam: float = 7.0, tol: float = 1e-8,
+def clinic_day_effects_job(spark: SparkSession, data_dir: str, lam: float = 7.0, tol: float = 1e-12,
                            out_dir: str | None = None) -> DataFrame:
     """clinic_id, day, measurements, dogs, expected_dogs, effect: clinic days whose labels the measurements do not explain.
 
@@ -62,28 +60,14 @@ def clinic_day_effects_job(spark: SparkSession, data_dir: str, lam: float = 7.0,
     effects (``effects``).
     """
     out = out_dir or work_path(spark, "clinic_day_effects")
-    rows = _rows(spark, data_dir).where("clinic_id IS NOT NULL").withColumn("day", utc_date(F.col("measured_at"))).persist()
-    groups = number_rows(rows.groupBy("clinic_id", "day").agg(
-        F.count(F.lit(1)).alias("measurements"), F.sum("label").cast("long").alias("dogs")), ["clinic_id", "day"])
-    sizes = groups.orderBy("position").select("measurements").toArrow()["measurements"].to_numpy()
-    hot = HotRows.of(rows.join(groups.select("clinic_id", "day", "position"), ["clinic_id", "day"]), list(FEATURES),
-                     "position", len(sizes))
-    free, n = np.arange(hot.width) > 0, max(1, int(sizes.sum()))
-    squares = rows.agg(*[F.coalesce(F.sum(F.col(c) * F.col(c)), F.lit(0.0)) for c in FEATURES]).first()
-
-    def evaluate(theta: np.ndarray) -> tuple[float, np.ndarray]:
-        gradient, loss, _, _ = hot.evaluate(theta)
-        penalised = theta * free
-        return (loss + lam * penalised @ penalised) / n, (gradient + 2 * lam * penalised) / n
-
-    curvature = (0.25 * np.concatenate([[n], squares, sizes]) + 2 * lam * free) / n
-    # An effect is off by at most its gradient over its penalty's curvature.
-    theta, _, _ = minimise(evaluate, np.zeros(hot.width), min(tol, 1e-4 * 2 * lam / n), curvature=curvature)
-    hot.data.unpersist()
-    spark.createDataFrame([tuple(theta[:3].tolist())], "intercept double, w1 double, w2 double").write.mode(
+    rows = _rows(spark, data_dir).where("clinic_id IS NOT NULL").withColumn("day", F.unix_date(utc_date(F.col("measured_at"))))
+    grouped = GroupedRows.of(rows, ["clinic_id", "day"], list(FEATURES), lam)
+    theta = grouped.fit(tol)
+    spark.createDataFrame([tuple(theta.tolist())], "intercept double, w1 double, w2 double").write.mode(
         "overwrite").parquet(f"{out}/model")
-    effects = spark.createDataFrame(list(enumerate(theta[3:].tolist())), "position long, effect double")
-    groups.join(effects, "position").drop("position").write.mode("overwrite").parquet(f"{out}/effects")
-    expected = rows.groupBy("clinic_id", "day").agg(F.sum(sigmoid(theta_score(theta[:3]))).alias("expected_dogs"))
-    return spark.read.parquet(f"{out}/effects").join(expected, ["clinic_id", "day"]).select(
-        "clinic_id", "day", "measurements", "dogs", "expected_dogs", "effect")
+    grouped.effects(theta).select(
+        "clinic_id", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "measurements",
+        F.col("positives").alias("dogs"), F.col("expected").alias("expected_dogs"), "effect",
+    ).write.mode("overwrite").parquet(f"{out}/effects")
+    grouped.data.unpersist()
+    return spark.read.parquet(f"{out}/effects")

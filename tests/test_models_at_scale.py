@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from hyperplane.operators import multimodel, regions
 from hyperplane.operators.contours import cell_segments
 from hyperplane.operators.regions import logistic_losses, sign_errors
-from hyperplane.plans import clinic_jobs, model_jobs
+from hyperplane.plans import clinic_jobs, group_effects, model_jobs
 from hyperplane.plans.logistic import fit_newton_l2
 from hyperplane.plans.quasi_newton import fit_quasi_newton_l2
 from hyperplane.sources import models as M
@@ -132,6 +133,25 @@ def test_clinic_day_effects_minimise_the_cost(spark, odd_dir, tmp_path):
     assert report.measurements.sum() == len(y) and report.dogs.sum() == y.sum()
 
 
+def test_effects_of_many_groups_stay_in_their_tasks(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    group = np.append(rng.integers(0, 3000, 20000), np.full(20000, 3000))  # the last one spans several chunks
+    x = rng.normal(size=(len(group), 2))
+    y = (rng.random(len(group)) < 1 / (1 + np.exp(-x[:, 0] - (group == 3000)))).astype(int)
+    rows = spark.createDataFrame(pd.DataFrame({"g": group, "x1": x[:, 0], "x2": x[:, 1], "label": y}))
+    passed, summed = [], group_effects.summed_stats
+    monkeypatch.setattr(group_effects, "summed_stats", lambda *a: passed.append(a[2]) or summed(*a))
+    grouped = group_effects.GroupedRows.of(rows, ["g"], ["x1", "x2"], 7.0)
+    theta = grouped.fit()
+    found = grouped.effects(theta).toPandas().set_index("g")
+    assert max(passed) == 1 + 3 + 9 and len(passed) < 20  # numbers of a pass, whatever the number of groups
+    assert found.index.is_unique and found.measurements.sum() == len(y) and found.positives.sum() == y.sum()
+    t = np.column_stack([np.ones(len(y)), x])
+    residual = 1 / (1 + np.exp(-t @ theta - found.effect.loc[group].to_numpy())) - y
+    slope = np.bincount(group, residual)[found.index] + 14 * found.effect
+    assert np.abs(slope).max() < 1e-7 and np.abs(t.T @ residual + 14 * theta * [0, 1, 1]).max() < 1e-3
+
+
 def test_contours_lie_on_their_level():
     rng = np.random.default_rng(9)
     z, grid1, grid2 = rng.integers(-3, 4, (20, 30)).astype(float), np.linspace(-1, 1, 20), np.linspace(2, 5, 30)
