@@ -162,19 +162,22 @@ def _group_links(texts: DataFrame, members: DataFrame, clusters: DataFrame, perc
 
 
 def _linked_groups(texts: DataFrame, banded: DataFrame, percent: int) -> DataFrame:
-    """node, component of the nodes that are linked with others; ``banded`` has node, n_shingles and band."""
+    """node, component of the nodes that are linked with others; ``banded`` has node, n_shingles and band.
+
+    Most bands have one document, so rows meet those of shared bands in one plain
+    join, which drops the others at once.  Rows are narrow; Spark splits a band
+    that is too large for one task.
+    """
     hubs = staged(banded.groupBy("band").agg(
-        F.min("node").alias("hub"), F.max("node").alias("last"), F.count(F.lit(1)).alias("members")).where(
-        "hub < last").drop("last"), "band_hubs")
-    shared = staged(join_groups(banded, hubs, "band", "members").select("node", "n_shingles", "band", "hub"), "shared_bands")
+        F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last"), "band_hubs")
+    shared = staged(banded.join(hubs, "band").select("node", "n_shingles", "band", "hub"), "shared_bands")
     members = shared.groupBy("node").agg(F.min("hub").alias("hub"), F.max("n_shingles").alias("n_shingles")).where("hub < node")
     groups = connected_components(_hub_links(texts, members, percent))
     placed = staged(shared.join(groups, "node", "left").select(
         "node", "n_shingles", "band", F.coalesce("component", "node").alias("group")), "grouped_bands")
     mixed = staged(placed.groupBy("band").agg(
-        F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("members")).where(
-        "low < high").drop("high"), "mixed_bands")
-    open_members = staged(join_groups(placed, mixed, "band", "members").select(
+        F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").drop("high"), "mixed_bands")
+    open_members = staged(placed.join(mixed, "band").select(
         "node", "n_shingles", "group", "low").distinct(), "open_members")
     clusters = connected_components(open_members.select(F.col("group").alias("a"), F.col("low").alias("b")))
     joined = connected_components(_group_links(

@@ -320,3 +320,11 @@ def test_components_match_union_find(spark):
             parent[high] = low
     got = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert sorted((r["node"], r["component"]) for r in got) == sorted((n, find(n)) for n in parent)
+
+
+def test_documents_of_shared_bands_are_found_in_one_join(docs, monkeypatch):
+    keys, join_groups = [], near_dedup.join_groups
+    monkeypatch.setattr(near_dedup, "join_groups", lambda rows, groups, key, size: keys.append(key) or join_groups(
+        rows, groups, key, size))
+    near_dedup.near_duplicates(docs).collect()
+    assert keys and "band" not in keys  # there are 40 bands to a document, and nearly all are its own
