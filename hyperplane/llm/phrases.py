@@ -11,6 +11,11 @@ are ranked anew for the next level.
 Tasks know the frequent phrases of a level by a bit table of fixed size.  An
 infrequent one that it takes for frequent is counted too, and dropped when Spark
 has added all counts up.
+
+Phrases of three words and more are counted twice.  First they only share
+counters, a few bytes each.  What a phrase shares its counter with can just add
+to its count, so where the counter stays low no phrase is frequent, and those are
+not counted one by one.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +39,8 @@ MAX_WORDS, MIN_COUNT, TOP = 5, 100, 2000
 RANKED, TILE, CROWDED = 1 << 16, 1 << 10, 1 << 17
 # Bits that tell frequent phrases from most others.
 BITS = 1 << 26
+# Shared counters in a block, and in all.
+BLOCK, MAX_COUNTERS = 1 << 16, 1 << 26
 # Words counted at once, and different pairs that a task adds up before it passes them on.
 WORDS_AT_ONCE, PAIRS_KEPT, PAIRS_PER_BATCH = 1 << 20, 1 << 21, 1 << 16
 # Ends of pieces become a word of their own; no word contains a full stop.
@@ -111,10 +119,27 @@ class KnownPhrases:
         return np.where(self.by_id[place] == ids, self.ranks[place], -1)
 
 
-def count_pairs(ids: np.ndarray, known: KnownPhrases) -> Counts:
-    """left, right, n of every pair of neighbours in ``ids``; 0 has no neighbours."""
-    both = (ids[:-1] != 0) & (ids[1:] != 0)
-    left, right = ids[:-1][both], ids[1:][both]
+class LikelyPairs:
+    """Tells pairs that may be frequent, by one bit for each shared counter."""
+
+    def __init__(self, counters: int):
+        self.bits = np.zeros(counters // 8, np.uint8)
+
+    def counter(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs >> np.uint64(1) & np.uint64(len(self.bits) * 8 - 1)).astype(np.int64)  # the last bit is always set
+
+    def has(self, pairs: np.ndarray) -> np.ndarray:
+        counter = self.counter(pairs)
+        return (self.bits[counter >> 3] >> (counter & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def count_pairs(ids: np.ndarray, known: KnownPhrases, likely: LikelyPairs | None = None) -> Counts:
+    """left, right, n of every pair of neighbours in ``ids``, or of the ``likely`` ones; 0 has no neighbours."""
+    pairs = pair_ids(ids[:-1], ids[1:])
+    both = pairs != 0
+    if likely is not None:
+        both &= likely.has(pairs)
+    left, right, pairs = ids[:-1][both], ids[1:][both], pairs[both]
     if not len(left):
         return left, right, np.empty(0, np.int64)
     a, b = known.rank(left), known.rank(right)
@@ -130,7 +155,7 @@ def count_pairs(ids: np.ndarray, known: KnownPhrases) -> Counts:
                       known.by_rank[crowded % across * TILE + cells % TILE], counts[cells]))
         sparse &= ~own
     left, right = left[sparse], right[sparse]
-    _, first, counts = np.unique(pair_ids(left, right), return_index=True, return_counts=True)
+    _, first, counts = np.unique(pairs[sparse], return_index=True, return_counts=True)
     found.append((left[first], right[first], counts))
     return tuple(np.concatenate(column) for column in zip(*found))
 
@@ -157,17 +182,59 @@ def _merged(counts: Iterable[Counts]) -> Iterator[Counts]:
         yield _added_up(parts)
 
 
-def _counted_pairs(source: DataFrame, read: Callable, joins: int, known: KnownPhrases) -> DataFrame:
+def _joined(ids: np.ndarray, joins: int) -> np.ndarray:
+    """The ids of phrases that are longer by ``joins`` words."""
+    for _ in range(joins):
+        ids = pair_ids(ids[:-1], ids[1:])
+    return ids
+
+
+def likely_pairs(chains: DataFrame, joins: int, known: KnownPhrases, min_count: int) -> LikelyPairs:
+    """The pairs of frequent phrases in ``chains`` whose shared counter reaches ``min_count``."""
+    ids = (chains.agg(F.sum(F.length("chain"))).first()[0] or 0) // 8
+    # An average counter stays at an eighth of the count that matters.
+    likely = LikelyPairs(min(MAX_COUNTERS, max(BLOCK, 1 << (8 * ids // max(1, min_count)).bit_length())))
+    shared = chains.sparkSession.sparkContext.broadcast((known, likely))
+    enough = min(min_count, 255)
+
+    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
+        known, likely = shared.value
+        counts = np.zeros(len(likely.bits) * 8, np.uint8)
+        for ids in _read_chains(rows):
+            ids = known.only(_joined(ids, joins))
+            pairs = pair_ids(ids[:-1], ids[1:])
+            counters, n = np.unique(likely.counter(pairs[pairs != 0]), return_counts=True)
+            counts[counters] = np.minimum(counts[counters] + n, enough)
+        for block, own in enumerate(counts.reshape(-1, BLOCK)):
+            used = np.flatnonzero(own)
+            if len(used):
+                yield block, used.astype(np.uint16).tobytes(), own[used].tobytes()
+
+    def add_up(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for block, parts in groupby(rows, lambda row: row[0]):
+            total = np.zeros(BLOCK, np.int64)
+            for _, used, counts in parts:
+                total[np.frombuffer(used, np.uint16)] += np.frombuffer(counts, np.uint8)
+            yield block, np.packbits(total >= enough, bitorder="little").tobytes()
+
+    counted = map_rows(chains, count, "block int, used binary, counts binary").repartition("block")
+    for block, bits in map_rows(counted.sortWithinPartitions("block"), add_up, "block int, bits binary").collect():
+        likely.bits[block * BLOCK // 8:(block + 1) * BLOCK // 8] = np.frombuffer(bits, np.uint8)
+    return likely
+
+
+def _counted_pairs(source: DataFrame, read: Callable, joins: int, known: KnownPhrases,
+                   likely: LikelyPairs | None = None) -> DataFrame:
     """left, right, n: how often frequent phrases follow each other, one word further on.
 
     ``joins`` is the number of levels between what ``read`` gives and ``known``.
+    Pairs that are not ``likely`` to be frequent are left out.
     """
-    shared = source.sparkSession.sparkContext.broadcast(known)
+    shared = source.sparkSession.sparkContext.broadcast((known, likely))
 
     def counted(ids: np.ndarray) -> Counts:
-        for _ in range(joins):
-            ids = pair_ids(ids[:-1], ids[1:])
-        return count_pairs(shared.value.only(ids), shared.value)
+        known, likely = shared.value
+        return count_pairs(known.only(_joined(ids, joins)), known, likely)
 
     def kernel(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         for counts in _merged(map(counted, read(rows))):
@@ -244,12 +311,14 @@ def count_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     """
     texts = docs.select(F.coalesce(F.col(language).cast("string"), F.lit("und")), text)
     words, totals = _count_words(texts, min_count)
-    levels, source, read, joins = [words], texts, _read_texts, 0
+    levels, source, read, joins, likely = [words], texts, _read_texts, 0, None
     while len(levels) < max_words:
         known = KnownPhrases(levels[-1])
         if len(levels) == 2:
             source, read, joins = _pair_chains(texts, known), _read_chains, 0
-        pairs = staged(_counted_pairs(source, read, joins, known).where(F.col("n") >= min_count), "phrase_pairs")
+        if len(levels) >= 2:
+            likely = likely_pairs(source, joins, known, min_count)
+        pairs = staged(_counted_pairs(source, read, joins, known, likely).where(F.col("n") >= min_count), "phrase_pairs")
         levels.append(staged(_named_pairs(pairs, levels[-1]), "phrases"))
         joins += 1
     return levels, totals

@@ -172,3 +172,21 @@ def test_dense_and_sparse_tiles_count_alike(spark):
     left, right, n = phrases.count_pairs(text, known)
     want = Counter((a, b) for a, b in zip(text[:-1].tolist(), text[1:].tolist()) if a and b)
     assert len(n) == len(want) and dict(zip(zip(left.tolist(), right.tolist()), n.tolist())) == want
+
+
+def test_rare_phrases_of_frequent_parts_are_not_counted_one_by_one(spark):
+    rng = np.random.default_rng(5)
+    words = rng.integers(1, 1 << 62, 40).astype(np.uint64) | np.uint64(1)
+    chains = [words[rng.integers(0, 40, 5000)] for _ in range(8)]
+    for chain in chains:
+        chain[100:700:3], chain[101:700:3], chain[102:700:3] = words[:3]
+    known = phrases.KnownPhrases(spark.createDataFrame([(int(w), 1000) for w in words], "id long, n long"))
+    stored = spark.createDataFrame([(chain.tobytes(),) for chain in chains], "chain binary").repartition(4)
+    likely = phrases.likely_pairs(stored, 0, known, 200)
+    every, counted = ([phrases.count_pairs(chain, known, some) for chain in chains] for some in (None, likely))
+    assert sum(len(n) for *_, n in every) > 8 * 1000 and sum(len(n) for *_, n in counted) < 8 * 10
+    totals = Counter()
+    for left, right, n in counted:
+        totals.update(dict(zip(zip(left.tolist(), right.tolist()), n.tolist())))
+    want = Counter(pair for chain in chains for pair in zip(chain[:-1].tolist(), chain[1:].tolist()))
+    assert {p: n for p, n in totals.items() if n >= 200} == {p: n for p, n in want.items() if n >= 200} != {}
